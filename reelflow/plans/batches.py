@@ -121,3 +121,98 @@ def batch_csv_round_trip(spark: SparkSession, data_dir: str, folder: str | None
     folder = folder or f"{run_dir(spark, 'batch_csv_round_trip')}/batches"
     csv_files.write_batch_files(_batches(spark, data_dir), folder)
     return csv_files.read_batch_files(spark, folder)
+
+
+# Reference SQL (DuckDB dialect) for the jobs above; tests compare with it.
+
+_FILES = """
+WITH files AS (
+  SELECT file_name,
+         CAST(regexp_extract(file_name, '^(.*)_([0-9]+)_([0-9]+)\\.csv$', 2) AS BIGINT) AS run_start,
+         CAST(regexp_extract(file_name, '^(.*)_([0-9]+)_([0-9]+)\\.csv$', 3) AS INTEGER) AS batch_no,
+         COUNT(*) AS n_rows,
+         SUM(CASE WHEN rating >= 4.0 THEN 1 ELSE 0 END) AS n_likes,
+         SUM(CASE WHEN userId IS NOT NULL AND movieId IS NOT NULL AND rating IS NOT NULL THEN 1 ELSE 0 END) AS n_usable,
+         SUM(CASE WHEN userId IS NOT NULL AND movieId IS NOT NULL AND rating >= 4.0 THEN 1 ELSE 0 END) AS n_usable_likes
+  FROM rating_batches GROUP BY file_name),
+sets AS (
+  SELECT *, CAST(ROW_NUMBER() OVER (ORDER BY run_start, batch_no, file_name) AS INTEGER) AS set_no
+  FROM files),
+totals AS (
+  SELECT *, SUM(n_rows) OVER (ORDER BY set_no) AS total_rows,
+            SUM(n_usable) OVER (ORDER BY set_no) AS usable_rows,
+            SUM(n_usable_likes) OVER (ORDER BY set_no) AS likes
+  FROM sets)
+"""
+
+BATCH_ROW_COUNTS_SQL = """
+SELECT file_name, CAST(COUNT(*) AS BIGINT) AS n_rows,
+       CAST(SUM(CASE WHEN rating >= 4.0 THEN 1 ELSE 0 END) AS BIGINT) AS n_likes,
+       CAST(SUM(CASE WHEN rating IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS n_null_rating
+FROM rating_batches GROUP BY file_name
+"""
+
+RUNNING_BATCH_TOTALS_SQL = _FILES + """
+SELECT set_no, file_name, CAST(n_rows AS BIGINT) AS n_rows, CAST(total_rows AS BIGINT) AS total_rows FROM totals
+"""
+
+TRAINABLE_SETS_SQL = _FILES + """
+SELECT set_no, CAST(total_rows AS BIGINT) AS total_rows, total_rows >= 100 AS trainable FROM totals
+"""
+
+NAME_ORDERED_SETS_SQL = _FILES + """
+SELECT file_name, CAST(ROW_NUMBER() OVER (ORDER BY file_name COLLATE C) AS INTEGER) AS set_no,
+       set_no AS numeric_set_no, CAST(n_rows AS BIGINT) AS n_rows FROM totals
+"""
+
+LABELLED_PREFIX_STATS_SQL = _FILES + """
+SELECT set_no, CAST(total_rows AS BIGINT) AS total_rows, CAST(usable_rows AS BIGINT) AS usable_rows,
+       CAST(likes AS BIGINT) AS likes,
+       CASE WHEN usable_rows > 0 THEN CAST(likes AS DOUBLE) / usable_rows END AS like_share
+FROM totals
+"""
+
+BATCH_SUMMARY_SQL = _FILES + """
+SELECT set_no, file_name, CAST(n_rows AS BIGINT) AS n_rows, CAST(n_likes AS BIGINT) AS n_likes,
+       CAST(total_rows AS BIGINT) AS total_rows, total_rows >= 100 AS trainable
+FROM totals
+"""
+
+SEQ_ROWS_SQL = _FILES + """
+, seqd AS (
+  SELECT b.*, t.set_no,
+         CAST(ROW_NUMBER() OVER (ORDER BY t.set_no, b.line_in_file) - 1 AS BIGINT) AS seq
+  FROM rating_batches b JOIN totals t USING (file_name))
+"""
+
+HOLDOUT_SPLIT_SQL = SEQ_ROWS_SQL + """
+SELECT file_name, line_in_file, seq,
+       CAST(('0x' || substr(md5('100:' || CAST(seq AS VARCHAR)), 1, 8)) AS BIGINT) % 100 >= 80 AS held_out
+FROM seqd
+"""
+
+LABEL_LIKES_SQL = """
+SELECT file_name, line_in_file, userId, movieId, rating, title,
+       CAST(CASE WHEN rating >= 4.0 THEN 1 ELSE 0 END AS INTEGER) AS label_like
+FROM rating_batches
+"""
+
+SCALE_FEATURES_SQL = """
+WITH u AS (SELECT * FROM rating_batches WHERE userId IS NOT NULL AND movieId IS NOT NULL AND rating IS NOT NULL),
+s AS (SELECT stddev_samp(userId) AS su, stddev_samp(movieId) AS sm, stddev_samp(rating) AS sr FROM u)
+SELECT file_name, line_in_file,
+       CASE WHEN su IS NULL OR su = 0 THEN 0.0 ELSE userId / su END AS user_scaled,
+       CASE WHEN sm IS NULL OR sm = 0 THEN 0.0 ELSE movieId / sm END AS movie_scaled,
+       CASE WHEN sr IS NULL OR sr = 0 THEN 0.0 ELSE rating / sr END AS rating_scaled
+FROM u, s
+"""
+
+READ_BATCH_FILES_SQL = _FILES + """
+SELECT b.file_name, b.line_in_file, t.run_start, t.batch_no, t.set_no,
+       b.userId, b.movieId, b.rating, b.timestamp, b.title
+FROM rating_batches b JOIN totals t USING (file_name)
+"""
+
+BATCH_CSV_ROUND_TRIP_SQL = """
+SELECT file_name, line_in_file, userId, movieId, rating, timestamp, title FROM rating_batches
+"""

@@ -164,3 +164,109 @@ def intake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.coalesce(F.col("n_in"), F.lit(0)) - F.coalesce(F.col("n_kept"), F.lit(0)))
                       .cast("bigint").alias("n_rejected"),
                       F.coalesce(F.col("n_out"), F.lit(0)).cast("bigint").alias("n_out"))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views by name) stating
+# what several of the jobs above return; the tests compare the jobs with it.
+
+_NUMERIC_ID = r"""CASE WHEN regexp_matches(regexp_replace(id, '^\s+|\s+$', '', 'g'),
+                       '^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$')
+          THEN TRY_CAST(regexp_replace(id, '^\s+|\s+$', '', 'g') AS DECIMAL(28, 9)) END"""
+
+ARRIVAL_SEQUENCE_SQL = """
+SELECT line_no, CAST(ROW_NUMBER() OVER (ORDER BY line_no) - 1 AS BIGINT) AS seq FROM ratings
+"""
+
+COUNT_BATCHES_SQL = """
+SELECT line_no, CAST(k // 1000 + 1 AS INTEGER) AS batch_no, CAST(k % 1000 + 1 AS INTEGER) AS line_in_batch
+FROM (SELECT line_no, ROW_NUMBER() OVER (ORDER BY line_no) - 1 AS k FROM ratings)
+"""
+
+CLEAN_CATALOGUE_IDS_SQL = f"""
+SELECT line_no, id, {_NUMERIC_ID} AS id_value FROM movie_catalogue
+"""
+
+_MATCHED = f"""
+WITH cat AS (SELECT line_no AS catalogue_line_no, title AS cat_title, {_NUMERIC_ID} AS id_value
+             FROM movie_catalogue),
+joined AS (SELECT r.*, c.catalogue_line_no, c.cat_title
+           FROM ratings r LEFT JOIN cat c ON c.id_value = r.movieId)
+"""
+
+ENRICH_RATINGS_WITH_TITLES_SQL = _MATCHED + """
+SELECT line_no, movieId, catalogue_line_no, COALESCE(cat_title, 'Unknown') AS title FROM joined
+"""
+
+TYPED_EVENT_REJECTS_SQL = _MATCHED + """
+SELECT line_no, catalogue_line_no,
+       CASE WHEN userId IS NULL THEN 'missing userId' WHEN movieId IS NULL THEN 'missing movieId'
+            WHEN rating IS NULL THEN 'missing rating' ELSE 'missing timestamp' END AS reason
+FROM joined
+WHERE userId IS NULL OR movieId IS NULL OR rating IS NULL OR timestamp IS NULL
+"""
+
+ENRICHMENT_COVERAGE_SQL = _MATCHED + """
+, valid AS (SELECT * FROM joined
+            WHERE userId IS NOT NULL AND movieId IS NOT NULL AND rating IS NOT NULL AND timestamp IS NOT NULL),
+per_rating AS (SELECT line_no, COUNT(catalogue_line_no) AS n_match,
+                      SUM(CASE WHEN catalogue_line_no IS NULL OR cat_title IS NULL THEN 1 ELSE 0 END) AS n_unknown
+               FROM valid GROUP BY line_no)
+SELECT CAST(COUNT(*) AS BIGINT) AS n_ratings,
+       CAST(SUM(GREATEST(n_match, 1)) AS BIGINT) AS n_events,
+       CAST(SUM(CASE WHEN n_match = 0 THEN 1 ELSE 0 END) AS BIGINT) AS n_unmatched,
+       CAST(SUM(n_unknown) AS BIGINT) AS n_unknown_title,
+       CAST(SUM(CASE WHEN n_match >= 2 THEN 1 ELSE 0 END) AS BIGINT) AS n_multi_match,
+       CAST(SUM(GREATEST(n_match, 1)) - COUNT(*) AS BIGINT) AS n_extra_events
+FROM per_rating
+"""
+
+RATING_EVENTS_SQL = _MATCHED + """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY line_no, catalogue_line_no NULLS FIRST) - 1 AS BIGINT) AS seq,
+       userId, movieId, rating, timestamp, COALESCE(cat_title, 'Unknown') AS title
+FROM joined
+WHERE userId IS NOT NULL AND movieId IS NOT NULL AND rating IS NOT NULL AND timestamp IS NOT NULL
+"""
+
+PUBLISH_RATING_EVENTS_SQL = RATING_EVENTS_SQL
+EVENT_JSON_ROUND_TRIP_SQL = RATING_EVENTS_SQL
+
+INTAKE_RECONCILIATION_SQL = """
+WITH cat AS (SELECT CASE WHEN regexp_matches(regexp_replace(id, '^\\s+|\\s+$', '', 'g'),
+                       '^[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?$')
+          THEN TRY_CAST(regexp_replace(id, '^\\s+|\\s+$', '', 'g') AS DECIMAL(28, 9)) END AS id_value
+             FROM movie_catalogue),
+per_movie AS (SELECT id_value, COUNT(*) AS n FROM cat WHERE id_value IS NOT NULL GROUP BY id_value),
+r AS (SELECT r.*, COALESCE(p.n, 0) AS n_match FROM ratings r LEFT JOIN per_movie p ON p.id_value = r.movieId),
+m AS (SELECT partition, "offset", any_value(value) AS value FROM rating_messages GROUP BY partition, "offset"),
+mt AS (SELECT TRY(decode(value)) AS t FROM m),
+b AS (SELECT task, body, CASE WHEN json_valid(body) THEN json_type(body) END AS k FROM score_requests),
+el AS (SELECT task, body AS e FROM b WHERE k = 'OBJECT'
+       UNION ALL
+       SELECT task, CAST(json_extract(body, '$[' || CAST(i AS VARCHAR) || ']') AS VARCHAR)
+       FROM (SELECT task, body, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS i FROM b WHERE k = 'ARRAY')),
+ev AS (SELECT json_type(e) = 'OBJECT'
+          AND COALESCE(json_type(e, '$.userId') IN ('BIGINT', 'UBIGINT')
+                       AND TRY_CAST(json_extract_string(e, '$.userId') AS INTEGER) IS NOT NULL, false)
+          AND COALESCE(json_type(e, '$.movieId') IN ('BIGINT', 'UBIGINT')
+                       AND TRY_CAST(json_extract_string(e, '$.movieId') AS INTEGER) IS NOT NULL, false)
+          AND (task <> 'segment' OR COALESCE(json_type(e, '$.rating') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), false)) AS ok
+       FROM el),
+stages AS (
+  SELECT 'ratings' AS stage, COUNT(*) AS n_in,
+         SUM(CASE WHEN userId IS NOT NULL AND movieId IS NOT NULL AND rating IS NOT NULL AND timestamp IS NOT NULL
+                  THEN 1 ELSE 0 END) AS n_kept,
+         SUM(CASE WHEN userId IS NOT NULL AND movieId IS NOT NULL AND rating IS NOT NULL AND timestamp IS NOT NULL
+                  THEN GREATEST(n_match, 1) ELSE 0 END) AS n_out
+  FROM r
+  UNION ALL
+  SELECT 'messages', COUNT(*), SUM(CASE WHEN t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT' THEN 1 ELSE 0 END), NULL
+  FROM mt
+  UNION ALL
+  SELECT 'request_bodies', COUNT(*), SUM(CASE WHEN k IN ('OBJECT', 'ARRAY') THEN 1 ELSE 0 END), NULL FROM b
+  UNION ALL
+  SELECT 'request_elements', COUNT(*), SUM(CASE WHEN ok THEN 1 ELSE 0 END), NULL FROM ev)
+SELECT stage, CAST(n_in AS BIGINT) AS n_in, CAST(COALESCE(n_kept, 0) AS BIGINT) AS n_kept,
+       CAST(n_in - COALESCE(n_kept, 0) AS BIGINT) AS n_rejected,
+       CAST(COALESCE(n_out, n_kept, 0) AS BIGINT) AS n_out
+FROM stages
+"""

@@ -83,3 +83,79 @@ def ingest_topic(spark: SparkSession, messages: DataFrame, folder: str, quaranti
     records = batch_records(spark, messages, size)
     write_batches(records, folder, prefix, run_start)
     return records.select("partition", "offset", "batch_no", "line_in_batch", *EVENT_FIELDS)
+
+
+# Reference SQL (DuckDB dialect) for the topic jobs; tests compare with it.
+
+_CLASSIFIED = """
+WITH m AS (SELECT partition, "offset", any_value(timestamp) AS timestamp, any_value(value) AS value
+           FROM rating_messages GROUP BY partition, "offset"),
+t AS (SELECT partition, "offset", timestamp, TRY(decode(value)) AS value_text FROM m),
+c AS (SELECT *, CASE WHEN value_text IS NOT NULL AND json_valid(value_text) THEN json_type(value_text) END AS kind
+      FROM t)
+"""
+
+
+def _int_field(key: str, sql_type: str) -> str:
+    return (f"CASE WHEN json_type(value_text, '$.{key}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract_string(value_text, '$.{key}') AS {sql_type}) END AS {key}")
+
+
+_DECODED = f"""
+SELECT partition, "offset",
+       {_int_field('userId', 'INTEGER')},
+       {_int_field('movieId', 'INTEGER')},
+       CASE WHEN json_type(value_text, '$.rating') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN CAST(json_extract_string(value_text, '$.rating') AS DOUBLE) END AS rating,
+       {_int_field('timestamp', 'BIGINT')},
+       CASE WHEN json_type(value_text, '$.title') = 'VARCHAR'
+            THEN json_extract_string(value_text, '$.title') END AS title
+FROM c WHERE kind = 'OBJECT'
+"""
+
+REPLAY_TOPIC_FROM_EARLIEST_SQL = _CLASSIFIED + """
+SELECT partition, "offset", CAST(timestamp AS TIMESTAMP) AS timestamp, value_text FROM c
+"""
+
+KEEP_OBJECT_MESSAGES_SQL = _CLASSIFIED + """
+SELECT partition, "offset", COALESCE(kind = 'OBJECT', false) AS kept,
+       CASE WHEN kind IS NULL THEN 'not_json' WHEN kind <> 'OBJECT' THEN 'not_object' END AS reason
+FROM c
+"""
+
+DECODE_EVENT_MESSAGES_SQL = _CLASSIFIED + _DECODED
+
+CONFORM_MESSAGE_SCHEMA_SQL = _CLASSIFIED + """
+, first_keys AS (SELECT json_keys(value_text) AS keys FROM c
+                 WHERE kind = 'OBJECT' AND len(json_keys(value_text)) > 0
+                 ORDER BY partition, "offset" LIMIT 1)
+SELECT CAST(i AS INTEGER) AS ordinal, keys[i] AS "column"
+FROM (SELECT keys, unnest(range(1, len(keys) + 1)) AS i FROM first_keys)
+"""
+
+WRITE_BATCH_FILES_SQL = _CLASSIFIED + """
+, numbered AS (SELECT ROW_NUMBER() OVER (ORDER BY partition, "offset") - 1 AS k FROM c WHERE kind = 'OBJECT')
+SELECT CAST(k // 1000 + 1 AS INTEGER) AS batch_no,
+       'rating_batch_1751328000_' || CAST(k // 1000 + 1 AS VARCHAR) || '.csv' AS file_name,
+       CAST(COUNT(*) AS INTEGER) AS n_rows
+FROM numbered GROUP BY k // 1000
+"""
+
+INGESTED_RECORDS_SQL = _CLASSIFIED + """
+, d AS (""" + _DECODED + """),
+numbered AS (SELECT *, ROW_NUMBER() OVER (ORDER BY partition, "offset") - 1 AS k FROM d)
+SELECT partition, "offset", CAST(k // 1000 + 1 AS INTEGER) AS batch_no, CAST(k % 1000 + 1 AS INTEGER) AS line_in_batch,
+       userId, movieId, rating, timestamp, title
+FROM numbered
+"""
+
+DRAINED_BATCHES_SQL = _CLASSIFIED + """
+, numbered AS (SELECT ROW_NUMBER() OVER (ORDER BY partition, "offset") - 1 AS k FROM c WHERE kind = 'OBJECT')
+SELECT CAST(k // 1000 + 1 AS INTEGER) AS batch_no, CAST(COUNT(*) AS INTEGER) AS n_rows
+FROM numbered GROUP BY k // 1000
+"""
+
+STREAM_MESSAGE_REJECTS_SQL = _CLASSIFIED + """
+SELECT partition, "offset", CASE WHEN kind IS NULL THEN 'not_json' ELSE 'not_object' END AS reason, value_text
+FROM c WHERE kind IS NULL OR kind <> 'OBJECT'
+"""
