@@ -93,7 +93,10 @@ def two_level_running_total(df: DataFrame, order_cols: list[str], block_cols: li
                                      for c in sums])
     wi = Window.partitionBy(*names).orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
     inc = wi.rowsBetween(Window.unboundedPreceding, 0)
-    out = d.join(blocks, names, "inner")
+    # Null-safe: a row whose block key is null (say an unparseable name) is kept.
+    blocks = blocks.select(*[F.col(n).alias(n + "_b") for n in names], *[f"__pre_{c}" for c in sums])
+    cond = [d[n].eqNullSafe(blocks[n + "_b"]) for n in names]
+    out = d.join(blocks, cond, "inner").drop(*[n + "_b" for n in names])
     for src, dst in values.items():
         out = out.withColumn(dst, (F.col(f"__pre_{src}") + F.sum(src).over(inc)).cast("bigint"))
     for src, dst in exclusive.items():
