@@ -11,4 +11,4 @@ from pyspark.sql import functions as F
 
 
 def round2(x: Column) -> Column:
-    return F.format_number(x, "0.00").cast("double")
+    return F.call_function("format_number", x, F.lit("0.00")).cast("double")

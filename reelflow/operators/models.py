@@ -37,8 +37,8 @@ class GroupJoin:
     """How to join per-group parameters back to rows: broadcast when few groups."""
     broadcast: bool
 
-    def join(self, rows: DataFrame, params: DataFrame, on: str) -> DataFrame:
-        return rows.join(F.broadcast(params) if self.broadcast else params, on)
+    def join(self, rows: DataFrame, params: DataFrame, on: str, how: str = "inner") -> DataFrame:
+        return rows.join(F.broadcast(params) if self.broadcast else params, on, how)
 
 
 def group_join_for(n_groups: int) -> GroupJoin:
@@ -91,13 +91,25 @@ def least_squares(rows: DataFrame, group: str, x: tuple[str, str], y: str,
     MLlib; collinear features fall back to the first feature alone.
     Returns (group, n_train, intercept, w1, w2, fitted).
     """
+    agg = rows.groupBy(group).agg(*moment_sums(x, y, shift))
+    return ols_from_moments(agg, group, shift)
+
+
+MOMENTS = ("n", "su", "sm", "sr", "suu", "sum", "smm", "sur", "smr")
+
+
+def moment_sums(x: tuple[str, str], y: str, shift: tuple[float, float, float]) -> list[Column]:
+    """Aggregates of the shifted first and second moments used by least squares."""
     u = F.col(x[0]).cast("double") - shift[0]
     m = F.col(x[1]).cast("double") - shift[1]
     r = F.col(y).cast("double") - shift[2]
-    agg = rows.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(u).alias("su"), F.sum(m).alias("sm"), F.sum(r).alias("sr"),
-        F.sum(u * u).alias("suu"), F.sum(u * m).alias("sum"), F.sum(m * m).alias("smm"),
-        F.sum(u * r).alias("sur"), F.sum(m * r).alias("smr"))
+    return [F.count(F.lit(1)).alias("n"), F.sum(u).alias("su"), F.sum(m).alias("sm"), F.sum(r).alias("sr"),
+            F.sum(u * u).alias("suu"), F.sum(u * m).alias("sum"), F.sum(m * m).alias("smm"),
+            F.sum(u * r).alias("sur"), F.sum(m * r).alias("smr")]
+
+
+def ols_from_moments(agg: DataFrame, group: str, shift: tuple[float, float, float]) -> DataFrame:
+    """Least-squares coefficients from the columns of :func:`moment_sums`."""
     n = F.col("n").cast("double")
     mu, mm, mr = F.col("su") / n, F.col("sm") / n, F.col("sr") / n
     cuu = F.col("suu") - F.col("su") * mu

@@ -114,7 +114,7 @@ def fit_like(expanded: DataFrame, gj: MD.GroupJoin) -> tuple[DataFrame, DataFram
     eta = F.col("intercept") + F.col("w1") * F.col("userId") + F.col("w2") * F.col("movieId")
     pred = F.coalesce(F.col("constant_label"), F.when(eta > 0, 1).otherwise(0))
     scored = gj.join(expanded.where(F.col("held_like")),
-                     fitted.select("set_no", "intercept", "w1", "w2", "constant_label"), "set_no")
+                     fitted.select("set_no", "intercept", "w1", "w2", "constant_label"), "set_no", "left")
     test = scored.groupBy("set_no").agg(F.count(F.lit(1)).alias("n_test"),
                                         F.avg((pred == F.col("label")).cast("double")).alias("accuracy"))
     return fitted, test
