@@ -270,3 +270,15 @@ SELECT stage, CAST(n_in AS BIGINT) AS n_in, CAST(COALESCE(n_kept, 0) AS BIGINT)
        CAST(COALESCE(n_out, n_kept, 0) AS BIGINT) AS n_out
 FROM stages
 """
+
+VALIDATED_RATINGS_SQL = """
+SELECT line_no, userId, movieId, rating, timestamp,
+       CASE WHEN userId IS NULL THEN 'missing userId' WHEN movieId IS NULL THEN 'missing movieId'
+            WHEN rating IS NULL THEN 'missing rating' WHEN timestamp IS NULL THEN 'missing timestamp' END
+         AS reject_reason
+FROM ratings
+"""
+
+CATALOGUE_TITLES_SQL = """
+SELECT line_no, id, title FROM movie_catalogue
+"""
