@@ -18,6 +18,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MAX_BUCKETS = 1 << 16          # offsets table stays under a few MB
 MIN_WIDTH = 1 << 10
@@ -97,8 +98,13 @@ def two_level_running_total(df: DataFrame, order_cols: list[str], block_cols: li
     blocks = blocks.select(*[F.col(n).alias(n + "_b") for n in names], *[f"__pre_{c}" for c in sums])
     cond = [d[n].eqNullSafe(blocks[n + "_b"]) for n in names]
     out = d.join(blocks, cond, "inner").drop(*[n + "_b" for n in names])
+    integral = {f.name for f in df.schema.fields if isinstance(f.dataType, T.IntegralType)}
+
+    def typed(c: Column, src: str) -> Column:
+        return c.cast("bigint") if src in integral else c.cast("double")
+
     for src, dst in values.items():
-        out = out.withColumn(dst, (F.col(f"__pre_{src}") + F.sum(src).over(inc)).cast("bigint"))
+        out = out.withColumn(dst, typed(F.col(f"__pre_{src}") + F.sum(src).over(inc), src))
     for src, dst in exclusive.items():
-        out = out.withColumn(dst, (F.col(f"__pre_{src}") + F.sum(src).over(inc) - F.col(src)).cast("bigint"))
+        out = out.withColumn(dst, typed(F.col(f"__pre_{src}") + F.sum(src).over(inc) - F.col(src), src))
     return out.drop(*names, *[f"__pre_{c}" for c in sums])

@@ -205,3 +205,76 @@ def ratings_to_model_sets(spark: SparkSession, data_dir: str, batch_size: int =
     run = TR.train_sets(spark, None, store=f"{out}/models", files_and_rows=(files, rows))
     run.metrics.write.mode("overwrite").parquet(f"{out}/metrics")
     return spark.read.parquet(f"{out}/metrics")
+
+
+# Reference SQL (DuckDB dialect) for the least-squares jobs; tests compare with it.
+
+_SEQ_ROWS = """
+WITH files AS (
+  SELECT file_name,
+         CAST(regexp_extract(file_name, '^(.*)_([0-9]+)_([0-9]+)\\.csv$', 2) AS BIGINT) AS run_start,
+         CAST(regexp_extract(file_name, '^(.*)_([0-9]+)_([0-9]+)\\.csv$', 3) AS INTEGER) AS batch_no,
+         COUNT(*) AS n_rows
+  FROM rating_batches GROUP BY file_name),
+sets AS (SELECT *, CAST(ROW_NUMBER() OVER (ORDER BY run_start, batch_no, file_name) AS INTEGER) AS set_no,
+                SUM(n_rows) OVER (ORDER BY run_start, batch_no, file_name) AS total_rows FROM files),
+seqd AS (SELECT b.*, s.set_no,
+                ROW_NUMBER() OVER (ORDER BY s.set_no, b.line_in_file) - 1 AS seq
+         FROM rating_batches b JOIN sets s USING (file_name)),
+usable AS (SELECT set_no, seq, CAST(userId AS DOUBLE) AS u, CAST(movieId AS DOUBLE) AS m, rating AS r FROM seqd
+           WHERE userId IS NOT NULL AND movieId IS NOT NULL AND rating IS NOT NULL)
+"""
+
+_HELD = "CAST(('0x' || substr(md5(CAST({seed} AS VARCHAR) || ':' || CAST({seq} AS VARCHAR)), 1, 8)) AS BIGINT) % 100 >= 80"
+
+
+def _ols(source: str, group: str) -> str:
+    return f"""
+SELECT {group}, COUNT(*) AS n,
+       (covar_pop(m, m) * covar_pop(u, r) - covar_pop(u, m) * covar_pop(m, r))
+         / (covar_pop(u, u) * covar_pop(m, m) - covar_pop(u, m) * covar_pop(u, m)) AS w1,
+       (covar_pop(u, u) * covar_pop(m, r) - covar_pop(u, m) * covar_pop(u, r))
+         / (covar_pop(u, u) * covar_pop(m, m) - covar_pop(u, m) * covar_pop(u, m)) AS w2,
+       avg(r) AS ar, avg(u) AS au, avg(m) AS am,
+       covar_pop(u, u) AS cuu, covar_pop(m, m) AS cmm, covar_pop(u, m) AS cum
+FROM {source} GROUP BY {group}"""
+
+
+FIT_RATING_REGRESSOR_SQL = _SEQ_ROWS + f"""
+, nf AS (SELECT COUNT(*) AS nf FROM files),
+train AS (SELECT 1 AS g, u, m, r FROM usable, nf WHERE NOT ({_HELD.format(seed='199 + nf', seq='seq')})),
+fit AS ({_ols('train', 'g')})
+SELECT 'intercept' AS term, ar - w1 * au - w2 * am AS coef, CAST(n AS BIGINT) AS n_train FROM fit
+UNION ALL SELECT 'userId', w1, CAST(n AS BIGINT) FROM fit
+UNION ALL SELECT 'movieId', w2, CAST(n AS BIGINT) FROM fit
+"""
+
+RATING_REGRESSOR_BY_SET_SQL = _SEQ_ROWS + f"""
+, prefix AS (SELECT s.set_no AS n_set, x.u, x.m, x.r FROM sets s JOIN usable x ON x.set_no <= s.set_no),
+fit AS ({_ols('prefix', 'n_set')})
+SELECT n_set AS set_no, CAST(n AS BIGINT) AS n_rows, ar - w1 * au - w2 * am AS intercept, w1 AS w_user, w2 AS w_movie
+FROM fit WHERE n >= 3 AND cuu > 0 AND cmm > 0 AND cuu * cmm - cum * cum > 1e-9 * cuu * cmm
+"""
+
+_PER_SET_SPLIT = _SEQ_ROWS + f"""
+, trained AS (SELECT set_no AS n_set, total_rows FROM sets WHERE total_rows >= 100),
+prefix AS (SELECT t.n_set, x.u, x.m, x.r, {_HELD.format(seed='199 + t.n_set', seq='x.seq')} AS held
+           FROM trained t JOIN usable x ON x.set_no <= t.n_set),
+fit AS ({_ols('(SELECT * FROM prefix WHERE NOT held)', 'n_set')}),
+coef AS (SELECT n_set, ar - w1 * au - w2 * am AS b, w1, w2, n FROM fit)
+"""
+
+RATING_RMSE_BY_SET_SQL = _PER_SET_SPLIT + """
+SELECT t.n_set AS set_no, CAST(COALESCE(c.n, 0) AS BIGINT) AS n_train,
+       CAST(COUNT(p.r) AS BIGINT) AS n_test,
+       sqrt(avg((c.b + c.w1 * p.u + c.w2 * p.m - p.r) * (c.b + c.w1 * p.u + c.w2 * p.m - p.r))) AS rmse
+FROM trained t LEFT JOIN coef c USING (n_set) LEFT JOIN prefix p ON p.n_set = t.n_set AND p.held
+GROUP BY t.n_set, c.n
+"""
+
+PREDICT_RATINGS_SQL = _PER_SET_SPLIT + """
+, newest AS (SELECT * FROM coef WHERE n_set = (SELECT max(n_set) FROM trained))
+SELECT line_no, userId, movieId,
+       CAST(printf('%.2f', b + w1 * userId + w2 * movieId) AS DOUBLE) AS predicted_rating
+FROM ratings, newest WHERE userId IS NOT NULL AND movieId IS NOT NULL
+"""
