@@ -18,23 +18,37 @@ _NUMBER_TOKEN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 _STRING_TOKEN = r'^"([^"\\]|\\.)*"$'
 
 
+_JSON_BLANKS = " \t\r\n"
+
+
+def text_kind(text: Column) -> Column:
+    """Shape of the text by its first and last characters: 'object', 'array' or 'scalar'.
+
+    Only meaningful for text that parses; it lets a parsed value be checked
+    to span the whole text without rendering its schema.
+    """
+    trimmed = F.trim(text, F.lit(_JSON_BLANKS))
+    first, last = F.substring(trimmed, 1, 1), F.substring(trimmed, -1, 1)
+    scalar = (trimmed.rlike(_NUMBER_TOKEN) | trimmed.rlike(_STRING_TOKEN)
+              | trimmed.isin("true", "false", "null"))
+    return (F.when((first == "{") & (last == "}"), F.lit("object"))
+            .when((first == "[") & (last == "]"), F.lit("array"))
+            .when(~first.isin("{", "[") & scalar, F.lit("scalar")))
+
+
 def parse(text: Column) -> Column:
     """VARIANT of ``text``, or null when it is not exactly one JSON value."""
-    trimmed = F.trim(text)
-    v = F.try_parse_json(text)
-    kind = F.schema_of_variant(v)
-    whole = (
-        F.when(kind.startswith("OBJECT"), trimmed.endswith("}"))
-        .when(kind.startswith("ARRAY"), trimmed.endswith("]"))
-        .when(kind == "STRING", trimmed.rlike(_STRING_TOKEN))
-        .when(kind == "BOOLEAN", trimmed.isin("true", "false"))
-        .when(kind == "VOID", trimmed == "null")
-        .otherwise(trimmed.rlike(_NUMBER_TOKEN)))
-    return F.when(v.isNotNull() & whole, v)
-
-
-def kind_of(v: Column) -> Column:
-    """'object', 'array', 'scalar' or null (not JSON) for a parsed VARIANT."""
+    return F.when(text_kind(text).isNotNull(), F.try_parse_json(text))
+
+
+def kind_of(v: Column, text: Column | None = None) -> Column:
+    """'object', 'array', 'scalar' or null (not JSON) for a parsed VARIANT.
+
+    With the source ``text`` the shape is read from its brackets, which is
+    much cheaper than rendering the variant's schema.
+    """
+    if text is not None:
+        return F.when(v.isNotNull(), text_kind(text))
     kind = F.schema_of_variant(v)
     return (F.when(v.isNull(), F.lit(None).cast("string"))
             .when(kind.startswith("OBJECT"), F.lit("object"))
@@ -42,6 +56,11 @@ def kind_of(v: Column) -> Column:
             .otherwise(F.lit("scalar")))
 
 
+def is_object(v: Column) -> Column:
+    """True for a VARIANT holding a JSON object (cheap: no schema rendering)."""
+    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull() & ~F.is_variant_null(v)
+
+
 def utf8_text(value: Column) -> Column:
     """Binary value decoded as UTF-8 text; null when null or not valid UTF-8."""
     return F.try_validate_utf8(value.cast("string"))

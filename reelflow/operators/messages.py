@@ -29,7 +29,7 @@ def classify(messages: DataFrame) -> DataFrame:
     return (messages
             .withColumn("value_text", text)
             .withColumn("__json", J.parse(F.col("value_text")))
-            .withColumn("__kind", J.kind_of(F.col("__json")))
+            .withColumn("__kind", J.kind_of(F.col("__json"), F.col("value_text")))
             .withColumn("kept", F.coalesce(F.col("__kind") == "object", F.lit(False)))
             .withColumn("reason", F.when(F.col("__kind").isNull(), F.lit(NOT_JSON))
                         .when(F.col("__kind") != "object", F.lit(NOT_OBJECT)))

@@ -19,7 +19,7 @@ BAD_BODY = "invalid_body"
 def classify_bodies(requests: DataFrame) -> DataFrame:
     """Add ``__json``, kind ('object', 'array' or 'invalid') and n_elements."""
     v = J.parse(F.col("body"))
-    d = requests.withColumn("__json", v).withColumn("__k", J.kind_of(F.col("__json")))
+    d = requests.withColumn("__json", v).withColumn("__k", J.kind_of(F.col("__json"), F.col("body")))
     kind = F.when(F.col("__k").isin("object", "array"), F.col("__k")).otherwise(F.lit("invalid"))
     n = (F.when(F.col("__k") == "object", F.lit(1))
          .when(F.col("__k") == "array",
@@ -28,11 +28,7 @@ def classify_bodies(requests: DataFrame) -> DataFrame:
     return d.withColumn("kind", kind).withColumn("n_elements", n.cast("int")).drop("__k")
 
 
-def _element_reason(e: Column, task: Column) -> Column:
-    is_object = F.schema_of_variant(e).startswith("OBJECT")
-    user = J.int32_field(e, "userId")
-    movie = J.int32_field(e, "movieId")
-    rating = J.number_field(e, "rating")
+def _element_reason(is_object: Column, user: Column, movie: Column, rating: Column, task: Column) -> Column:
     return (F.when(~is_object, F.lit("element is not an object"))
             .when(user.isNull(), F.lit("userId is not a 32-bit integer"))
             .when(movie.isNull(), F.lit("movieId is not a 32-bit integer"))
@@ -54,13 +50,16 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     elements = F.when(F.col("kind") == "object", F.array(F.col("__json"))).otherwise(
         F.try_variant_get(F.col("__json"), "$", "array<variant>"))
     exploded = (classified.where(F.col("kind") != "invalid")
-                .select("request_id", "task", F.posexplode(elements).alias("pos", "__e")))
-    reason = _element_reason(F.col("__e"), F.col("task"))
-    ok = reason.isNull()
-    good = exploded.select(
-        "request_id", "task", F.col("pos").cast("int").alias("pos"), ok.alias("valid"),
-        F.when(ok, J.int32_field(F.col("__e"), "userId")).alias("userId"),
-        F.when(ok, J.int32_field(F.col("__e"), "movieId")).alias("movieId"),
-        F.when(ok & (F.col("task") == "segment"), J.number_field(F.col("__e"), "rating")).alias("rating"),
-        reason.alias("reason"))
+                .select("request_id", "task", F.posexplode(elements).alias("pos", "__e"))
+                .select("request_id", "task", "pos", J.is_object(F.col("__e")).alias("__obj"),
+                        J.int32_field(F.col("__e"), "userId").alias("__u"),
+                        J.int32_field(F.col("__e"), "movieId").alias("__m"),
+                        F.when(F.col("task") == "segment", J.number_field(F.col("__e"), "rating")).alias("__r")))
+    reason = _element_reason(F.col("__obj"), F.col("__u"), F.col("__m"), F.col("__r"), F.col("task"))
+    good = (exploded.withColumn("reason", reason)
+            .select("request_id", "task", F.col("pos").cast("int").alias("pos"), F.col("reason").isNull().alias("valid"),
+                    F.when(F.col("reason").isNull(), F.col("__u")).alias("userId"),
+                    F.when(F.col("reason").isNull(), F.col("__m")).alias("movieId"),
+                    F.when(F.col("reason").isNull(), F.col("__r")).alias("rating"),
+                    "reason"))
     return good.unionByName(bad)

@@ -46,8 +46,12 @@ class TrainingRun:
 
 
 def numbered_rows(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(files summary, batch rows with their file's set number and seq)."""
-    files = B.file_summary(batches)
+    """(files summary, batch rows with their file's set number and seq).
+
+    The summary has one row per batch file and is used several times (set
+    range, row numbering, totals), so it is cached.
+    """
+    files = B.file_summary(batches).persist()
     rows = B.number_batch_rows(batches, files)
     return files, rows
 
@@ -150,7 +154,7 @@ def train_sets(spark: SparkSession, batches: DataFrame, store: str | None = None
                files_and_rows: tuple[DataFrame, DataFrame] | None = None) -> TrainingRun:
     """Train, evaluate and (when ``store`` is given) save the model sets."""
     files, rows = files_and_rows or numbered_rows(batches)
-    files = files.select("set_no", "total_rows").persist()
+    files = files.select("set_no", "total_rows")
     skipped = files.where(F.col("total_rows") < min_rows)
     lo, hi, n_sets = _set_range(files, min_rows, sets)
     trained = files.where(F.col("total_rows") >= min_rows)
@@ -170,7 +174,7 @@ def train_sets(spark: SparkSession, batches: DataFrame, store: str | None = None
     assignments = None
     if "rating" in tasks:
         fitted, test = fit_rating(expanded, shift)
-        fitted = fitted.checkpoint()
+        fitted = fitted.persist()
         models.append(_model_rows("rating", fitted, RATING_SEED))
         d = fitted.select("set_no", "n_train").join(test, "set_no", "full").select(
             "set_no", F.lit("rating").alias("task"), "n_train", F.coalesce("n_test", F.lit(0)).alias("n_test"),
@@ -195,7 +199,7 @@ def train_sets(spark: SparkSession, batches: DataFrame, store: str | None = None
     all_details = details[0]
     for d in details[1:]:
         all_details = all_details.unionByName(d)
-    all_details = all_details.checkpoint()
+    all_details = all_details.persist()
     if store:
         model_store.save_models(all_models, store)
     task_rows = spark.createDataFrame([(t, metric_names[t]) for t in tasks], "task string, metric string")
