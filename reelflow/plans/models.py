@@ -278,3 +278,30 @@ SELECT line_no, userId, movieId,
        CAST(printf('%.2f', b + w1 * userId + w2 * movieId) AS DOUBLE) AS predicted_rating
 FROM ratings, newest WHERE userId IS NOT NULL AND movieId IS NOT NULL
 """
+
+
+def model_set_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per trained set: total rows and the three metrics side by side."""
+    metrics = train_model_sets(spark, data_dir)
+    return (metrics.groupBy("set_no", "total_rows")
+            .agg(F.max(F.when(F.col("task") == "like", F.col("value"))).alias("accuracy"),
+                 F.max(F.when(F.col("task") == "rating", F.col("value"))).alias("rmse"),
+                 F.max(F.when(F.col("task") == "segment", F.col("value"))).alias("silhouette")))
+
+
+def segment_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centres of the newest segment model in raw units, with the number of rows in each."""
+    batches = _batches(spark, data_dir)
+    files, rows = TR.numbered_rows(batches)
+    newest = _newest_set(files)
+    if newest is None:
+        return spark.createDataFrame([], "set_no int, cluster_id int, userId double, movieId double, "
+                                         "rating double, n_rows bigint")
+    run = TR.train_sets(spark, batches, sets=[newest], tasks=("segment",), files_and_rows=(files, rows))
+    sizes = run.assignments.groupBy("set_no", "cluster_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    model = run.models.select("set_no", "scale", F.posexplode("centers").alias("cluster_id", "c"))
+    raw = [(F.col("c")[i] * F.col("scale")[i]).alias(name) for i, name in enumerate(TR.SEGMENT_FEATURES)]
+    return (model.select("set_no", F.col("cluster_id").cast("int"), *raw)
+            .join(sizes, ["set_no", "cluster_id"], "left")
+            .select("set_no", "cluster_id", *TR.SEGMENT_FEATURES,
+                    F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows")))
