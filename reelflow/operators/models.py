@@ -297,25 +297,45 @@ def _sqdist(c: Column, xs: list[Column]) -> Column:
     return sum(((c.getItem(i) - xs[i]) * (c.getItem(i) - xs[i]) for i in range(len(xs))), F.lit(0.0))
 
 
-def center_distances(centers: Column, xs: list[Column], k: int) -> list[Column]:
-    """Squared distances to centres 0..k-1, unrolled so whole-stage codegen applies.
+def array_centres(centers: Column, k: int, d: int) -> list[list[Column]]:
+    """Coordinates of centres held in an array-of-arrays column (missing ones are null)."""
+    return [[F.try_element_at(F.try_element_at(centers, F.lit(i + 1)), F.lit(j + 1)) for j in range(d)]
+            for i in range(k)]
+
+
+def flat_names(k: int, d: int) -> list[list[str]]:
+    return [[f"__c{i}_{j}" for j in range(d)] for i in range(k)]
+
+
+def flat_centres(k: int, d: int) -> list[list[Column]]:
+    """Coordinates of centres held in scalar columns ``__c<i>_<j>``."""
+    return [[F.col(n) for n in row] for row in flat_names(k, d)]
+
+
+def center_distances(centres: list[list[Column]], xs: list[Column]) -> list[Column]:
+    """Squared distances to each centre as plain arithmetic (whole-stage codegen).
 
     A missing centre (a group with fewer distinct points than k) is at
     infinite distance.
     """
     out = []
-    for i in range(k):
-        c = F.try_element_at(centers, F.lit(i + 1))
-        d = sum(((F.try_element_at(c, F.lit(j + 1)) - x) * (F.try_element_at(c, F.lit(j + 1)) - x)
-                 for j, x in enumerate(xs)), F.lit(0.0))
+    for coords in centres:
+        d = sum(((c - x) * (c - x) for c, x in zip(coords, xs)), F.lit(0.0))
         out.append(F.coalesce(d, F.lit(float("inf"))))
     return out
 
 
-def with_nearest(df: DataFrame, centers: Column, xs: list[Column], k: int, out: str) -> DataFrame:
-    """Add ``out``: 0-based index of the nearest centre; ties go to the lower index."""
+def with_nearest(df: DataFrame, centres: list[list[Column]] | Column, xs: list[Column], k: int, out: str
+                 ) -> DataFrame:
+    """Add ``out``: 0-based index of the nearest centre; ties go to the lower index.
+
+    ``centres`` is a list of coordinate columns per centre, or an
+    array-of-arrays column.
+    """
+    if isinstance(centres, Column):
+        centres = array_centres(centres, k, len(xs))
     names = [f"__d{i}" for i in range(k)]
-    df = df.withColumns(dict(zip(names, center_distances(centers, xs, k))))
+    df = df.withColumns(dict(zip(names, center_distances(centres, xs))))
     best_d = F.least(*[F.col(n) for n in names]) if k > 1 else F.col(names[0])
     pick = F.lit(k - 1)
     for i in range(k - 2, -1, -1):
@@ -324,8 +344,9 @@ def with_nearest(df: DataFrame, centers: Column, xs: list[Column], k: int, out:
             .drop(*names, "__dmin"))
 
 
-def min_distance(centers: Column, xs: list[Column], k: int) -> Column:
-    return F.least(*center_distances(centers, xs, k)) if k > 1 else center_distances(centers, xs, k)[0]
+def min_distance(centres: list[list[Column]], xs: list[Column]) -> Column:
+    ds = center_distances(centres, xs)
+    return F.least(*ds) if len(ds) > 1 else ds[0]
 
 
 def kmeans(points: DataFrame, group: str, key: str, features: list[str], k: int, seed: Column,
@@ -349,7 +370,7 @@ def kmeans(points: DataFrame, group: str, key: str, features: list[str], k: int,
              .agg(F.min_by(vec, uniform(seed, "k-means init 1", F.col(key))).alias("c")))
     centers = first.select(group, F.array(F.col("c")).alias("centers")).checkpoint()
     for j in range(2, k + 1):
-        d2 = min_distance(F.col("centers"), xs, j - 1)
+        d2 = min_distance(array_centres(F.col("centers"), j - 1, len(xs)), xs)
         race = -F.log(uniform(seed, f"k-means init {j}", F.col(key))) / d2
         picked = (gj.join(points, centers, group)
                   .where(d2 > 0)
@@ -385,72 +406,87 @@ def _kmeans_on_driver(points: DataFrame, group: str, key: str, xs: list[Column],
     """k-means with the per-group centres held on the driver (bounded number of groups).
 
     The same algorithm as the DataFrame path: one aggregation per
-    initialisation step and per Lloyd round, centres broadcast back, as in
-    MLlib's KMeans.
+    initialisation step and per Lloyd round, with the centres broadcast back
+    as plain columns, as in MLlib's KMeans.
     """
     spark = points.sparkSession
     gtype = points.schema[group].dataType.simpleString()
-    schema = f"{group} {gtype}, centers array<array<double>>"
+    d = len(xs)
+    names = flat_names(k, d)
+    schema = f"{group} {gtype}, " + ", ".join(f"{n} double" for row in names for n in row)
     vec = F.array(*xs)
     first = points.groupBy(group).agg(F.min_by(vec, uniform(seed, "k-means init 1", F.col(key))).alias("c"))
     centers = {r[group]: [list(r["c"])] for r in first.collect()}
 
     def frame():
         keys = sorted(centers)
-        return F.broadcast(local_frame(spark, {group: keys, "centers": [centers[g] for g in keys]}, schema))
+        cols = {group: keys}
+        for i in range(k):
+            for j in range(d):
+                cols[names[i][j]] = [float(centers[g][i][j]) if i < len(centers[g]) else None for g in keys]
+        return F.broadcast(local_frame(spark, cols, schema))
 
     for j in range(2, k + 1):
-        d2 = min_distance(F.col("centers"), xs, j - 1)
+        d2 = min_distance(flat_centres(j - 1, d), xs)
         race = -F.log(uniform(seed, f"k-means init {j}", F.col(key))) / d2
         picked = points.join(frame(), group).where(d2 > 0).groupBy(group).agg(F.min_by(vec, race).alias("c"))
         for r in picked.collect():
             centers[r[group]].append(list(r["c"]))
     for _ in range(max_iter):
-        assigned = with_nearest(points.join(frame(), group), F.col("centers"), xs, k, "__c")
+        assigned = with_nearest(points.join(frame(), group), flat_centres(k, d), xs, k, "__c")
         means = (assigned.groupBy(group, "__c")
                  .agg(*[F.avg(x).alias(f"__m{i}") for i, x in enumerate(xs)]).collect())
         shift = 0.0
         for r in means:
             old = centers[r[group]][r["__c"]]
-            new = [r[f"__m{i}"] for i in range(len(xs))]
+            new = [r[f"__m{i}"] for i in range(d)]
             shift = max(shift, sum((a - b) ** 2 for a, b in zip(old, new)) ** 0.5)
             centers[r[group]][r["__c"]] = new
         if shift <= tol:
             break
     keys = sorted(centers)
-    return local_frame(spark, {group: keys, "centers": [centers[g] for g in keys]}, schema)
+    return local_frame(spark, {group: keys, "centers": [centers[g] for g in keys]},
+                       f"{group} {gtype}, centers array<array<double>>")
 
 
-def silhouette(assigned: DataFrame, group: str, features: list[str], cluster: str, gj: GroupJoin) -> DataFrame:
+def silhouette(assigned: DataFrame, group: str, features: list[str], cluster: str, gj: GroupJoin,
+               k: int = 5) -> DataFrame:
     """Mean silhouette per group with squared Euclidean distance, from cluster moments.
 
     The mean squared distance from x to the points of cluster C is
     |x|^2 + avg|y|^2 - 2 x.avg(y); for x's own cluster it is rescaled by
     n/(n-1) to leave x out. A point alone in its cluster scores 0. Groups
-    with fewer than two non-empty clusters get null.
+    with fewer than two non-empty clusters get null. Cluster moments are
+    spread into plain columns (k per group), so the per-row work is
+    arithmetic only.
     """
     xs = [F.col(f).cast("double") for f in features]
     norm2 = sum((x * x for x in xs), F.lit(0.0))
-    stats = (assigned.groupBy(group, cluster)
-             .agg(F.count(F.lit(1)).alias("n"), F.avg(norm2).alias("q"),
-                  *[F.avg(x).alias(f"__a{i}") for i, x in enumerate(xs)])
-             .groupBy(group)
-             .agg(F.collect_list(F.struct(F.col(cluster).alias("c"), "n", "q",
-                                          F.array(*[F.col(f"__a{i}") for i in range(len(xs))]).alias("a")))
-                  .alias("cl")))
-    j = gj.join(assigned, stats, group)
-
-    def msd(s):
-        dot = sum((s["a"].getItem(i) * xs[i] for i in range(len(xs))), F.lit(0.0))
-        return norm2 + s["q"] - 2 * dot
-
-    own = F.filter("cl", lambda s: s["c"] == F.col(cluster))[0]
-    others = F.filter("cl", lambda s: s["c"] != F.col(cluster))
-    a = msd(own) * own["n"] / (own["n"] - 1)
-    b = F.array_min(F.transform(others, msd))
-    s = (F.when(own["n"] <= 1, F.lit(0.0))
-         .when(a < b, 1 - a / b).when(a > b, b / a - 1).otherwise(F.lit(0.0)))
-    return (j.withColumn("__s", s).withColumn("__k", F.size("cl"))
-            .groupBy(group).agg(F.avg("__s").alias("silhouette"), F.max("__k").alias("__k"),
-                                F.count(F.lit(1)).alias("n_rows"))
+    per = (assigned.groupBy(group, cluster)
+           .agg(F.count(F.lit(1)).alias("n"), F.avg(norm2).alias("q"),
+                *[F.avg(x).alias(f"a{j}") for j, x in enumerate(xs)]))
+    c = F.col(cluster)
+    wide = per.groupBy(group).agg(
+        F.count(F.lit(1)).alias("__k"),
+        *[F.max(F.when(c == i, F.col(m))).alias(f"__{m}{i}") for i in range(k) for m in
+          ["n", "q"] + [f"a{j}" for j in range(len(xs))]])
+    j = gj.join(assigned, wide, group)
+    msd = []
+    for i in range(k):
+        dot = sum((F.col(f"__a{jj}{i}") * xs[jj] for jj in range(len(xs))), F.lit(0.0))
+        msd.append(norm2 + F.col(f"__q{i}") - 2 * dot)
+    own_n = F.lit(None).cast("long")
+    own_msd = F.lit(None).cast("double")
+    for i in range(k):
+        own_n = F.when(c == i, F.col(f"__n{i}")).otherwise(own_n)
+        own_msd = F.when(c == i, msd[i]).otherwise(own_msd)
+    others = [F.when((c != i) & F.col(f"__n{i}").isNotNull(), msd[i]) for i in range(k)]
+    b = F.least(*others) if k > 1 else others[0]
+    a = own_msd * own_n / (own_n - 1)
+    s = (F.when(own_n <= 1, F.lit(0.0))
+         .when(F.col("__a_") < F.col("__b_"), 1 - F.col("__a_") / F.col("__b_"))
+         .when(F.col("__a_") > F.col("__b_"), F.col("__b_") / F.col("__a_") - 1).otherwise(F.lit(0.0)))
+    scored = j.withColumn("__a_", a).withColumn("__b_", b).withColumn("__s", s)
+    return (scored.groupBy(group).agg(F.avg("__s").alias("silhouette"), F.max("__k").alias("__k"),
+                                      F.count(F.lit(1)).alias("n_rows"))
             .select(group, "n_rows", F.when(F.col("__k") >= 2, F.col("silhouette")).alias("silhouette")))
