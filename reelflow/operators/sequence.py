@@ -62,7 +62,8 @@ def number_rows(df: DataFrame, order_cols: list[str], key_col: str, name: str =
     """
     group_cols = list(group_cols or [])
     width, lo = _bucket_width(df, group_cols, key_col, parallelism)
-    bucket = F.floor((F.col(key_col) - F.lit(lo)) / F.lit(width)).cast("bigint")
+    # A null key sorts first, so it gets a bucket below every real one.
+    bucket = F.coalesce(F.floor((F.col(key_col) - F.lit(lo)) / F.lit(width)).cast("bigint"), F.lit(-1).cast("bigint"))
     b = df.withColumn("__bucket", bucket)
     bucket_cols = group_cols + ["__bucket"]
     counts = b.groupBy(*bucket_cols).agg(F.count(F.lit(1)).alias("__n"))

@@ -18,6 +18,12 @@ def test_number_rows_matches_global_row_number(spark):
     assert got == {k: i for i, k in enumerate(sorted(keys))}
 
 
+def test_number_rows_keeps_null_keys_first(spark):
+    df = spark.createDataFrame([(5,), (None,), (2,)], "k long")
+    got = {r.k: r.seq for r in number_rows(df, ["k"], "k").collect()}
+    assert got == {None: 0, 2: 1, 5: 2}
+
+
 def test_number_rows_independent_of_partitioning(spark):
     df = spark.range(0, 3000).select((F.col("id") * 3).alias("k"), (F.col("id") % 2).alias("t"))
     a = number_rows(df.repartition(1), ["k"], "k").orderBy("k").collect()
