@@ -2,14 +2,12 @@ import math
 import random
 
 import pytest
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from reelflow.operators import models as MD
+from reelflow.operators.pipelines import params_from_pipeline, pipeline_for
 from reelflow.operators import scoring as S
 from reelflow.plans import training as TR
 from reelflow.sources import model_store
@@ -40,14 +38,10 @@ def test_least_squares_matches_mllib(spark):
     mine = {r.g: r for r in MD.least_squares(df, "g", ("userId", "movieId"), "rating").collect()}
     for g in (1, 2):
         part = df.where(F.col("g") == g)
-        pipe = Pipeline(stages=[VectorAssembler(inputCols=["userId", "movieId"], outputCol="raw"),
-                                StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True),
-                                LinearRegression(featuresCol="features", labelCol="rating")]).fit(part)
-        std = pipe.stages[1].std.toArray()
-        lr = pipe.stages[2]
-        assert mine[g].w1 == pytest.approx(lr.coefficients[0] / std[0], rel=1e-8, abs=1e-12)
-        assert mine[g].w2 == pytest.approx(lr.coefficients[1] / std[1], rel=1e-8, abs=1e-12)
-        assert mine[g].intercept == pytest.approx(lr.intercept, rel=1e-9)
+        theirs = params_from_pipeline("rating", pipeline_for("rating").fit(part))
+        assert mine[g].w1 == pytest.approx(theirs["coefficients"][0], rel=1e-8, abs=1e-12)
+        assert mine[g].w2 == pytest.approx(theirs["coefficients"][1], rel=1e-8, abs=1e-12)
+        assert mine[g].intercept == pytest.approx(theirs["intercept"], rel=1e-9)
 
 
 def test_logistic_matches_mllib(spark):
@@ -56,15 +50,12 @@ def test_logistic_matches_mllib(spark):
     mine = {r.g: r for r in MD.logistic_regression(df, "g", ("userId", "movieId"), "label", gj).collect()}
     for g in (1, 3):
         part = df.where(F.col("g") == g)
-        pipe = Pipeline(stages=[VectorAssembler(inputCols=["userId", "movieId"], outputCol="raw"),
-                                StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True),
-                                LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0,
-                                                   tol=1e-10, maxIter=200)]).fit(part)
-        std = pipe.stages[1].std.toArray()
-        lr = pipe.stages[2]
-        assert mine[g].w1 == pytest.approx(lr.coefficients[0] / std[0], rel=1e-5)
-        assert mine[g].w2 == pytest.approx(lr.coefficients[1] / std[1], rel=1e-5)
-        assert mine[g].intercept == pytest.approx(lr.intercept, rel=1e-5)
+        pipe = pipeline_for("like", label="label")
+        pipe.getStages()[2].setTol(1e-10).setMaxIter(200)
+        theirs = params_from_pipeline("like", pipe.fit(part))
+        assert mine[g].w1 == pytest.approx(theirs["coefficients"][0], rel=1e-5)
+        assert mine[g].w2 == pytest.approx(theirs["coefficients"][1], rel=1e-5)
+        assert mine[g].intercept == pytest.approx(theirs["intercept"], rel=1e-5)
 
 
 def test_logistic_single_class_predicts_that_class(spark):
@@ -99,6 +90,16 @@ def test_kmeans_laws_and_silhouette(spark):
     assert mine == pytest.approx(theirs, rel=1e-9)
 
 
+def test_mllib_segment_pipeline_scores_like_the_store(spark):
+    df = _points(spark, 800).where(F.col("g") == 1)
+    fitted = pipeline_for("segment", seed=5).fit(df)
+    params = params_from_pipeline("segment", fitted)
+    theirs = [r.cluster_id for r in fitted.transform(df).orderBy("seq").collect()]
+    mine = [r[0] for r in df.orderBy("seq").select(
+        S.assign_segment(params, F.col("userId"), F.col("movieId"), F.col("rating"))).collect()]
+    assert mine == theirs
+
+
 def test_kmeans_fewer_distinct_points_than_k(spark):
     df = spark.createDataFrame([(1, i, float(i % 2)) for i in range(20)], "g int, seq long, x double")
     centers = MD.kmeans(df, "g", "seq", ["x"], 5, F.lit(3), MD.group_join_for(1)).first().centers
