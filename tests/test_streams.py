@@ -66,3 +66,28 @@ def test_ingestion_resume_equals_one_run(spark, scratch):
     log.write.parquet(f"{scratch}/whole")
     once = J.ingest(spark, stream_folder(spark, f"{scratch}/whole", TOPIC_LOG), f"{scratch}/once", size=100)
     assert sorted(map(tuple, resumed.collect()), key=str) == sorted(map(tuple, once.collect()), key=str)
+
+
+def test_stream_enrich_matches_batch_for_any_grouping(spark, scratch):
+    from reelflow.operators import enrich as E
+    ratings = read_table(spark, data_dir("odd"), "ratings")
+    movies = read_table(spark, data_dir("odd"), "movie_catalogue")
+    _split_files(ratings, f"{scratch}/src", "line_no", 3)
+    want = sorted(map(tuple, E.to_events(ratings, movies).select("seq", "userId", "movieId", "rating", "timestamp",
+                                                                  "title").collect()), key=str)
+    for per_trigger in (1, 2):
+        got = J.enrich_stream(spark, stream_folder(spark, f"{scratch}/src", RATINGS, per_trigger), movies,
+                              f"{scratch}/out{per_trigger}")
+        assert sorted(map(tuple, got.collect()), key=str) == want
+
+
+def test_stream_batch_summary_matches_batch(spark, scratch):
+    from reelflow.plans import batches as PB
+    from reelflow.schemas import BATCH_ROWS
+    rows = read_table(spark, data_dir("sf0.01"), "rating_batches")
+    names = sorted((r.file_name for r in rows.select("file_name").distinct().collect()), reverse=True)
+    for name in names:
+        rows.where(F.col("file_name") == name).coalesce(1).write.mode("append").parquet(f"{scratch}/src")
+    got = J.batch_summary_stream(spark, stream_folder(spark, f"{scratch}/src", BATCH_ROWS, 3), f"{scratch}/out")
+    want = PB.batch_summary(spark, data_dir("sf0.01"))
+    assert sorted(got.collect()) == sorted(want.collect())
