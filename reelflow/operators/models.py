@@ -418,8 +418,8 @@ def _kmeans_on_driver(points: DataFrame, group: str, key: str, xs: list[Column],
     first = points.groupBy(group).agg(F.min_by(vec, uniform(seed, "k-means init 1", F.col(key))).alias("c"))
     centers = {r[group]: [list(r["c"])] for r in first.collect()}
 
-    def frame():
-        keys = sorted(centers)
+    def frame(only=None):
+        keys = sorted(centers if only is None else only)
         cols = {group: keys}
         for i in range(k):
             for j in range(d):
@@ -432,18 +432,23 @@ def _kmeans_on_driver(points: DataFrame, group: str, key: str, xs: list[Column],
         picked = points.join(frame(), group).where(d2 > 0).groupBy(group).agg(F.min_by(vec, race).alias("c"))
         for r in picked.collect():
             centers[r[group]].append(list(r["c"]))
+    # Each group stops on its own once no centre moves more than tol; its rows
+    # then drop out of later rounds through the inner join with active groups.
+    active = set(centers)
     for _ in range(max_iter):
-        assigned = with_nearest(points.join(frame(), group), flat_centres(k, d), xs, k, "__c")
+        if not active:
+            break
+        assigned = with_nearest(points.join(frame(active), group), flat_centres(k, d), xs, k, "__c")
         means = (assigned.groupBy(group, "__c")
                  .agg(*[F.avg(x).alias(f"__m{i}") for i, x in enumerate(xs)]).collect())
-        shift = 0.0
+        shift = {g: 0.0 for g in active}
         for r in means:
-            old = centers[r[group]][r["__c"]]
+            g = r[group]
+            old = centers[g][r["__c"]]
             new = [r[f"__m{i}"] for i in range(d)]
-            shift = max(shift, sum((a - b) ** 2 for a, b in zip(old, new)) ** 0.5)
-            centers[r[group]][r["__c"]] = new
-        if shift <= tol:
-            break
+            shift[g] = max(shift[g], sum((a - b) ** 2 for a, b in zip(old, new)) ** 0.5)
+            centers[g][r["__c"]] = new
+        active = {g for g, moved in shift.items() if moved > tol}
     keys = sorted(centers)
     return local_frame(spark, {group: keys, "centers": [centers[g] for g in keys]},
                        f"{group} {gtype}, centers array<array<double>>")

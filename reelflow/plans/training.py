@@ -140,8 +140,9 @@ def fit_segments(points: DataFrame, group: str, key: str, features: list[str], s
                                    .otherwise(F.col(f).cast("double") / sd))
     scaled = scaled.select(group, key, *zs).persist(StorageLevel.MEMORY_AND_DISK)
     centers = MD.kmeans(scaled, group, key, zs, k, seed, gj, max_iter=max_iter)
-    assigned = MD.with_nearest(gj.join(scaled, centers, group), F.col("centers"), [F.col(z) for z in zs], k,
-                               "cluster_id").drop("centers")
+    assigned = (MD.with_nearest(gj.join(scaled, centers, group), F.col("centers"), [F.col(z) for z in zs], k,
+                                "cluster_id").drop("centers")
+                .persist(StorageLevel.MEMORY_AND_DISK))
     sil = MD.silhouette(assigned, group, zs, "cluster_id", gj, k)
     model = sds.join(centers, group).select(
         group, "n_train", *[F.coalesce(F.col(f"__sd{i}"), F.lit(0.0)).alias(n)
