@@ -123,7 +123,7 @@ def batch_csv_round_trip(spark: SparkSession, data_dir: str, folder: str | None
     return csv_files.read_batch_files(spark, folder)
 
 
-# Reference SQL (DuckDB dialect) for the jobs above; tests compare with it.
+# Expected results as SQL (DuckDB dialect) for the jobs above; tests compare with it.
 
 _FILES = """
 WITH files AS (

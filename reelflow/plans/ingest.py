@@ -166,7 +166,7 @@ def intake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.coalesce(F.col("n_out"), F.lit(0)).cast("bigint").alias("n_out"))
 
 
-# Reference SQL (DuckDB dialect, tables registered as views by name) stating
+# Expected results as SQL (DuckDB dialect, tables registered as views by name) stating
 # what several of the jobs above return; the tests compare the jobs with it.
 
 _NUMERIC_ID = r"""CASE WHEN regexp_matches(regexp_replace(id, '^\s+|\s+$', '', 'g'),

@@ -207,7 +207,7 @@ def ratings_to_model_sets(spark: SparkSession, data_dir: str, batch_size: int =
     return spark.read.parquet(f"{out}/metrics")
 
 
-# Reference SQL (DuckDB dialect) for the least-squares jobs; tests compare with it.
+# Expected results as SQL (DuckDB dialect) for the least-squares jobs; tests compare with it.
 
 _SEQ_ROWS = """
 WITH files AS (

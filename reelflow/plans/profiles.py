@@ -27,7 +27,7 @@ def user_rating_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_profiles(read_table(spark, data_dir, "ratings"))
 
 
-# Reference SQL (DuckDB dialect) for user_rating_profiles.
+# Expected results as SQL (DuckDB dialect) for user_rating_profiles.
 USER_RATING_PROFILES_SQL = """
 SELECT userId, CAST(COUNT(*) AS BIGINT) AS n_ratings, AVG(rating) AS avg_rating,
        stddev_pop(rating) AS rating_std, AVG(CASE WHEN rating >= 4.0 THEN 1.0 ELSE 0.0 END) AS like_share

@@ -25,7 +25,7 @@ def parse_score_requests(spark: SparkSession, data_dir: str, quarantine: str | N
     return parsed
 
 
-# Reference SQL (DuckDB dialect) for the request jobs; tests compare with it.
+# Expected results as SQL (DuckDB dialect) for the request jobs; tests compare with it.
 
 FLATTEN_REQUEST_BODIES_SQL = """
 SELECT request_id,

@@ -85,7 +85,7 @@ def ingest_topic(spark: SparkSession, messages: DataFrame, folder: str, quaranti
     return records.select("partition", "offset", "batch_no", "line_in_batch", *EVENT_FIELDS)
 
 
-# Reference SQL (DuckDB dialect) for the topic jobs; tests compare with it.
+# Expected results as SQL (DuckDB dialect) for the topic jobs; tests compare with it.
 
 _CLASSIFIED = """
 WITH m AS (SELECT partition, "offset", any_value(timestamp) AS timestamp, any_value(value) AS value

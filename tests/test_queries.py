@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL (DuckDB) on the smallest tables and the odd ones."""
+"""Jobs compared with their expected-result SQL (DuckDB) on the smallest tables and the odd ones."""
 
 import pytest
 
@@ -47,13 +47,13 @@ NUMERIC = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", EXACT, ids=[j.__name__ for j, _ in EXACT])
-def test_job_equals_reference_sql(spark, folder, job, sql):
+def test_job_equals_expected_sql(spark, folder, job, sql):
     d = data_dir(folder)
     assert compare(job(spark, d), d, sql, tol=0.0) == []
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", NUMERIC, ids=[j.__name__ for j, _ in NUMERIC])
-def test_numeric_job_close_to_reference_sql(spark, folder, job, sql):
+def test_numeric_job_close_to_expected_sql(spark, folder, job, sql):
     d = data_dir(folder)
     assert compare(job(spark, d), d, sql, tol=1e-7) == []
