@@ -114,11 +114,22 @@ def envelopes(requests: DataFrame, parsed: DataFrame, scored: DataFrame, task: s
                     response.alias("response")))
 
 
-def score_requests(spark: SparkSession, requests: DataFrame, models: dict, task: str, out: str) -> DataFrame:
-    """Parse, quarantine, score and write envelopes for one task's requests."""
+def score_requests(spark: SparkSession, requests: DataFrame, models: dict, task: str, out: str,
+                   on_invalid: str = "reject") -> DataFrame:
+    """Parse, quarantine, score and write envelopes for one task's requests.
+
+    ``on_invalid="reject"`` (default) quarantines bad bodies and elements and
+    scores the rest; ``"error"`` fails the run when any request is invalid.
+    """
     mine = requests.where(F.col("task") == task)
     parsed = R.parse_requests(mine)
     write_rejects(parsed.where(~F.col("valid")), f"{out}/rejected_requests")
+    if on_invalid == "error":
+        bad = spark.read.parquet(f"{out}/rejected_requests").limit(1).collect()
+        if bad:
+            raise ValueError(f"invalid request {bad[0]['request_id']}: {bad[0]['reason']}")
+    elif on_invalid != "reject":
+        raise ValueError("on_invalid must be 'reject' or 'error'")
     valid = parsed.where(F.col("valid"))
     scored = score_request_elements(valid, models, task)
     envelopes(mine, parsed, scored, task).write.mode("overwrite").json(f"{out}/responses")

@@ -26,3 +26,25 @@ def test_catalogue_csv_round_trip(spark, scratch):
     csv_files.write_csv(text, f"{scratch}/cat")
     back = csv_files.read_movies_csv(spark, f"{scratch}/cat").select("line_no", "id", "title")
     assert sorted(back.collect()) == sorted(movies.select("line_no", "id", "title").collect())
+
+
+def test_stream_ratings_csv(spark, scratch):
+    ratings = read_table(spark, data_dir("sf0.001"), "ratings")
+    csv_files.write_csv(ratings, f"{scratch}/csv")
+    q = (csv_files.stream_ratings_csv(spark, f"{scratch}/csv").writeStream.format("memory")
+         .queryName("streamed_ratings").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.sql("SELECT * FROM streamed_ratings")
+    assert got.exceptAll(ratings).count() == 0 and got.count() == ratings.count()
+
+
+def test_request_scoring_can_fail_on_invalid(spark, scratch):
+    import pytest
+    from reelflow.plans.scoring import score_requests
+    # made-up request log with one malformed body
+    reqs = spark.createDataFrame([(1, "rating", '{"userId": 1, "movieId": 2}'), (2, "rating", "{bad")],
+                                 "request_id long, task string, body string")
+    model = {"rating": {"intercept": 1.0, "coefficients": [0.0, 0.0]}}
+    assert score_requests(spark, reqs, model, "rating", f"{scratch}/a").count() == 1
+    with pytest.raises(ValueError):
+        score_requests(spark, reqs, model, "rating", f"{scratch}/b", on_invalid="error")
