@@ -145,3 +145,22 @@ def test_model_store_round_trip(spark, scratch):
     pinned = model_store.choose_sets(spark, store, pinned=1).collect()
     assert {r.set_no for r in pinned} == {1}
     assert model_store.choose_sets(spark, f"{scratch}/absent").where(F.col("set_no").isNotNull()).count() == 0
+
+
+def test_dataframe_held_parameters_match_driver_held(spark):
+    """The path used beyond the broadcast bound gives the same fits as the driver-held one."""
+    df = _points(spark, 900)
+    wide, narrow = MD.GroupJoin(True), MD.GroupJoin(False)
+    a = {r.g: r for r in MD.logistic_regression(df, "g", ("userId", "movieId"), "label", wide).collect()}
+    b = {r.g: r for r in MD.logistic_regression(df, "g", ("userId", "movieId"), "label", narrow).collect()}
+    for g in a:
+        assert b[g].w1 == pytest.approx(a[g].w1, rel=1e-6)
+        assert b[g].intercept == pytest.approx(a[g].intercept, rel=1e-6)
+    zs = ["userId", "movieId", "rating"]
+    scaled = df.select("g", "seq", *[(F.col(c) / F.lit(s)).alias(c) for c, s in zip(zs, (170.0, 1400.0, 1.4))])
+    ca = {r.g: r.centers for r in MD.kmeans(scaled, "g", "seq", zs, 5, F.lit(11), wide).collect()}
+    cb = {r.g: r.centers for r in MD.kmeans(scaled, "g", "seq", zs, 5, F.lit(11), narrow).collect()}
+    for g in ca:
+        assert len(cb[g]) == len(ca[g])
+        for x, y in zip(ca[g], cb[g]):
+            assert x == pytest.approx(y, abs=1e-3)
