@@ -7,6 +7,8 @@ single-task window.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from reelflow.sources import topic as topic_io
 from reelflow.sources.quarantine import write_rejects
 from reelflow.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _ratings(spark, data_dir):
     return read_table(spark, data_dir, "ratings")
@@ -116,6 +120,7 @@ def publish_events(spark: SparkSession, ratings: DataFrame, movies: DataFrame, t
                          F.sum(E.missing_reason().isNotNull().cast("int")).alias("rejected")).first()
     published = topic_io.read_log(spark, topic_folder).count()
     report = {"read": counts["read"], "rejected": counts["rejected"] or 0, "published": published}
+    log.info("ratings read %(read)d, rejected %(rejected)d, events published %(published)d", report)
     return events, report
 
 

@@ -8,6 +8,8 @@ saved copy, exactly as a scorer loading the model store would.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,9 @@ from reelflow.sources.quarantine import write_rejects
 from reelflow.sources.tables import read_table
 
 
+log = logging.getLogger(__name__)
+
+
 def _batches(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "rating_batches")
 
@@ -39,6 +44,10 @@ def train_model_sets(spark: SparkSession, data_dir: str, sets: list[int] | None
     store = store or f"{out}/models"
     run = TR.train_sets(spark, _batches(spark, data_dir), store=store, sets=sets)
     run.skipped.write.mode("overwrite").parquet(f"{out}/skipped_sets")
+    skipped = spark.read.parquet(f"{out}/skipped_sets").orderBy("set_no").limit(1000).collect()
+    if skipped:
+        log.info("sets skipped for holding under the minimum size: %s",
+                 ", ".join(f"{r.set_no} ({r.total_rows} rows)" for r in skipped))
     run.metrics.write.mode("overwrite").parquet(f"{out}/metrics")
     return spark.read.parquet(f"{out}/metrics")
 
