@@ -176,6 +176,8 @@ def intake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _NUMERIC_ID = r"""CASE WHEN regexp_matches(regexp_replace(id, '^\s+|\s+$', '', 'g'),
                        '^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$')
+           AND TRY_CAST(regexp_replace(id, '^\s+|\s+$', '', 'g') AS DECIMAL(28, 9))
+             = TRY_CAST(regexp_replace(id, '^\s+|\s+$', '', 'g') AS DECIMAL(38, 18))
           THEN TRY_CAST(regexp_replace(id, '^\s+|\s+$', '', 'g') AS DECIMAL(28, 9)) END"""
 
 ARRIVAL_SEQUENCE_SQL = """
@@ -236,10 +238,7 @@ PUBLISH_RATING_EVENTS_SQL = RATING_EVENTS_SQL
 EVENT_JSON_ROUND_TRIP_SQL = RATING_EVENTS_SQL
 
 INTAKE_RECONCILIATION_SQL = """
-WITH cat AS (SELECT CASE WHEN regexp_matches(regexp_replace(id, '^\\s+|\\s+$', '', 'g'),
-                       '^[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?$')
-          THEN TRY_CAST(regexp_replace(id, '^\\s+|\\s+$', '', 'g') AS DECIMAL(28, 9)) END AS id_value
-             FROM movie_catalogue),
+WITH cat AS (SELECT """ + _NUMERIC_ID + """ AS id_value FROM movie_catalogue),
 per_movie AS (SELECT id_value, COUNT(*) AS n FROM cat WHERE id_value IS NOT NULL GROUP BY id_value),
 r AS (SELECT r.*, COALESCE(p.n, 0) AS n_match FROM ratings r LEFT JOIN per_movie p ON p.id_value = r.movieId),
 m AS (SELECT partition, "offset", any_value(value) AS value FROM rating_messages GROUP BY partition, "offset"),

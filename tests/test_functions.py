@@ -7,8 +7,9 @@ from reelflow.functions import batch_names, holdout, ids, json_values as J, roun
 
 
 def test_lenient_ids(spark):
-    cases = ["12", "12.0", "12.5", "1e2", "12d", "1997-08-20", " 345 ", "n/a", "", None, "-7", "#REF!", "1E+1"]
-    expect = [12, 12, 12.5, 100, None, None, 345, None, None, None, -7, None, 10]
+    cases = ["12", "12.0", "12.5", "1e2", "12d", "1997-08-20", " 345 ", "n/a", "", None, "-7", "#REF!", "1E+1",
+             "12.0000000001", "\t7\n"]
+    expect = [12, 12, 12.5, 100, None, None, 345, None, None, None, -7, None, 10, None, 7]
     df = spark.createDataFrame([(c,) for c in cases], "id string")
     got = [r[0] for r in df.select(ids.id_value(F.col("id"))).collect()]
     assert [None if g is None else float(g) for g in got] == [None if e is None else float(e) for e in expect]
