@@ -49,14 +49,17 @@ def train_model_sets(spark: SparkSession, data_dir: str, sets: list[int] | None
         log.info("sets skipped for holding under the minimum size: %s",
                  ", ".join(f"{r.set_no} ({r.total_rows} rows)" for r in skipped))
     run.metrics.write.mode("overwrite").parquet(f"{out}/metrics")
+    run.release()
     return spark.read.parquet(f"{out}/metrics")
 
 
 def _task_metric(spark: SparkSession, data_dir: str, task: str) -> tuple[DataFrame, DataFrame]:
-    batches = _batches(spark, data_dir)
-    run = TR.train_sets(spark, batches, tasks=(task,))
-    trained = run.metrics.select("set_no").distinct()
-    return trained, run.details.where(F.col("task") == task)
+    out = run_dir(spark, f"{task}_metric_by_set")
+    run = TR.train_sets(spark, _batches(spark, data_dir), tasks=(task,))
+    run.metrics.select("set_no").distinct().write.parquet(f"{out}/trained")
+    run.details.where(F.col("task") == task).write.parquet(f"{out}/details")
+    run.release()
+    return spark.read.parquet(f"{out}/trained"), spark.read.parquet(f"{out}/details")
 
 
 def like_accuracy_by_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,6 +173,7 @@ def train_newest(spark: SparkSession, batches: DataFrame, store: str, pinned: in
         return None
     run = TR.train_sets(spark, batches, store=store, sets=[target], tasks=tasks, files_and_rows=(files, rows))
     trained = run.metrics.select("set_no").distinct().collect()
+    run.release()
     return target if trained else None
 
 

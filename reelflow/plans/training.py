@@ -43,6 +43,12 @@ class TrainingRun:
     skipped: DataFrame      # set_no, total_rows of sets under the minimum size
     assignments: DataFrame | None = None  # set_no, seq, cluster_id of the segment fit
     details: DataFrame | None = None      # per set and task: n_train, n_test, metric value
+    cached: list | None = None            # intermediate caches, released by release()
+
+    def release(self) -> None:
+        """Drop the run's cached intermediates once its outputs have been written."""
+        for df in self.cached or []:
+            df.unpersist()
 
 
 def numbered_rows(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -147,6 +153,7 @@ def fit_segments(points: DataFrame, group: str, key: str, features: list[str], s
     model = sds.join(centers, group).select(
         group, "n_train", *[F.coalesce(F.col(f"__sd{i}"), F.lit(0.0)).alias(n)
                             for i, n in zip(range(len(features)), ["sd_u", "sd_m", "sd_r"])], "centers")
+    fit_segments.cached = [scaled, assigned]
     return model, assigned.select(group, key, "cluster_id"), sil
 
 
@@ -155,6 +162,7 @@ def train_sets(spark: SparkSession, batches: DataFrame, store: str | None = None
                files_and_rows: tuple[DataFrame, DataFrame] | None = None) -> TrainingRun:
     """Train, evaluate and (when ``store`` is given) save the model sets."""
     files, rows = files_and_rows or numbered_rows(batches)
+    cached = [files]
     files = files.select("set_no", "total_rows")
     skipped = files.where(F.col("total_rows") < min_rows)
     lo, hi, n_sets = _set_range(files, min_rows, sets)
@@ -168,6 +176,7 @@ def train_sets(spark: SparkSession, batches: DataFrame, store: str | None = None
         return TrainingRun(empty, empty_models, skipped)
     gj = MD.group_join_for(n_sets)
     expanded = expand_sets(rows, lo, hi, sets).persist(StorageLevel.MEMORY_AND_DISK)
+    cached.append(expanded)
     shift_row = expanded.agg(F.avg("userId"), F.avg("movieId"), F.avg("rating")).first()
     shift = tuple(float(v or 0.0) for v in shift_row)
 
@@ -176,6 +185,7 @@ def train_sets(spark: SparkSession, batches: DataFrame, store: str | None = None
     if "rating" in tasks:
         fitted, test = fit_rating(expanded, shift)
         fitted = fitted.persist()
+        cached.append(fitted)
         models.append(_model_rows("rating", fitted, RATING_SEED))
         d = fitted.select("set_no", "n_train").join(test, "set_no", "full").select(
             "set_no", F.lit("rating").alias("task"), "n_train", F.coalesce("n_test", F.lit(0)).alias("n_test"),
@@ -191,6 +201,7 @@ def train_sets(spark: SparkSession, batches: DataFrame, store: str | None = None
     if "segment" in tasks:
         model, assignments, sil = fit_segments(expanded, "set_no", "seq", list(SEGMENT_FEATURES),
                                                F.col("set_no") + SEGMENT_SEED, gj)
+        cached.extend(fit_segments.cached)
         models.append(_model_rows("segment", model, SEGMENT_SEED))
         details.append(sil.select("set_no", F.lit("segment").alias("task"), F.col("n_rows").alias("n_train"),
                                   F.lit(0).cast("long").alias("n_test"), F.col("silhouette").alias("value")))
@@ -201,6 +212,7 @@ def train_sets(spark: SparkSession, batches: DataFrame, store: str | None = None
     for d in details[1:]:
         all_details = all_details.unionByName(d)
     all_details = all_details.persist()
+    cached.append(all_details)
     if store:
         model_store.save_models(all_models, store)
     task_rows = spark.createDataFrame([(t, metric_names[t]) for t in tasks], "task string, metric string")
@@ -208,4 +220,4 @@ def train_sets(spark: SparkSession, batches: DataFrame, store: str | None = None
                .join(all_details.select("set_no", "task", "value"), ["set_no", "task"], "left")
                .select(F.col("set_no").cast("int"), F.col("total_rows").cast("long"), "task", "metric",
                        F.col("value").cast("double")))
-    return TrainingRun(metrics, all_models, skipped, assignments, all_details)
+    return TrainingRun(metrics, all_models, skipped, assignments, all_details, cached)

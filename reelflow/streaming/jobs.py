@@ -316,20 +316,36 @@ def retrain_stream(spark: SparkSession, source: DataFrame, out: str, min_rows: i
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_micro_batch(batch, f"{out}/rows", batch_id)
-        rows = read_micro_batches(spark, f"{out}/rows", "file_name string")
-        files = B.file_summary(rows).select("set_no", "total_rows")
-        done = read_micro_batches(spark, f"{out}/metrics", "set_no int, total_rows bigint, task string, "
-                                                           "metric string, value double")
-        todo = [r["set_no"] for r in files.where(F.col("total_rows") >= min_rows)
-                .join(done.select("set_no").distinct(), "set_no", "left_anti").collect()]
+        # Only rows of this and earlier micro-batches: a replay sees what the first attempt saw.
+        rows = (spark.read.parquet(f"{out}/rows").where(F.col("batch_id") <= batch_id).drop("batch_id"))
+        files, numbered = TR.numbered_rows(rows)
+        done = read_micro_batches_upto(spark, f"{out}/metrics", batch_id)
+        trainable = files.where(F.col("total_rows") >= min_rows).select("set_no")
+        if done is not None:
+            trainable = trainable.join(done.select("set_no").distinct(), "set_no", "left_anti")
+        todo = [r["set_no"] for r in trainable.collect()]
         if todo:
-            run = TR.train_sets(spark, rows, store=store, sets=todo, min_rows=min_rows)
+            run = TR.train_sets(spark, rows, store=store, sets=todo, min_rows=min_rows,
+                                files_and_rows=(files, numbered))
             write_micro_batch(run.metrics, f"{out}/metrics", batch_id)
+            run.release()
+        else:
+            files.unpersist()
     drain(_start(source, handle, f"{out}/checkpoint"))
     return read_micro_batches(spark, f"{out}/metrics", "set_no int, total_rows bigint, task string, "
                                                        "metric string, value double")
 
 
+def read_micro_batches_upto(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """Outputs of micro-batches before ``batch_id`` (None when there are none)."""
+    try:
+        return spark.read.parquet(folder).where(F.col("batch_id") < batch_id)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
 def retrain_as_batches_close(spark: SparkSession, data_dir: str, out: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     out = out or run_dir(spark, "retrain_as_batches_close")

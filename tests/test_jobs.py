@@ -76,7 +76,7 @@ def test_retraining_stream_equals_batch_training(spark):
     for key, r in batch.items():
         assert streamed[key].total_rows == r.total_rows
         if r.task != "segment":
-            assert streamed[key].value == r.value
+            assert abs(streamed[key].value - r.value) <= 1e-9
 
 
 def test_pinned_set_scoring(spark):

@@ -91,3 +91,24 @@ def test_stream_batch_summary_matches_batch(spark, scratch):
     got = J.batch_summary_stream(spark, stream_folder(spark, f"{scratch}/src", BATCH_ROWS, 3), f"{scratch}/out")
     want = PB.batch_summary(spark, data_dir("sf0.01"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_retraining_as_files_arrive_one_by_one_and_after_restart(spark, scratch):
+    from reelflow.plans import models
+    from reelflow.schemas import BATCH_ROWS
+    rows = read_table(spark, data_dir("sf0.001"), "rating_batches")
+    names = sorted(r.file_name for r in rows.select("file_name").distinct().collect())
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    for name in names[:2]:
+        rows.where(F.col("file_name") == name).coalesce(1).write.mode("append").parquet(src)
+    first = J.retrain_stream(spark, stream_folder(spark, src, BATCH_ROWS, 1), out).collect()
+    assert sorted({r.set_no for r in first}) == [1, 2]
+    rows.where(F.col("file_name") == names[2]).coalesce(1).write.mode("append").parquet(src)
+    final = J.retrain_stream(spark, stream_folder(spark, src, BATCH_ROWS, 1), out).collect()
+    keys = [(r.set_no, r.task) for r in final]
+    assert len(keys) == len(set(keys)) == 9
+    batch = {(r.set_no, r.task): r for r in models.train_model_sets(spark, data_dir("sf0.001")).collect()}
+    for r in final:
+        assert r.total_rows == batch[(r.set_no, r.task)].total_rows
+        if r.task != "segment":
+            assert abs(r.value - batch[(r.set_no, r.task)].value) <= 1e-9
