@@ -8,14 +8,18 @@ rows (a row appears once in every set that contains it), so the number of
 jobs does not grow with the number of sets, and partial aggregation keeps a
 large set from becoming a hot group.
 
-Per-group parameters stay in DataFrames (checkpointed after every step, so
-the lineage does not grow with the iteration count); they are joined back by
-group key, broadcast only when the number of groups is below a checked bound.
+Per-group parameters are a few numbers per group. While the number of
+groups is under ``BROADCAST_MAX_GROUPS`` they are held on the driver between
+steps and broadcast back as a small table, as MLlib's own solvers do with
+their gradients and centres. Beyond that bound they stay in DataFrames,
+joined back by group key and checkpointed after every step so the lineage
+does not grow with the iteration count.
 
 Models:
   * least squares with intercept (closed form from centred moments);
   * unpenalised logistic regression (Newton / IRLS on standardised features);
-  * k-means (seeded k-means++ initialisation, Lloyd iterations) with the
+  * k-means (k-means++ seeding, on a bounded sample per group under the
+    bound and exactly over all rows beyond it, then Lloyd rounds) with the
     silhouette of squared Euclidean distances.
 """
 
