@@ -86,3 +86,16 @@ def test_pinned_set_scoring(spark):
     newest = {r.task: r.set_no for r in models.load_newest_model_set(spark, d).collect()}
     assert set(newest.values()) == {3}
     assert scoring.score_with_pinned_set(spark, d, pinned=1).count() > 0
+
+
+def test_ratings_to_model_sets_cuts_events_into_sets(spark):
+    from reelflow.plans import ingest
+    d = data_dir("sf0.001")
+    n_events = ingest.rating_events(spark, d).count()
+    got = models.ratings_to_model_sets(spark, d, batch_size=300).collect()
+    sets = sorted({r.set_no for r in got})
+    n_sets = -(-n_events // 300)
+    assert sets == [s for s in range(1, n_sets + 1) if min(300 * s, n_events) >= 100]
+    for r in got:
+        assert r.total_rows == min(300 * r.set_no, n_events)
+    assert {(r.task, r.metric) for r in got} == {("like", "accuracy"), ("rating", "rmse"), ("segment", "silhouette")}
