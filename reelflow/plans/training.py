@@ -71,11 +71,13 @@ def _set_range(files: DataFrame, min_rows: int, sets: list[int] | None):
     return row["lo"], row["hi"], row["n"]
 
 
-def expand_sets(rows: DataFrame, lo: int, hi: int, sets: list[int] | None) -> DataFrame:
+def expand_sets(rows: DataFrame, lo: int, hi: int, sets: list[int] | None,
+                tasks=("like", "rating", "segment")) -> DataFrame:
     """Usable rows repeated once per trained set that contains them.
 
     ``rows`` carries ``set_no`` of its file; the output's ``set_no`` is the
-    training set. Hold-out flags use the set's seeds.
+    training set. Hold-out flags use the set's seeds and are computed only
+    for the tasks being trained (the segment model uses every row).
     """
     file_set = F.col("file_set")
     src = rows.where(B.usable()).withColumnRenamed("set_no", "file_set").where(file_set <= hi)
@@ -84,11 +86,14 @@ def expand_sets(rows: DataFrame, lo: int, hi: int, sets: list[int] | None) -> Da
     else:
         wanted = F.array(*[F.lit(int(s)) for s in sorted(set(sets))])
         expanded = src.withColumn("set_no", F.explode(F.filter(wanted, lambda s: s >= file_set)))
+    flags = []
+    if "like" in tasks:
+        flags.append(held_out(F.col("set_no") + LIKE_SEED, F.col("seq")).alias("held_like"))
+    if "rating" in tasks:
+        flags.append(held_out(F.col("set_no") + RATING_SEED, F.col("seq")).alias("held_rating"))
     return expanded.select(
         F.col("set_no").cast("int").alias("set_no"), "seq", "userId", "movieId", "rating",
-        B.like_flag(F.col("rating")).alias("label"),
-        held_out(F.col("set_no") + LIKE_SEED, F.col("seq")).alias("held_like"),
-        held_out(F.col("set_no") + RATING_SEED, F.col("seq")).alias("held_rating"))
+        B.like_flag(F.col("rating")).alias("label"), *flags)
 
 
 def _model_rows(task: str, fitted: DataFrame, seed_base: int) -> DataFrame:
@@ -175,7 +180,7 @@ def train_sets(spark: SparkSession, batches: DataFrame, store: str | None = None
         empty = spark.createDataFrame([], "set_no int, total_rows bigint, task string, metric string, value double")
         return TrainingRun(empty, empty_models, skipped)
     gj = MD.group_join_for(n_sets)
-    expanded = expand_sets(rows, lo, hi, sets).persist(StorageLevel.MEMORY_AND_DISK)
+    expanded = expand_sets(rows, lo, hi, sets, tasks).persist(StorageLevel.MEMORY_AND_DISK)
     cached.append(expanded)
     shift_row = expanded.agg(F.avg("userId"), F.avg("movieId"), F.avg("rating")).first()
     shift = tuple(float(v or 0.0) for v in shift_row)
