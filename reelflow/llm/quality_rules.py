@@ -19,14 +19,15 @@ from pyspark.sql import functions as F
 
 from reelflow.llm.tables import WORD_PATTERN, documents, stored
 
-#: Character classes, as the characters that each leaves out.
-CLASSES = {"lower": r"\P{Ll}+", "upper": r"\P{Lu}+", "digit": r"\P{Nd}+", "mark": r"[^.,;:!?'\"()\-]+", "blank": r"[^\x20\x09-\x0D]+"}
+#: Character classes besides small letters and blanks, as the characters that each leaves out.
+CLASSES = {"upper": r"\P{Lu}+", "digit": r"\P{Nd}+", "mark": r"[^.,;:!?'\"()\-]+"}
 #: Common words of English, German, French and Spanish.
 COMMON = ("the of and to in a is that for it was on with as be by at this from or "
           "der die und den von zu das mit sich des auf für ist im dem nicht ein eine als auch "
           "de la le et les des en un du une que est pour qui dans au par pas sur plus "
           "el y los se del las por con no para es lo su al").split()
 COMMON = list(dict.fromkeys(COMMON))
+LONGEST_COMMON = max(len(w.encode()) for w in COMMON)
 MIN_WORDS = 50
 MOST_REPEATED = 50     # per cent of words in repeated three-word windows
 MOST_CHARACTERS = 0.25  # distance of the character histogram up to which a document is kept
@@ -41,37 +42,40 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def repeated_words(words: Column) -> Column:
     """Number of words in three-word windows that occur twice or more in the text, the first included."""
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.struct(
-        F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("i")))
+    def windows(w: Column) -> Column:
+        return F.sort_array(F.transform(F.slice(w, 1, F.size(w) - 2), lambda x, i: F.struct(
+            F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)).alias("h"), i.alias("i"))))
 
     def places(w: Column) -> Column:
         """Places of the windows that equal a neighbour in sorted order."""
-        return F.array_sort(F.transform(F.filter(F.sequence(F.lit(0), F.size(w) - 1), lambda k: (
-            F.coalesce(F.get(w, k)["h"] == F.get(w, k - 1)["h"], F.lit(False)) | F.coalesce(F.get(w, k)["h"] == F.get(w, k + 1)["h"], F.lit(False)))),
-            lambda k: F.get(w, k)["i"]))
+        return F.sort_array(F.transform(F.filter(
+            w, lambda x, k: (x["h"] == F.get(w, k + 1)["h"]) | (x["h"] == F.get(w, k - 1)["h"])), lambda x: x["i"]))
 
     def covered(p: Column) -> Column:
         """Each window adds three words, or fewer where the next one begins earlier."""
-        return F.aggregate(F.sequence(F.lit(1), F.size(p)), F.lit(0), lambda s, k: s + F.least(F.lit(3), F.coalesce(F.get(p, k) - F.get(p, k - 1), F.lit(3))))
+        added = F.transform(p, lambda x, k: F.least(F.lit(3), F.coalesce(F.get(p, k + 1) - x, F.lit(3))))
+        return F.aggregate(added, F.lit(0), lambda s, x: s + x)
 
-    found = _with(_with(F.sort_array(windows), places), lambda p: F.when(F.size(p) > 0, covered(p)).otherwise(0))
-    return F.when(F.size(words) > 3, found).otherwise(0).cast("long")
+    return F.when(F.size(words) > 3, _with(_with(windows(words), places), covered)).otherwise(0).cast("long")
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
     """Counts of every text of ``docs``, whose other columns are kept. A null text has no words."""
     text = F.coalesce("text", F.lit(""))
-    split = docs.withColumn("words", F.regexp_extract_all(text, F.lit(WORD_PATTERN), F.lit(0)))
-    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD_PATTERN))
-    blank = F.length(F.regexp_replace(text, CLASSES["blank"], ""))
-    common = F.filter(F.transform("words", lambda w: F.lower(w)), lambda w: w.isin(*COMMON))
+    # Most characters are small letters and blanks; the other classes are counted in what is left without them.
+    split = docs.withColumns({
+        "words": F.regexp_extract_all(text, F.lit(WORD_PATTERN), F.lit(0)), "chars": F.length(text),
+        "word_chars": F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")).cast("long"),
+        "rest": F.regexp_replace(text, r"[a-z\x20\x09-\x0D\p{Ll}]+", "")})
+    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+    common = F.transform(F.filter("words", lambda w: (F.octet_length(w) <= LONGEST_COMMON) & F.lower(w).isin(*COMMON)), lambda w: F.lower(w))
     return split.select(
-        *(c for c in docs.columns if c != "text"), F.size("words").cast("long").alias("n_words"),
-        (F.length(text) - blank).cast("long").alias("word_chars"),
-        F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+        *(c for c in docs.columns if c != "text"), F.size("words").cast("long").alias("n_words"), "word_chars",
+        F.length(F.regexp_replace("rest", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         _with(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        _with(F.col("words"), repeated_words).alias("n_repeat_words"),
-        F.length(text).alias("chars"), *(F.length(F.regexp_replace(text, p, "")).alias(f"c_{name}") for name, p in CLASSES.items()),
+        _with(F.col("words"), repeated_words).alias("n_repeat_words"), "chars",
+        (F.col("word_chars") - F.length("rest")).alias("c_lower"), (F.col("chars") - F.col("word_chars")).alias("c_blank"),
+        *(F.length(F.regexp_replace("rest", p, "")).alias(f"c_{name}") for name, p in CLASSES.items()),
         _with(common, lambda c: F.transform(
             F.array(*map(F.lit, COMMON)), lambda w: F.size(c) - F.size(F.array_remove(c, w)))).alias("common"))
 
@@ -92,7 +96,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     the base rules, are compared with the mean over all languages.
     """
     measured = text_measures(docs).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")))
-    classes = F.array(*(F.col(f"c_{name}") / F.greatest("chars", F.lit(1)) for name in CLASSES))
+    classes = F.array(*(F.col(f"c_{name}") / F.greatest("chars", F.lit(1)) for name in ("lower", "blank", *CLASSES)))
     n_common = F.aggregate("common", F.lit(0), lambda s, n: s + n)
     shares = stored(measured.withColumn("n_common", n_common).withColumn("char_shares", F.array_append(
         classes, F.greatest(F.lit(0.0), F.aggregate(classes, F.lit(1.0), lambda s, p: s - p))))
