@@ -117,7 +117,7 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
     cut = F.lit(0)
     for row in sizes:
         cut = F.when(F.col("lang") == row["lang"], int(1_000_000 * min(1.0, each / row["count"]))).otherwise(cut)
-    sample = usable.where(place < cut).toPandas().sort_values(["text", "lang"])
+    sample = usable.where(place < cut).toArrow().to_pandas().sort_values(["text", "lang"])
     sample = sample.sample(frac=1, random_state=0)
     return LanguageModel(sample["text"].tolist(), sample["lang"].tolist())
 

@@ -63,7 +63,7 @@ def _filter(blocks: DataFrame) -> np.ndarray:
             cell = np.concatenate(_cells(batch["block"].to_numpy(np.int64).view(np.uint64)))
             yield pd.DataFrame({"place": (cell >> 6).astype(np.int32), "bits": np.uint64(1) << (cell & 63).astype(np.uint64)}).astype({"bits": np.int64})
 
-    parts = blocks.select("block").mapInPandas(cells, "place int, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toPandas()
+    parts = blocks.select("block").mapInPandas(cells, "place int, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow().to_pandas()
     filled = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     filled[parts["place"].to_numpy()] = parts["bits"].to_numpy()
     return filled.view(np.uint8)
