@@ -1,9 +1,9 @@
 """Strict typing of JSON text, built on Spark's VARIANT type.
 
 ``try_parse_json`` gives null for text that is not JSON. Its parser stops
-after the first value, so a value must also span the whole (trimmed) text:
-objects and arrays must end with their closing bracket, and scalars must be a
-single token. Fields are then read by exact key name with the JSON type
+after the first value, so the text is also parsed as the first element of an
+array whose second is a checksum of the text: only when exactly one value
+stands before it is the checksum in second place. Fields are then read by exact key name with the JSON type
 checked, so a quoted "1" is not an integer and 4.0 is not an integer either.
 """
 
@@ -38,7 +38,9 @@ def text_kind(text: Column) -> Column:
 
 def parse(text: Column) -> Column:
     """VARIANT of ``text``, or null when it is not exactly one JSON value."""
-    return F.when(text_kind(text).isNotNull(), F.try_parse_json(text))
+    mark = F.md5(text.cast("binary"))
+    alone = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))), "$[1]", "string") == mark
+    return F.when(text_kind(text).isNotNull() & alone, F.try_parse_json(text))
 
 
 def kind_of(v: Column, text: Column | None = None) -> Column:

@@ -27,7 +27,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -358,9 +357,9 @@ def kmeans(points: DataFrame, group: str, key: str, features: list[str], k: int,
            gj: GroupJoin, max_iter: int = 20, tol: float = 1e-4) -> DataFrame:
     """k-means per group on already scaled ``features``.
 
-    With few groups (under the broadcast bound) the centres live on the driver
-    and seeding runs k-means++ on a bounded sample per group. Otherwise
-    initialisation is exact k-means++ over all rows: the first centre is the
+    With few groups (under the broadcast bound) the centres live on the driver,
+    otherwise in a table; the steps are the same. Initialisation is k-means++
+    over all rows: the first centre is the
     row with the least seeded hash, each next one is drawn with probability
     proportional to the squared distance to the chosen centres, in one
     aggregation, by taking the least ``-ln(U) / D^2`` (an exponential race). Lloyd steps
@@ -408,68 +407,21 @@ def kmeans(points: DataFrame, group: str, key: str, features: list[str], k: int,
     return centers
 
 
-SAMPLE_PER_GROUP = 2000
-SAMPLE_TOTAL = 1_000_000
-
-
-def _seed_centres(points: DataFrame, group: str, key: str, xs: list[Column], k: int, seed: Column
-                  ) -> dict:
-    """k-means++ starting centres per group, drawn from a bounded uniform sample.
-
-    As in k-means||, the seeding runs locally on candidate points: each group
-    contributes a seeded hash sample of at most about ``SAMPLE_PER_GROUP``
-    rows (fewer when there are many groups, so the whole sample stays under
-    ``SAMPLE_TOTAL``), and k-means++ picks the centres among them with a
-    generator seeded by the group's seed. Two passes over the data.
-    """
-    spark = points.sparkSession
-    sizes = points.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.first(seed.cast("long")).alias("s")).collect()
-    per_group = max(10 * k, min(SAMPLE_PER_GROUP, SAMPLE_TOTAL // max(1, len(sizes))))
-    gtype = points.schema[group].dataType.simpleString()
-    rates = local_frame(spark, {group: [r[group] for r in sizes],
-                                "__p": [min(1.0, per_group / r["n"]) for r in sizes]}, f"{group} {gtype}, __p double")
-    picked = (points.join(F.broadcast(rates), group)
-              .where(uniform(seed, "k-means sample", F.col(key)) <= F.col("__p"))
-              .select(group, F.col(key).alias("__key"), *[x.alias(f"__x{i}") for i, x in enumerate(xs)])
-              .collect())
-    samples: dict = {}
-    for r in picked:
-        samples.setdefault(r[group], []).append((r["__key"], [r[f"__x{i}"] for i in range(len(xs))]))
-    seeds = {r[group]: r["s"] for r in sizes}
-    centres = {}
-    for g, rows in samples.items():
-        rows.sort(key=lambda t: t[0])
-        pts = np.array([p for _, p in rows], dtype=float)
-        rng = np.random.default_rng(int(seeds[g]) & 0x7FFFFFFF)
-        chosen = [pts[rng.integers(len(pts))]]
-        d2 = ((pts - chosen[0]) ** 2).sum(axis=1)
-        while len(chosen) < k and d2.sum() > 0:
-            nxt = pts[rng.choice(len(pts), p=d2 / d2.sum())]
-            chosen.append(nxt)
-            d2 = np.minimum(d2, ((pts - nxt) ** 2).sum(axis=1))
-        centres[g] = [list(map(float, c)) for c in chosen]
-    missing = [r[group] for r in sizes if r[group] not in centres]
-    if missing:  # a sample came out empty: start that group from its least-hash row
-        first = (points.where(F.col(group).isin(missing)).groupBy(group)
-                 .agg(F.min_by(F.array(*xs), uniform(seed, "k-means sample", F.col(key))).alias("c")).collect())
-        centres.update({r[group]: [list(map(float, r["c"]))] for r in first})
-    return centres
-
-
 def _kmeans_on_driver(points: DataFrame, group: str, key: str, xs: list[Column], k: int, seed: Column,
                       max_iter: int, tol: float) -> DataFrame:
     """k-means with the per-group centres held on the driver (bounded number of groups).
 
-    Seeding runs k-means++ on a bounded sample (:func:`_seed_centres`); each
-    Lloyd round is then one aggregation over all rows, with the centres
-    broadcast back as plain columns, as in MLlib's KMeans.
+    Each seeding step and each Lloyd round is one aggregation over all rows,
+    with the centres broadcast back as plain columns, as in MLlib's KMeans.
     """
     spark = points.sparkSession
     gtype = points.schema[group].dataType.simpleString()
     d = len(xs)
     names = flat_names(k, d)
     schema = f"{group} {gtype}, " + ", ".join(f"{n} double" for row in names for n in row)
-    centers = _seed_centres(points, group, key, xs, k, seed)
+    vec = F.array(*xs)
+    first = points.groupBy(group).agg(F.min_by(vec, uniform(seed, "k-means init 1", F.col(key))).alias("c"))
+    centers = {r[group]: [list(r["c"])] for r in first.collect()}
 
     def frame(only=None):
         keys = sorted(centers if only is None else only)
@@ -479,6 +431,13 @@ def _kmeans_on_driver(points: DataFrame, group: str, key: str, xs: list[Column],
                 cols[names[i][j]] = [float(centers[g][i][j]) if i < len(centers[g]) else None for g in keys]
         return F.broadcast(local_frame(spark, cols, schema))
 
+    for n in range(2, k + 1):
+        d2 = min_distance(flat_centres(k, d), xs)
+        race = -F.log(uniform(seed, f"k-means init {n}", F.col(key))) / d2
+        picked = points.join(frame(), group).where(d2 > 0).groupBy(group).agg(F.min_by(vec, race).alias("c"))
+        for r in picked.collect():
+            centers[r[group]].append(list(r["c"]))
+
     # Each group stops on its own once no centre moves more than tol; its rows
     # then drop out of later rounds through the inner join with active groups.
     active = set(centers)

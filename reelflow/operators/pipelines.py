@@ -3,8 +3,7 @@
 Each task is an assembler -> scaler (divide by standard deviation, no
 centring) -> estimator pipeline. The batched fitters in
 :mod:`reelflow.operators.models` give the same models for many sets at once;
-these pipelines fit one set and are used to cross-check them, or to fit a
-single set with MLlib. :func:`params_from_pipeline` turns a fitted pipeline
+these pipelines fit a single model, and tests cross-check the two. :func:`params_from_pipeline` turns a fitted pipeline
 into the parameter row the model store holds, in raw feature units.
 """
 
@@ -20,13 +19,14 @@ FEATURES = {"like": ["userId", "movieId"], "rating": ["userId", "movieId"],
             "segment": ["userId", "movieId", "rating"]}
 
 
-def pipeline_for(task: str, seed: int | None = None, k: int = 5, label: str = "label_like") -> Pipeline:
+def pipeline_for(task: str, seed: int | None = None, k: int = 5, label: str = "label_like",
+                 features: list[str] | None = None) -> Pipeline:
     """The unfitted pipeline of ``task`` ('like', 'rating' or 'segment')."""
-    stages = [VectorAssembler(inputCols=FEATURES[task], outputCol="raw_features"),
+    stages = [VectorAssembler(inputCols=features or FEATURES[task], outputCol="raw_features"),
               StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True)]
     if task == "like":
         stages.append(LogisticRegression(featuresCol="features", labelCol=label, regParam=0.0, elasticNetParam=0.0,
-                                         maxIter=100, tol=1e-6))
+                                         maxIter=200, tol=1e-12))
     elif task == "rating":
         stages.append(LinearRegression(featuresCol="features", labelCol="rating", regParam=0.0, elasticNetParam=0.0,
                                        maxIter=100, tol=1e-6))

@@ -18,6 +18,7 @@ from reelflow.functions.holdout import held_out
 from reelflow.operators import batching as B
 from reelflow.operators import enrich as E
 from reelflow.operators import models as MD
+from reelflow.operators.pipelines import params_from_pipeline, pipeline_for
 from reelflow.operators.sequence import two_level_running_total
 from reelflow.plans import training as TR
 from reelflow.session import run_dir
@@ -44,10 +45,10 @@ def train_model_sets(spark: SparkSession, data_dir: str, sets: list[int] | None
     store = store or f"{out}/models"
     run = TR.train_sets(spark, _batches(spark, data_dir), store=store, sets=sets)
     run.skipped.write.mode("overwrite").parquet(f"{out}/skipped_sets")
-    skipped = spark.read.parquet(f"{out}/skipped_sets").orderBy("set_no").limit(1000).collect()
-    if skipped:
-        log.info("sets skipped for holding under the minimum size: %s",
-                 ", ".join(f"{r.set_no} ({r.total_rows} rows)" for r in skipped))
+    skipped = spark.read.parquet(f"{out}/skipped_sets").agg(F.count("*").alias("n"), F.min("set_no").alias("lo"), F.max("set_no").alias("hi")).first()
+    if skipped.n:
+        log.info("%s sets between %s and %s skipped for holding under the minimum size; see %s/skipped_sets",
+                 skipped.n, skipped.lo, skipped.hi, out)
     run.metrics.write.mode("overwrite").parquet(f"{out}/metrics")
     run.release()
     return spark.read.parquet(f"{out}/metrics")
@@ -139,9 +140,13 @@ def fit_like_classifier(spark: SparkSession, data_dir: str, seed: int | None = N
     """Unpenalised logistic regression of the like label over the training split of all files."""
     rows, n_files = _full_set(spark, data_dir)
     seed = TR.LIKE_SEED + n_files if seed is None else seed
-    train = (rows.where(~held_out(seed, F.col("seq"))).withColumn("g", F.lit(1))
-             .withColumn("label", B.like_flag(F.col("rating"))).persist(StorageLevel.MEMORY_AND_DISK))
-    return _terms(MD.logistic_regression(train, "g", TR.FEATURES, "label", MD.group_join_for(1)))
+    train = (rows.where(~held_out(seed, F.col("seq")))
+             .select("userId", "movieId", B.like_flag(F.col("rating")).cast("double").alias("label")).persist(StorageLevel.MEMORY_AND_DISK))
+    n = train.count()
+    fitted = params_from_pipeline("like", pipeline_for("like", label="label").fit(train)) if n else None
+    train.unpersist()
+    coefs = [fitted["intercept"], *fitted["coefficients"]] if fitted else [None] * 3
+    return spark.createDataFrame([(t, c, n) for t, c in zip(("intercept", *TR.FEATURES), coefs)], "term string, coef double, n_train long")
 
 
 def fit_rating_segments(spark: SparkSession, data_dir: str, seed: int | None = None,
@@ -149,14 +154,15 @@ def fit_rating_segments(spark: SparkSession, data_dir: str, seed: int | None = N
     """5-means segments of the usable batch rows; the centres and scaling are saved."""
     rows, n_files = _full_set(spark, data_dir)
     seed = TR.SEGMENT_SEED + n_files if seed is None else seed
-    pts = rows.withColumn("set_no", F.lit(n_files).cast("int"))
-    model, assigned, _ = TR.fit_segments(pts, "set_no", "seq", list(TR.SEGMENT_FEATURES), F.lit(seed),
-                                         MD.group_join_for(1))
+    rows = rows.select("file_name", "line_in_file", *TR.SEGMENT_FEATURES)
+    n = rows.count()
+    if not n:
+        return rows.select("file_name", "line_in_file", F.lit(None).cast("int").alias("cluster_id"))
+    fitted = pipeline_for("segment", seed).fit(rows)
+    model = {"set_no": n_files, "seed": seed, "n_train": n} | params_from_pipeline("segment", fitted)
     store = store or f"{run_dir(spark, 'fit_rating_segments')}/models"
-    model_rows = TR._model_rows("segment", model, TR.SEGMENT_SEED).withColumn("seed", F.lit(seed).cast("long"))
-    model_store.save_models(model_rows, store)
-    return (assigned.join(rows.select("seq", "file_name", "line_in_file"), "seq")
-            .select("file_name", "line_in_file", "cluster_id"))
+    model_store.save_models(spark.createDataFrame([model], model_store.MODEL_SCHEMA), store)
+    return fitted.transform(rows).select("file_name", "line_in_file", "cluster_id")
 
 
 def _newest_set(files: DataFrame, min_rows: int = B.DEFAULT_MIN_ROWS) -> int | None:

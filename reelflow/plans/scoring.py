@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from reelflow.operators import requests as R
 from reelflow.operators import scoring as S
+from reelflow.operators.pipelines import pipeline_for
+from reelflow.plans import training as TR
 from reelflow.plans.models import train_newest
 from reelflow.plans.profiles import rating_profiles
-from reelflow.plans import training as TR
-from reelflow.operators import models as MD
 from reelflow.session import run_dir
 from reelflow.sources import model_store
 from reelflow.sources.quarantine import write_rejects
@@ -37,7 +37,7 @@ def newest_models(spark: SparkSession, data_dir: str, store: str | None = None,
     trained = train_newest(spark, read_table(spark, data_dir, "rating_batches"), store, pinned, tuple(tasks))
     if trained is None:
         return {t: None for t in model_store.TASKS}
-    return model_store.load_model_set(spark, store, trained)
+    return {t: model_store.load_model(spark, store, t, trained) for t in model_store.TASKS}
 
 
 def _require(models: dict, task: str) -> dict:
@@ -176,8 +176,9 @@ def write_prediction_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_users(spark: SparkSession, data_dir: str, seed: int = 299, k: int = TR.K) -> DataFrame:
     """Users (not single ratings) clustered into k segments by their rating profile."""
-    profiles = rating_profiles(read_table(spark, data_dir, "ratings")).withColumn("g", F.lit(1))
-    feats = ["n_ratings", "avg_rating", "rating_std", "like_share"]
-    _, assigned, _ = TR.fit_segments(profiles, "g", "userId", feats, F.lit(seed), MD.group_join_for(1), k=k)
-    return (profiles.join(assigned.select("userId", "cluster_id"), "userId")
-            .select("userId", "n_ratings", "avg_rating", "like_share", "cluster_id"))
+    profiles = rating_profiles(read_table(spark, data_dir, "ratings"))
+    columns = ["userId", "n_ratings", "avg_rating", "like_share"]
+    if profiles.isEmpty():
+        return profiles.select(*columns, F.lit(None).cast("int").alias("cluster_id"))
+    pipeline = pipeline_for("segment", seed, k, features=["n_ratings", "avg_rating", "rating_std", "like_share"])
+    return pipeline.fit(profiles).transform(profiles).select(*columns, "cluster_id")

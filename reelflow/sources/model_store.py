@@ -62,10 +62,8 @@ def choose_sets(spark: SparkSession, store: str, pinned: int | None = None) -> D
     """
     saved = saved_models(spark, store)
     tasks = spark.createDataFrame([(t,) for t in TASKS], "task string")
-    if pinned is None:
-        chosen = saved.groupBy("task").agg(F.max("set_no").alias("set_no"))
-    else:
-        chosen = saved.where(F.col("set_no") == pinned).select("task", "set_no")
+    wanted = F.max(F.when(F.col("set_no") == F.lit(pinned), F.col("set_no")))
+    chosen = saved.groupBy("task").agg(F.coalesce(wanted, F.max("set_no")).alias("set_no"))
     return tasks.join(chosen, "task", "left").select("task", F.col("set_no").cast("int"))
 
 

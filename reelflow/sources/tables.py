@@ -17,17 +17,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of one table out of a folder that may hold other tables.
+    """Stream one table of a data folder, whether it is a single file or a folder of files.
 
     The schema is taken from the batch reader so nothing is inferred per
     micro-batch.
     """
     path = table_path(data_dir, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    table = spark.read.parquet(path)
+    if not any(file.endswith(f"/{name}.parquet") for file in table.inputFiles()):
+        return stream_folder(spark, path, table.schema, max_files_per_trigger)
+    # A stream's path must be a folder, so a single file is picked out of the folder that holds it.
+    reader = spark.readStream.schema(table.schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(data_dir)
 
 
 def stream_folder(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None,

@@ -17,21 +17,25 @@ from reelflow.schemas import TOPIC_LOG
 DEFAULT_TOPIC = "rating-events"
 
 
-def publish_log(events: DataFrame, folder: str, topic: str = DEFAULT_TOPIC, partitions: int = 1,
-                seq_col: str = "seq", mode: str = "append") -> DataFrame:
-    """Append encoded events (``value``) to a Parquet topic log, in ``seq`` order.
+def log_messages(events: DataFrame, topic: str = DEFAULT_TOPIC, partitions: int = 1, seq_col: str = "seq") -> DataFrame:
+    """Encoded events (``value``) as messages of a topic log, in ``seq`` order.
 
     Messages are unkeyed. With one partition the offset is ``seq``; with
     several, event ``seq`` goes to partition ``seq mod partitions`` at offset
     ``seq div partitions``, so each partition keeps publication order.
-    Returns the written messages.
     """
-    msgs = events.select(
+    return events.select(
         F.pmod(F.col(seq_col), F.lit(partitions)).cast("int").alias("partition"),
         F.floor(F.col(seq_col) / partitions).cast("bigint").alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"))
+
+
+def publish_log(events: DataFrame, folder: str, topic: str = DEFAULT_TOPIC, partitions: int = 1,
+                seq_col: str = "seq", mode: str = "append") -> DataFrame:
+    """Append encoded events to a Parquet topic log and return the written messages."""
+    msgs = log_messages(events, topic, partitions, seq_col)
     msgs.write.mode(mode).parquet(folder)
     return msgs
 

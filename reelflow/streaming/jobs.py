@@ -125,23 +125,18 @@ def drain_and_flush_tail(spark: SparkSession, data_dir: str, out: str | None = N
 # ---------------------------------------------------------------- ratings streams
 
 def count_batches_stream(spark: SparkSession, source: DataFrame, out: str, size: int = 1000) -> DataFrame:
-    """Number streamed ratings in line_no order across micro-batches and cut count batches.
+    """Number streamed ratings in line_no order and cut count batches.
 
-    Each micro-batch is numbered with the distributed numbering plus the rows
-    recorded in the ledger for earlier micro-batches; output and ledger entry
-    are overwritten by micro-batch id, so a replay changes nothing. Micro-batches
-    must arrive in line_no order (files in file order), as a topic partition does.
+    Micro-batches may arrive in any order. They are recorded by their id, so
+    a replay changes nothing, and all recorded rows are numbered once the
+    input is drained.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("line_no").persist(StorageLevel.MEMORY_AND_DISK)
-        before = rows_before(spark, f"{out}/ledger", batch_id)
-        numbered = number_rows(batch, ["line_no"], "line_no", "k", parallelism=parallelism(spark))
-        cut = B.cut_batches(numbered.withColumn("k", F.col("k") + F.lit(before)), "k", size)
-        write_micro_batch(cut.select("line_no", "batch_no", "line_in_batch"), f"{out}/batched", batch_id)
-        record_rows(spark, f"{out}/ledger", batch_id, batch.count())
-        batch.unpersist()
+        write_micro_batch(batch.select("line_no"), f"{out}/lines", batch_id)
     drain(_start(source, handle, f"{out}/checkpoint"))
-    return read_micro_batches(spark, f"{out}/batched", "line_no bigint, batch_no int, line_in_batch int")
+    lines = read_micro_batches(spark, f"{out}/lines", "line_no bigint")
+    numbered = number_rows(lines, ["line_no"], "line_no", "k", parallelism=parallelism(spark))
+    return B.cut_batches(numbered, "k", size).select("line_no", "batch_no", "line_in_batch")
 
 
 def stream_count_batches(spark: SparkSession, data_dir: str, size: int = 1000, out: str | None = None,
@@ -151,32 +146,34 @@ def stream_count_batches(spark: SparkSession, data_dir: str, size: int = 1000, o
 
 
 def enrich_stream(spark: SparkSession, source: DataFrame, movies: DataFrame, out: str) -> DataFrame:
-    """Typed rating events of a ratings stream, numbered across micro-batches, published to a topic log."""
+    """Typed rating events of a ratings stream, published to a topic log as they arrive.
+
+    A micro-batch publishes under its id, so neither a replay nor a restart
+    repeats an event. Events are numbered in file order once the input is
+    drained, however the rows were grouped; offsets follow their arrival.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         valid, rejected = E.split_valid(batch)
         write_micro_batch(rejected, f"{out}/rejected_ratings", batch_id)
+        write_micro_batch(batch, f"{out}/ratings", batch_id)
         before = rows_before(spark, f"{out}/ledger", batch_id)
         events = E.to_events(batch, movies, parallelism(spark)).withColumn("seq", F.col("seq") + F.lit(before))
         events = events.persist(StorageLevel.MEMORY_AND_DISK)
-        write_micro_batch(events.select("seq", *EVENT_FIELDS), f"{out}/events", batch_id)
-        write_micro_batch(M.encode(events).select("seq", "value"), f"{out}/topic_values", batch_id)
+        write_micro_batch(topic_io.log_messages(M.encode(events)), f"{out}/topic", batch_id)
         record_rows(spark, f"{out}/ledger", batch_id, events.count())
         events.unpersist()
         batch.unpersist()
     drain(_start(source, handle, f"{out}/checkpoint"))
-    return read_micro_batches(spark, f"{out}/events", "seq bigint, userId int, movieId int, rating double, "
-                                                      "timestamp bigint, title string")
+    ratings = read_micro_batches(spark, f"{out}/ratings", source.schema)
+    return E.to_events(ratings, movies, parallelism(spark)).select("seq", *EVENT_FIELDS)
 
 
 def stream_enrich_ratings(spark: SparkSession, data_dir: str, out: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     out = out or run_dir(spark, "stream_enrich_ratings")
     movies = read_table(spark, data_dir, "movie_catalogue")
-    events = enrich_stream(spark, stream_table(spark, data_dir, "ratings", max_files_per_trigger), movies, out)
-    values = read_micro_batches(spark, f"{out}/topic_values", "seq bigint, value binary")
-    topic_io.publish_log(values, f"{out}/topic")
-    return events
+    return enrich_stream(spark, stream_table(spark, data_dir, "ratings", max_files_per_trigger), movies, out)
 
 
 def score_stream(spark: SparkSession, source: DataFrame, models: dict, task: str, out: str) -> DataFrame:

@@ -24,8 +24,8 @@ def test_int_key_only_for_whole_numbers(spark):
 def test_json_kinds(spark):
     # made-up message values, including malformed ones
     values = ['{"a": 1}', " {} ", "5", "[]", "null", '"ok"', "{bad", "", None, '{"a":1} x', "[1] 2", "true",
-              '{"userId": 1, "title": "cut']
-    expect = ["object", "object", "scalar", "array", "scalar", "scalar", None, None, None, None, None, "scalar", None]
+              '{"userId": 1, "title": "cut', '{"a":1} {"b":2}', '{"a":1}}', "[1] [2]", "[1],[2]"]
+    expect = ["object", "object", "scalar", "array", "scalar", "scalar", None, None, None, None, None, "scalar", None, None, None, None, None]
     df = spark.createDataFrame([(v,) for v in values], "t string")
     got = [r[0] for r in df.select(J.kind_of(J.parse(F.col("t")))).collect()]
     assert got == expect

@@ -144,6 +144,7 @@ def test_model_store_round_trip(spark, scratch):
         assert a == b
     pinned = model_store.choose_sets(spark, store, pinned=1).collect()
     assert {r.set_no for r in pinned} == {1}
+    assert {r.set_no for r in model_store.choose_sets(spark, store, pinned=9).collect()} == {2}
     assert model_store.choose_sets(spark, f"{scratch}/absent").where(F.col("set_no").isNotNull()).count() == 0
 
 
@@ -170,3 +171,13 @@ def test_dataframe_held_parameters_match_driver_held(spark):
     cb = {r.g: r.centers for r in MD.kmeans(scaled, "g", "seq", zs, 5, F.lit(11), narrow).collect()}
     assert {len(c) for c in ca.values()} == {len(c) for c in cb.values()} == {5}
     assert cost(cb) == pytest.approx(cost(ca), rel=0.1)
+
+
+def test_segments_do_not_depend_on_the_number_of_sets_trained_together(spark):
+    from reelflow.operators import models as MD
+    points = spark.range(0, 600 * 12).select((F.col("id") % 600).cast("int").alias("g"), F.floor(F.col("id") / 600).alias("k"),
+                                             (F.col("id") * 7919 % 1009 / 100.0).alias("x"), (F.col("id") * 104729 % 997 / 100.0).alias("y"))
+    fit = lambda df: MD.kmeans(df, "g", "k", ["x", "y"], 3, F.col("g") + 5, MD.group_join_for(1))
+    together = {r.g: r.centers for r in fit(points).collect()}
+    alone = fit(points.where("g = 17")).first()
+    assert together[17] == alone.centers

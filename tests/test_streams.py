@@ -112,3 +112,19 @@ def test_retraining_as_files_arrive_one_by_one_and_after_restart(spark, scratch)
         assert r.total_rows == batch[(r.set_no, r.task)].total_rows
         if r.task != "segment":
             assert abs(r.value - batch[(r.set_no, r.task)].value) <= 1e-9
+
+
+def test_streams_read_tables_stored_as_folders_in_any_file_order(spark, scratch):
+    ratings = read_table(spark, data_dir("sf0.001"), "ratings")
+    middle = ratings.agg(F.percentile_approx("line_no", 0.5)).first()[0]
+    ratings.where(F.col("line_no") > middle).coalesce(1).write.parquet(f"{scratch}/ratings.parquet")
+    ratings.where(F.col("line_no") <= middle).coalesce(1).write.mode("append").parquet(f"{scratch}/ratings.parquet")
+    got = J.stream_count_batches(spark, scratch, size=100, max_files_per_trigger=1)
+    want = J.stream_count_batches(spark, data_dir("sf0.001"), size=100)
+    assert sorted(got.collect()) == sorted(want.collect()) and got.count() == ratings.count()
+
+
+def test_enriching_again_publishes_nothing_twice(spark, scratch):
+    for _ in range(2):
+        events = J.stream_enrich_ratings(spark, data_dir("sf0.001"), out=f"{scratch}/out").count()
+        assert spark.read.parquet(f"{scratch}/out/topic").count() == events > 0
