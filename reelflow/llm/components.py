@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         state = now
         both = links.union(links.select("b", "a"))
         smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        larger = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        larger = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         smallest = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(smallest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = stored(smaller.union(smallest.select("a", F.col("m").alias("b"))).distinct(), "component-links")
