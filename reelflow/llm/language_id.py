@@ -25,7 +25,7 @@ SAMPLE_CHARS = 50_000  # longer texts are left out of the training sample, which
 EPOCHS = 5
 RATE = 0.5
 NO_LANGUAGE = "und"
-MAX_REJECTION = 0.5  # a text is never rejected when its best probability is above this
+MAX_REJECTION = 1.1  # a text may be rejected only below this many times an even guess; texts that mix known languages stay above
 LOST_SHARE = 0.001   # share of right answers that rejection may cost on held-back texts
 
 
@@ -73,7 +73,7 @@ class LanguageModel:
         self.temperature = min(np.geomspace(0.1, 10, 41), key=loss)
         best = _softmax(logits / self.temperature)
         right = best.max(axis=1)[best.argmax(axis=1) == truth]
-        self.reject_below = min(MAX_REJECTION, float(np.quantile(right, LOST_SHARE))) if len(right) else 0.0
+        self.reject_below = min(MAX_REJECTION / len(self.langs), float(np.quantile(right, LOST_SHARE))) if len(right) else 0.0
 
     def _rows(self, words: list[str]) -> np.ndarray:
         """The word's summed logits and its number of subwords."""
