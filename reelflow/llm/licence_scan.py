@@ -82,10 +82,10 @@ def sentence_ids(text: str | None) -> list[str]:
         words, at = _words(sentence), 0
         while at < len(words) - 1:
             sizes = sorted(_FIRST_TWO.get(words[at:at + 2], ()), reverse=True)
-            name = next((_KNOWN[key] for n in sizes if (key := words[at:at + n]) in _KNOWN), None)
-            if name:
-                found.append(name)
-                at += len(SENTENCES[name].split())
+            known = next((key for n in sizes if (key := words[at:at + n]) in _KNOWN), None)
+            if known:
+                found.append(_KNOWN[known])
+                at += len(known)
             else:
                 at += 1
     return found
