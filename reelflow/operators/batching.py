@@ -8,6 +8,8 @@ before batch 2.
 
 from __future__ import annotations
 
+from os.path import commonprefix
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,10 +50,12 @@ def _order(order: str) -> list[str]:
     raise ValueError(f"order must be 'numeric' or 'name', not {order!r}")
 
 
-def _block(order: str) -> list[Column]:
+def _block(per_file: DataFrame, order: str) -> list[Column]:
+    """Blocks of consecutive files: of names, the three characters after the part that all of them share."""
     if order == "numeric":
         return [F.col("run_start"), F.floor(F.col("batch_no") / FILES_PER_BLOCK)]
-    return [F.substring(F.col("file_name"), 1, 16)]
+    ends = per_file.agg(F.min("file_name"), F.max("file_name")).first()
+    return [F.substring(F.col("file_name"), 1, len(commonprefix([name or "" for name in ends])) + 3)]
 
 
 def file_summary(batches: DataFrame, order: str = "numeric", threshold: float = LIKE_THRESHOLD) -> DataFrame:
@@ -71,7 +75,7 @@ def file_summary(batches: DataFrame, order: str = "numeric", threshold: float =
                      .cast("bigint").alias("n_usable_likes")))
     per_file = with_name_parts(per_file).withColumn("__one", F.lit(1))
     out = two_level_running_total(
-        per_file, _order(order), _block(order),
+        per_file, _order(order), _block(per_file, order),
         values={"__one": "set_no", "n_rows": "total_rows", "n_usable": "usable_total",
                 "n_usable_likes": "usable_likes_total"},
         exclusive={"n_rows": "rows_before"})

@@ -36,31 +36,42 @@ def _batches(spark, data_dir) -> DataFrame:
 
 def train_model_sets(spark: SparkSession, data_dir: str, sets: list[int] | None = None,
                      store: str | None = None, out: str | None = None) -> DataFrame:
-    """Fit, evaluate and save the like, rating and segment models of every trainable set.
+    """Fit, evaluate and save the like, rating and segment models of every trainable set."""
+    return train_and_save(spark, _batches(spark, data_dir), sets, store, out)
 
-    Writes the model store, the metrics table and the list of skipped sets
-    under ``out`` (a fresh run folder by default) and returns the metrics.
+
+def train_from_batch_files(spark: SparkSession, folder: str, sets: list[int] | None = None,
+                           store: str | None = None, out: str | None = None) -> DataFrame:
+    """:func:`train_model_sets` on a folder of batch CSV files, as ingestion writes them."""
+    return train_and_save(spark, csv_files.read_batch_files(spark, folder), sets, store, out)
+
+
+def train_and_save(spark: SparkSession, batches: DataFrame, sets: list[int] | None = None, store: str | None = None,
+                   out: str | None = None) -> DataFrame:
+    """Write the model store, the metrics and the skipped sets under ``out`` (a fresh folder by default).
+
+    Returns the metrics.
     """
     out = out or run_dir(spark, "train_model_sets")
-    store = store or f"{out}/models"
-    run = TR.train_sets(spark, _batches(spark, data_dir), store=store, sets=sets)
-    run.skipped.write.mode("overwrite").parquet(f"{out}/skipped_sets")
-    skipped = spark.read.parquet(f"{out}/skipped_sets").agg(F.count("*").alias("n"), F.min("set_no").alias("lo"), F.max("set_no").alias("hi")).first()
+    files, rows = TR.numbered_rows(batches)
+    metrics, _ = TR.train_in_waves(spark, files, rows, store or f"{out}/models", sets)
+    (files.where(F.col("total_rows") < B.DEFAULT_MIN_ROWS).select("set_no", "total_rows")
+     .write.mode("overwrite").parquet(f"{out}/skipped_sets"))
+    files.unpersist()
+    skipped = (spark.read.parquet(f"{out}/skipped_sets")
+               .agg(F.count("*").alias("n"), F.min("set_no").alias("lo"), F.max("set_no").alias("hi")).first())
     if skipped.n:
         log.info("%s sets between %s and %s skipped for holding under the minimum size; see %s/skipped_sets",
                  skipped.n, skipped.lo, skipped.hi, out)
-    run.metrics.write.mode("overwrite").parquet(f"{out}/metrics")
-    run.release()
+    metrics.write.mode("overwrite").parquet(f"{out}/metrics")
     return spark.read.parquet(f"{out}/metrics")
 
 
 def _task_metric(spark: SparkSession, data_dir: str, task: str) -> tuple[DataFrame, DataFrame]:
-    out = run_dir(spark, f"{task}_metric_by_set")
-    run = TR.train_sets(spark, _batches(spark, data_dir), tasks=(task,))
-    run.metrics.select("set_no").distinct().write.parquet(f"{out}/trained")
-    run.details.where(F.col("task") == task).write.parquet(f"{out}/details")
-    run.release()
-    return spark.read.parquet(f"{out}/trained"), spark.read.parquet(f"{out}/details")
+    files, rows = TR.numbered_rows(_batches(spark, data_dir))
+    metrics, details = TR.train_in_waves(spark, files, rows, tasks=(task,))
+    files.unpersist()
+    return metrics.select("set_no").distinct(), details
 
 
 def like_accuracy_by_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,10 +123,13 @@ def rating_regressor_by_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _full_set(spark, data_dir):
-    batches = _batches(spark, data_dir)
-    files, rows = TR.numbered_rows(batches)
+    """(usable rows of all batch files, number of files); the rows are written, since fits read them many times."""
+    files, rows = TR.numbered_rows(_batches(spark, data_dir))
+    path = run_dir(spark, "full_set")
+    rows.where(B.usable()).write.parquet(path)
     n_files = files.count()
-    return rows.where(B.usable()), n_files
+    files.unpersist()
+    return spark.read.parquet(path), n_files
 
 
 def _terms(fitted: DataFrame) -> DataFrame:
@@ -176,17 +190,21 @@ def train_newest(spark: SparkSession, batches: DataFrame, store: str, pinned: in
     files, rows = TR.numbered_rows(batches)
     target = pinned if pinned is not None else _newest_set(files)
     if target is None:
+        files.unpersist()
         return None
     run = TR.train_sets(spark, batches, store=store, sets=[target], tasks=tasks, files_and_rows=(files, rows))
     trained = run.metrics.select("set_no").distinct().collect()
     run.release()
+    files.unpersist()
     return target if trained else None
 
 
 def save_model_sets(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Train and save every trainable set; one row per saved (task, set_no) with its path."""
     store = store or f"{run_dir(spark, 'save_model_sets')}/models"
-    TR.train_sets(spark, _batches(spark, data_dir), store=store)
+    files, rows = TR.numbered_rows(_batches(spark, data_dir))
+    TR.train_in_waves(spark, files, rows, store)
+    files.unpersist()
     return model_store.saved_models(spark, store)
 
 
@@ -219,10 +237,12 @@ def ratings_to_model_sets(spark: SparkSession, data_dir: str, batch_size: int =
     csv_files.write_batch_files(batch_rows, f"{out}/batches")
     per_batch = events.groupBy("set_no").agg(F.count(F.lit(1)).alias("n_rows"))
     files = two_level_running_total(per_batch, ["set_no"], [F.floor(F.col("set_no") / B.FILES_PER_BLOCK)],
-                                    values={"n_rows": "total_rows"})
+                                    values={"n_rows": "total_rows"}).persist()
     rows = events.select("set_no", "seq", "userId", "movieId", "rating")
-    run = TR.train_sets(spark, None, store=f"{out}/models", files_and_rows=(files, rows))
-    run.metrics.write.mode("overwrite").parquet(f"{out}/metrics")
+    metrics, _ = TR.train_in_waves(spark, files, rows, f"{out}/models")
+    files.unpersist()
+    events.unpersist()
+    metrics.write.mode("overwrite").parquet(f"{out}/metrics")
     return spark.read.parquet(f"{out}/metrics")
 
 
@@ -314,13 +334,19 @@ def segment_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     files, rows = TR.numbered_rows(batches)
     newest = _newest_set(files)
     if newest is None:
+        files.unpersist()
         return spark.createDataFrame([], "set_no int, cluster_id int, userId double, movieId double, "
                                          "rating double, n_rows bigint")
     run = TR.train_sets(spark, batches, sets=[newest], tasks=("segment",), files_and_rows=(files, rows))
     sizes = run.assignments.groupBy("set_no", "cluster_id").agg(F.count(F.lit(1)).alias("n_rows"))
     model = run.models.select("set_no", "scale", F.posexplode("centers").alias("cluster_id", "c"))
     raw = [(F.col("c")[i] * F.col("scale")[i]).alias(name) for i, name in enumerate(TR.SEGMENT_FEATURES)]
-    return (model.select("set_no", F.col("cluster_id").cast("int"), *raw)
-            .join(sizes, ["set_no", "cluster_id"], "left")
-            .select("set_no", "cluster_id", *TR.SEGMENT_FEATURES,
-                    F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows")))
+    path = run_dir(spark, "segment_centres")
+    (model.select("set_no", F.col("cluster_id").cast("int"), *raw)
+     .join(sizes, ["set_no", "cluster_id"], "left")
+     .select("set_no", "cluster_id", *TR.SEGMENT_FEATURES,
+             F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"))
+     .write.parquet(path))
+    run.release()
+    files.unpersist()
+    return spark.read.parquet(path)

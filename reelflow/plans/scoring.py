@@ -122,7 +122,8 @@ def score_requests(spark: SparkSession, requests: DataFrame, models: dict, task:
     scores the rest; ``"error"`` fails the run when any request is invalid.
     """
     mine = requests.where(F.col("task") == task)
-    parsed = R.parse_requests(mine)
+    R.parse_requests(mine).write.mode("overwrite").parquet(f"{out}/parsed_requests")
+    parsed = spark.read.parquet(f"{out}/parsed_requests")
     write_rejects(parsed.where(~F.col("valid")), f"{out}/rejected_requests")
     if on_invalid == "error":
         bad = spark.read.parquet(f"{out}/rejected_requests").limit(1).collect()
@@ -136,6 +137,17 @@ def score_requests(spark: SparkSession, requests: DataFrame, models: dict, task:
     return scored
 
 
+def score_with_saved_models(spark: SparkSession, data_dir: str, store: str, task: str,
+                            pinned: int | None = None) -> DataFrame:
+    """Score one task's requests with the models in ``store``, and train nothing.
+
+    Uses set ``pinned`` where it is saved for the task, else the newest saved set.
+    """
+    models = model_store.load_model_set(spark, store, pinned)
+    return score_requests(spark, read_table(spark, data_dir, "score_requests"), models, task,
+                          run_dir(spark, "score_with_saved_models"))
+
+
 def _score_task(spark, data_dir, task, pinned=None):
     out = run_dir(spark, f"score_{task}_requests")
     models = newest_models(spark, data_dir, f"{out}/models", pinned, tasks=(task,))

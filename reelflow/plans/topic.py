@@ -68,23 +68,15 @@ def write_batch_files(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_
     folder = folder or f"{run_dir(spark, 'write_batch_files')}/batches"
     records = batch_records(spark, _messages(spark, data_dir), size)
     write_batches(records, folder, prefix, run_start)
-    written = csv_files.read_batch_files(spark, folder)
+    # Other runs may have left files in the folder; this run's are numbered from 1 without a gap.
+    last = records.agg(F.max("batch_no")).first()[0] or 0
+    numbers = spark.range(1, last + 1).select(batch_file_name(prefix, run_start, F.col("id")).alias("file_name"))
+    written = csv_files.read_batch_files(spark, folder).join(numbers, "file_name", "left_semi")
     return (written.groupBy("file_name").agg(F.count(F.lit(1)).cast("int").alias("n_rows"))
             .withColumn("batch_no", F.regexp_extract("file_name", r"_([0-9]+)\.csv$", 1).cast("int"))
             .select("batch_no", "file_name", "n_rows"))
 
 
-def ingest_topic(spark: SparkSession, messages: DataFrame, folder: str, quarantine: str,
-                 prefix: str = DEFAULT_PREFIX, run_start: int = 1751328000, size: int = 1000) -> DataFrame:
-    """Batch ingestion of a whole topic: quarantine rejects, cut and write batches."""
-    classified = M.classify(messages)
-    write_rejects(classified.where(~F.col("kept")).select("partition", "offset", "reason", "value_text"),
-                  quarantine)
-    records = batch_records(spark, messages, size)
-    write_batches(records, folder, prefix, run_start)
-    return records.select("partition", "offset", "batch_no", "line_in_batch", *EVENT_FIELDS)
-
-
 # Expected results as SQL (DuckDB dialect) for the topic jobs; tests compare with it.
 
 _CLASSIFIED = """

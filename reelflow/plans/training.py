@@ -28,12 +28,18 @@ from pyspark.sql import functions as F
 from reelflow.functions.holdout import held_out
 from reelflow.operators import batching as B
 from reelflow.operators import models as MD
+from reelflow.session import run_dir
 from reelflow.sources import model_store
+from reelflow.streaming.sinks import read_micro_batches, write_micro_batch
 
 LIKE_SEED, RATING_SEED, SEGMENT_SEED = 99, 199, 299
 K = 5
 FEATURES = ("userId", "movieId")
 SEGMENT_FEATURES = ("userId", "movieId", "rating")
+SETS_PER_WAVE = 100  # sets trained at once; each has its own copy of its rows until its wave is done
+
+METRICS_SCHEMA = "set_no int, total_rows bigint, task string, metric string, value double"
+DETAILS_SCHEMA = "set_no int, task string, n_train bigint, n_test bigint, value double"
 
 
 @dataclass
@@ -62,11 +68,17 @@ def numbered_rows(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
     return files, rows
 
 
-def _set_range(files: DataFrame, min_rows: int, sets: list[int] | None):
+def _chosen(files: DataFrame, min_rows: int, sets: list[int] | None = None,
+            between: tuple[int, int] | None = None) -> DataFrame:
+    """The files whose sets are trained: those large enough, of the sets asked for."""
     pick = files.where(F.col("total_rows") >= min_rows)
     if sets is not None:
         pick = pick.where(F.col("set_no").isin([int(s) for s in sets]))
-    row = pick.agg(F.min("set_no").alias("lo"), F.max("set_no").alias("hi"),
+    return pick if between is None else pick.where(F.col("set_no").between(*between))
+
+
+def _set_range(chosen: DataFrame):
+    row = chosen.agg(F.min("set_no").alias("lo"), F.max("set_no").alias("hi"),
                    F.count(F.lit(1)).alias("n")).first()
     return row["lo"], row["hi"], row["n"]
 
@@ -85,7 +97,7 @@ def expand_sets(rows: DataFrame, lo: int, hi: int, sets: list[int] | None,
         expanded = src.withColumn("set_no", F.explode(F.sequence(F.greatest(file_set, F.lit(lo)), F.lit(hi))))
     else:
         wanted = F.array(*[F.lit(int(s)) for s in sorted(set(sets))])
-        expanded = src.withColumn("set_no", F.explode(F.filter(wanted, lambda s: s >= file_set)))
+        expanded = src.withColumn("set_no", F.explode(F.filter(wanted, lambda s: (s >= file_set) & s.between(lo, hi))))
     flags = []
     if "like" in tasks:
         flags.append(held_out(F.col("set_no") + LIKE_SEED, F.col("seq")).alias("held_like"))
@@ -136,10 +148,10 @@ def fit_like(expanded: DataFrame, gj: MD.GroupJoin) -> tuple[DataFrame, DataFram
 
 
 def fit_segments(points: DataFrame, group: str, key: str, features: list[str], seed, gj: MD.GroupJoin,
-                 k: int = K, max_iter: int = 20) -> tuple[DataFrame, DataFrame, DataFrame]:
+                 k: int = K, max_iter: int = 20) -> tuple[DataFrame, DataFrame, DataFrame, list[DataFrame]]:
     """Scale ``features`` by their per-group sample std, cluster, and score.
 
-    Returns (model rows per group with sd_* and centers, assignments, silhouette per group).
+    Returns (model rows per group with sd_* and centers, assignments, silhouette per group, cached intermediates).
     """
     sds = points.groupBy(group).agg(*[F.stddev_samp(f).alias(f"__sd{i}") for i, f in enumerate(features)],
                                     F.count(F.lit(1)).alias("n_train"))
@@ -158,27 +170,28 @@ def fit_segments(points: DataFrame, group: str, key: str, features: list[str], s
     model = sds.join(centers, group).select(
         group, "n_train", *[F.coalesce(F.col(f"__sd{i}"), F.lit(0.0)).alias(n)
                             for i, n in zip(range(len(features)), ["sd_u", "sd_m", "sd_r"])], "centers")
-    fit_segments.cached = [scaled, assigned]
-    return model, assigned.select(group, key, "cluster_id"), sil
+    return model, assigned.select(group, key, "cluster_id"), sil, [scaled, assigned]
 
 
 def train_sets(spark: SparkSession, batches: DataFrame, store: str | None = None, sets: list[int] | None = None,
                min_rows: int = B.DEFAULT_MIN_ROWS, tasks=("like", "rating", "segment"),
-               files_and_rows: tuple[DataFrame, DataFrame] | None = None) -> TrainingRun:
-    """Train, evaluate and (when ``store`` is given) save the model sets."""
+               files_and_rows: tuple[DataFrame, DataFrame] | None = None,
+               between: tuple[int, int] | None = None) -> TrainingRun:
+    """Train, evaluate and (when ``store`` is given) save the model sets.
+
+    All of them are trained at once; :func:`train_in_waves` bounds their number.
+    ``files_and_rows`` stay cached for their owner to release.
+    """
     files, rows = files_and_rows or numbered_rows(batches)
-    cached = [files]
+    cached = [] if files_and_rows else [files]
     files = files.select("set_no", "total_rows")
     skipped = files.where(F.col("total_rows") < min_rows)
-    lo, hi, n_sets = _set_range(files, min_rows, sets)
-    trained = files.where(F.col("total_rows") >= min_rows)
-    if sets is not None:
-        trained = trained.where(F.col("set_no").isin([int(s) for s in sets]))
+    trained = _chosen(files, min_rows, sets, between)
+    lo, hi, n_sets = _set_range(trained)
     metric_names = {"like": "accuracy", "rating": "rmse", "segment": "silhouette"}
     empty_models = spark.createDataFrame([], model_store.MODEL_SCHEMA)
     if not n_sets:
-        empty = spark.createDataFrame([], "set_no int, total_rows bigint, task string, metric string, value double")
-        return TrainingRun(empty, empty_models, skipped)
+        return TrainingRun(spark.createDataFrame([], METRICS_SCHEMA), empty_models, skipped, cached=cached)
     gj = MD.group_join_for(n_sets)
     expanded = expand_sets(rows, lo, hi, sets, tasks).persist(StorageLevel.MEMORY_AND_DISK)
     cached.append(expanded)
@@ -204,9 +217,9 @@ def train_sets(spark: SparkSession, batches: DataFrame, store: str | None = None
             F.col("accuracy").alias("value"))
         details.append(d)
     if "segment" in tasks:
-        model, assignments, sil = fit_segments(expanded, "set_no", "seq", list(SEGMENT_FEATURES),
-                                               F.col("set_no") + SEGMENT_SEED, gj)
-        cached.extend(fit_segments.cached)
+        model, assignments, sil, held = fit_segments(expanded, "set_no", "seq", list(SEGMENT_FEATURES),
+                                                     F.col("set_no") + SEGMENT_SEED, gj)
+        cached.extend(held)
         models.append(_model_rows("segment", model, SEGMENT_SEED))
         details.append(sil.select("set_no", F.lit("segment").alias("task"), F.col("n_rows").alias("n_train"),
                                   F.lit(0).cast("long").alias("n_test"), F.col("silhouette").alias("value")))
@@ -226,3 +239,30 @@ def train_sets(spark: SparkSession, batches: DataFrame, store: str | None = None
                .select(F.col("set_no").cast("int"), F.col("total_rows").cast("long"), "task", "metric",
                        F.col("value").cast("double")))
     return TrainingRun(metrics, all_models, skipped, assignments, all_details, cached)
+
+
+def train_in_waves(spark: SparkSession, files: DataFrame, rows: DataFrame, store: str | None = None,
+                   sets: list[int] | None = None, min_rows: int = B.DEFAULT_MIN_ROWS,
+                   tasks=("like", "rating", "segment"), sets_per_wave: int = SETS_PER_WAVE
+                   ) -> tuple[DataFrame, DataFrame]:
+    """Train all sets, or ``sets``, a fixed number at a time; returns their metrics and fit details.
+
+    A wave's results are written and its rows released before the next one
+    starts, so storage grows with the rows and not with the number of sets.
+    """
+    if sets is None:
+        lo, hi, n_sets = _set_range(_chosen(files, min_rows))
+        starts = range(lo, hi + 1, sets_per_wave) if n_sets else ()
+        waves = [{"between": (first, first + sets_per_wave - 1)} for first in starts]
+    else:
+        wanted = sorted(set(sets))
+        waves = [{"sets": wanted[at:at + sets_per_wave]} for at in range(0, len(wanted), sets_per_wave)]
+    out = run_dir(spark, "training_waves")
+    for number, wave in enumerate(waves):
+        run = train_sets(spark, None, store, min_rows=min_rows, tasks=tasks, files_and_rows=(files, rows), **wave)
+        write_micro_batch(run.metrics, f"{out}/metrics", number)
+        if run.details is not None:
+            write_micro_batch(run.details, f"{out}/details", number)
+        run.release()
+    return (read_micro_batches(spark, f"{out}/metrics", METRICS_SCHEMA),
+            read_micro_batches(spark, f"{out}/details", DETAILS_SCHEMA))

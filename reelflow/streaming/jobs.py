@@ -307,11 +307,13 @@ def retrain_stream(spark: SparkSession, source: DataFrame, out: str, min_rows: i
     Rows received so far are kept per micro-batch; after each micro-batch the
     sets whose last file has arrived and that are not in the trained ledger
     are trained on all rows received so far, saved and recorded, so a
-    restart trains no set twice and skips none.
+    restart trains no set twice and skips none. ``source`` is the batch rows
+    with their place in the file, or :func:`csv_files.stream_batch_files`.
     """
     store = f"{out}/models"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch if "line_in_file" in batch.columns else csv_files.number_lines(batch)
         write_micro_batch(batch, f"{out}/rows", batch_id)
         # Only rows of this and earlier micro-batches: a replay sees what the first attempt saw.
         rows = (spark.read.parquet(f"{out}/rows").where(F.col("batch_id") <= batch_id).drop("batch_id"))
@@ -322,12 +324,9 @@ def retrain_stream(spark: SparkSession, source: DataFrame, out: str, min_rows: i
             trainable = trainable.join(done.select("set_no").distinct(), "set_no", "left_anti")
         todo = [r["set_no"] for r in trainable.collect()]
         if todo:
-            run = TR.train_sets(spark, rows, store=store, sets=todo, min_rows=min_rows,
-                                files_and_rows=(files, numbered))
-            write_micro_batch(run.metrics, f"{out}/metrics", batch_id)
-            run.release()
-        else:
-            files.unpersist()
+            metrics, _ = TR.train_in_waves(spark, files, numbered, store, todo, min_rows)
+            write_micro_batch(metrics, f"{out}/metrics", batch_id)
+        files.unpersist()
     drain(_start(source, handle, f"{out}/checkpoint"))
     return read_micro_batches(spark, f"{out}/metrics", "set_no int, total_rows bigint, task string, "
                                                        "metric string, value double")

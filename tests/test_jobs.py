@@ -5,8 +5,10 @@ import json
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from reelflow.plans import batches, models, scoring
+from reelflow.plans import batches, models, scoring, topic
+from reelflow.plans import training as TR
 from reelflow.plans.profiles import rating_profiles
+from reelflow.sources import csv_files, model_store
 from reelflow.sources.tables import read_table
 from reelflow.streaming import jobs as J
 
@@ -75,8 +77,7 @@ def test_retraining_stream_equals_batch_training(spark):
     assert set(streamed) == set(batch)
     for key, r in batch.items():
         assert streamed[key].total_rows == r.total_rows
-        if r.task != "segment":
-            assert abs(streamed[key].value - r.value) <= 1e-9
+        assert abs(streamed[key].value - r.value) <= 1e-9
 
 
 def test_pinned_set_scoring(spark):
@@ -99,3 +100,57 @@ def test_ratings_to_model_sets_cuts_events_into_sets(spark):
     for r in got:
         assert r.total_rows == min(300 * r.set_no, n_events)
     assert {(r.task, r.metric) for r in got} == {("like", "accuracy"), ("rating", "rmse"), ("segment", "silhouette")}
+
+
+def _cached(spark):
+    return {rdd.id() for rdd in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+
+def test_results_do_not_depend_on_the_size_of_a_wave_and_no_cache_remains(spark):
+    before = _cached(spark)
+    files, rows = TR.numbered_rows(read_table(spark, data_dir("sf0.001"), "rating_batches"))
+    by_size = []
+    for size in (1, 100):
+        metrics, details = TR.train_in_waves(spark, files, rows, tasks=("rating",), sets_per_wave=size)
+        assert details.count() == metrics.count() == 3
+        by_size.append({(r.set_no, r.task): r.value for r in metrics.collect()})
+    files.unpersist()
+    assert by_size[0].keys() == by_size[1].keys()
+    for key, value in by_size[0].items():
+        assert abs(value - by_size[1][key]) <= 1e-9
+    assert _cached(spark) <= before
+
+
+def test_training_from_batch_csv_files_in_batch_and_as_a_stream(spark, scratch):
+    d = data_dir("sf0.001")
+    csv_files.write_batch_files(read_table(spark, d, "rating_batches"), f"{scratch}/batches")
+    last = models.train_from_batch_files(spark, f"{scratch}/batches", sets=[3]).collect()
+    source = csv_files.stream_batch_files(spark, f"{scratch}/batches")
+    streamed = {r.task: r for r in J.retrain_stream(spark, source, f"{scratch}/out", min_rows=last[0].total_rows).collect()}
+    assert len(last) == len(streamed) == 3
+    for r in last:
+        assert (streamed[r.task].set_no, streamed[r.task].total_rows) == (3, r.total_rows)
+        assert abs(streamed[r.task].value - r.value) <= 1e-9
+    rmse = {r.set_no: r.rmse for r in models.rating_rmse_by_set(spark, d).collect()}
+    assert abs(streamed["rating"].value - rmse[3]) <= 1e-9
+
+
+def test_scoring_with_saved_models_trains_nothing_and_falls_back_to_the_newest_set(spark, scratch):
+    d, store = data_dir("sf0.001"), f"{scratch}/models"
+    files, rows = TR.numbered_rows(read_table(spark, d, "rating_batches"))
+    TR.train_in_waves(spark, files, rows, store, [1, 3], tasks=("rating",))
+    saved = set(map(tuple, model_store.saved_models(spark, store).collect()))
+    by_pin = {pin: sorted(map(tuple, scoring.score_with_saved_models(spark, d, store, "rating", pin).collect())) for pin in (None, 1, 2)}
+    assert by_pin[None] == by_pin[2] == sorted(map(tuple, scoring.score_rating_requests(spark, d).collect()))
+    assert by_pin[1] == sorted(map(tuple, scoring.score_with_pinned_set(spark, d, 1).collect()))
+    assert by_pin[1] != by_pin[2]
+    assert set(map(tuple, model_store.saved_models(spark, store).collect())) == saved
+
+
+def test_written_batch_files_are_those_of_the_run(spark, scratch):
+    d = data_dir("sf0.001")
+    first = topic.write_batch_files(spark, d, folder=scratch, size=50).count()
+    again = topic.write_batch_files(spark, d, folder=scratch, run_start=1751328001).collect()
+    shorter = topic.write_batch_files(spark, d, folder=scratch).collect()
+    assert len(again) == len(shorter) < first
+    assert {r.file_name for r in again}.isdisjoint(r.file_name for r in shorter)
