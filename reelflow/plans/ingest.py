@@ -111,7 +111,7 @@ def rating_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_events(spark: SparkSession, ratings: DataFrame, movies: DataFrame, topic_folder: str,
                    quarantine: str, partitions: int = 1) -> tuple[DataFrame, dict]:
-    """Enrich, reject, encode and publish; returns (events, counts read/rejected/published)."""
+    """Enrich, reject, encode and publish; returns (cached events, counts read/rejected/published)."""
     valid, rejected = E.split_valid(ratings)
     write_rejects(rejected, quarantine)
     events = E.to_events(ratings, movies, parallelism(spark)).persist()
@@ -129,7 +129,9 @@ def publish_rating_events(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "publish_rating_events")
     events, _ = publish_events(spark, _ratings(spark, data_dir), _movies(spark, data_dir),
                                f"{out}/topic", f"{out}/rejected_ratings")
-    return events.select("seq", *EVENT_FIELDS)
+    events.select("seq", *EVENT_FIELDS).write.parquet(f"{out}/events")
+    events.unpersist()
+    return spark.read.parquet(f"{out}/events")
 
 
 def encode_events_json(spark: SparkSession, data_dir: str) -> DataFrame:
