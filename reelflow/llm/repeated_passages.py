@@ -143,6 +143,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     covered = stored(repeated_windows(own.join(copies, "doc_id", "left_anti")).groupBy("doc_id")
                      .agg(F.collect_list("place").alias("places"))
                      .select("doc_id", F.pandas_udf(_covered, "array<int>")("places").alias("covered")), "passage-repeats")
+    covered = small_side(covered, 48 + 4 * F.size("covered"))
     marked = docs.withColumn("passage_doc", F.coalesce("doc_id", F.lit(2**63 - 1)).cast("long"))
     for side in (copies, covered):
         marked = marked.join(side.withColumnRenamed("doc_id", "passage_doc"), "passage_doc", "left")

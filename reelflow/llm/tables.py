@@ -46,6 +46,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def small_side(df: DataFrame, bytes_per_row: int) -> DataFrame:
-    """Mark ``df``, a table of fixed-width columns, for broadcast when its counted size is below the bound."""
-    return F.broadcast(df) if df.count() * bytes_per_row <= BROADCAST_BYTES else df
+def small_side(df: DataFrame, bytes_per_row: int | Column) -> DataFrame:
+    """Mark ``df`` for broadcast when its size is below the bound: the sum of ``bytes_per_row``, a number or an expression."""
+    size = bytes_per_row if isinstance(bytes_per_row, Column) else F.lit(bytes_per_row)
+    return F.broadcast(df) if (df.agg(F.sum(size.cast("long"))).first()[0] or 0) <= BROADCAST_BYTES else df
