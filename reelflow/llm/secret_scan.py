@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm.tables import documents, share_code, stored
+from reelflow.llm.tables import documents, share_code, small_side, stored
 
 MAX_OWNERS = 2       # a value that more owners share is a copied example
 MIN_BITS = 2.5       # entropy per character of a live-looking value
@@ -112,8 +112,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """
     scanned = with_spans(docs)
     found = stored(scanned.where(F.size("secret_spans") > 0).withColumn("secret_row", F.monotonically_increasing_id()), "secret-redaction")
-    live = judged_spans(found, "doc_id", "source").where("live").groupBy("secret_row").agg(
-        F.sort_array(F.collect_set(F.struct("span.value_start", "span.value_end"))).alias("live_values"))
+    live = stored(judged_spans(found, "doc_id", "source").where("live").groupBy("secret_row").agg(
+        F.sort_array(F.collect_set(F.struct("span.value_start", "span.value_end"))).alias("live_values")), "secret-live")
+    live = small_side(live, 48 + 32 * F.size("live_values"))
 
     @F.pandas_udf("string")
     def redacted(texts: pd.Series, values: pd.Series) -> pd.Series:

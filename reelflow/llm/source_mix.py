@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelflow.llm.tables import WORD_PATTERN, documents, stored
+from reelflow.llm.tables import WORD_PATTERN, documents, small_side, stored
 
 WEIGHTS = (1, 2, 3)      # of the sources in the order of their names, repeating
 MAX_REPEATS = 3
@@ -94,8 +94,8 @@ def mixed_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     served = F.array(*(F.struct(F.lit(n).alias("mix_repeat"), _served(n).alias("mix_words"),
                                 (F.col("finish") + F.col("source_size") * n / F.greatest("target", F.lit(1e-9))).alias("mix_finish"))
                        for n in range(MAX_REPEATS)))
-    passes = (schedule(kept, also=("mix_row",)).select("mix_row", F.col("size").alias("mix_size"), F.explode(served).alias("pass"))
-              .select("mix_row", "mix_size", "pass.*").where("mix_words > 0"))
+    passes = stored(schedule(kept, also=("mix_row",)).select("mix_row", F.col("size").alias("mix_size"), F.explode(served).alias("pass"))
+                    .select("mix_row", "mix_size", "pass.*").where("mix_words > 0"), "mix-passes")
     start = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD_PATTERN), F.lit(0)), 1, F.col("mix_words").cast("int")), " ")
-    return (kept.join(passes, "mix_row").withColumn("text", F.when(F.col("mix_words") < F.col("mix_size"), start).otherwise(F.col("text")))
+    return (kept.join(small_side(passes, 64), "mix_row").withColumn("text", F.when(F.col("mix_words") < F.col("mix_size"), start).otherwise(F.col("text")))
             .select(*docs.columns, "mix_repeat", "mix_finish", "mix_words").orderBy("mix_finish"))
