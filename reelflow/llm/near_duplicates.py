@@ -81,7 +81,7 @@ def _links(part: pd.DataFrame) -> pd.DataFrame:
     """Links that connect all alike documents of a part: between its two sides, or within it if it has one."""
     ids, side = part["node"].to_numpy(), part["side"].to_numpy()
     sketches = np.frombuffer(b"".join(part["sketch"]), np.uint64).reshape(len(part), -1)
-    own = [frozenset(shingles(t).tolist()) for t in part["text"]]
+    own = [shingles(t) for t in part["text"]]
     _, group = np.unique(ids, return_inverse=True)
     one_side, found = (side == side[0]).all(), []
     for i in range(len(part) - 1):
@@ -93,7 +93,8 @@ def _links(part: pd.DataFrame) -> pd.DataFrame:
         near = bits <= _MOST_BITS
         for j in others[near][np.argsort(bits[near], kind="stable")]:
             if group[i] != group[j]:
-                common = len(own[i] & own[j])
+                at = np.searchsorted(own[i], own[j])
+                common = int((own[i].take(at, mode="clip") == own[j]).sum())
                 if 100 * common >= SIMILAR * (len(own[i]) + len(own[j]) - common):
                     found.append((ids[i], ids[j]))
                     group[group == group[j]] = group[i]

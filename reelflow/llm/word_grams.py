@@ -59,7 +59,7 @@ class WordSums:
     changes no result.
     """
 
-    def __init__(self, compute: Callable[[list[str]], np.ndarray], keep: int = 1 << 18):
+    def __init__(self, compute: Callable[[list[str]], np.ndarray], keep: int = 1 << 16):
         self.compute, self.keep = compute, keep
         self.forget()
 

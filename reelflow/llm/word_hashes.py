@@ -13,7 +13,7 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 class WordHashes(dict):
     """Hashes of words by word. Up to ``keep`` are remembered, which bounds memory and changes no result."""
 
-    def __init__(self, keep: int = 1 << 19):
+    def __init__(self, keep: int = 1 << 16):
         self.keep = keep
 
     def __missing__(self, word: bytes) -> int:
