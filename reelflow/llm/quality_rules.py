@@ -1,11 +1,12 @@
 r"""Quality of documents by how far their character and word histograms lie from their language's.
 
 For every document, the shares of character classes and of each language's
-most common words are counted. The reference of a language is the mean of
-these shares over its documents that pass the base rules. A document is kept
-when the Jensen-Shannon distance to its reference is small in both histograms.
-The word histogram of a short text says little, so it only counts from
-``MIN_COMMON`` common words up.
+most common words are counted, and that of all other words together, so that a
+lack of common words counts as distance. The reference of a language is the
+mean of these shares over its documents that pass the base rules. A document
+is kept when the Jensen-Shannon distance to its reference is small in both
+histograms. The fewer words a text has, the further chance alone moves its word
+histogram, so shorter texts may lie further away.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ LONGEST_COMMON = max(len(w.encode()) for w in COMMON)
 MIN_WORDS = 50
 MOST_REPEATED = 50     # per cent of words in repeated three-word windows
 MOST_CHARACTERS = 0.25  # distance of the character histogram up to which a document is kept
-MOST_COMMON = 0.72     # distance of the common-word histogram up to which a document is kept
-MIN_COMMON = 30
+MOST_WORDS = 0.2        # distance of the word histogram up to which a very long document is kept
+CHANCE = 4.0            # added to the square of that distance, divided by the number of words
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -97,11 +98,11 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     """
     measured = text_measures(docs).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")))
     classes = F.array(*(F.col(f"c_{name}") / F.greatest("chars", F.lit(1)) for name in ("lower", "blank", *CLASSES)))
-    n_common = F.aggregate("common", F.lit(0), lambda s, n: s + n)
-    shares = stored(measured.withColumn("n_common", n_common).withColumn("char_shares", F.array_append(
+    n_other = F.aggregate("common", F.col("n_words"), lambda s, n: s - n)
+    shares = stored(measured.withColumn("char_shares", F.array_append(
         classes, F.greatest(F.lit(0.0), F.aggregate(classes, F.lit(1.0), lambda s, p: s - p))))
-        .withColumn("word_shares", F.transform("common", lambda n: n / F.greatest("n_common", F.lit(1)))), "quality-measures")
-    good = shares.where("not base_failed and n_common > 0")
+        .withColumn("word_shares", F.transform(F.array_append("common", n_other), lambda n: n / F.greatest("n_words", F.lit(1)))), "quality-measures")
+    good = shares.where("not base_failed")
     means = [vector_to_array(Summarizer.mean(array_to_vector(c))).alias(f"{c}_mean") for c in ("char_shares", "word_shares")]
     own = good.where("lang is not null").groupBy(F.col("lang").alias("own")).agg(*means)
     every = good.agg(*means).select(F.col("char_shares_mean").alias("char_shares_all"), F.col("word_shares_mean").alias("word_shares_all"))
@@ -109,7 +110,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     for name, of in (("char_distance", "char_shares"), ("word_distance", "word_shares")):
         judged = judged.withColumn(name, F.coalesce(_distance(F.col(of), F.coalesce(f"{of}_mean", f"{of}_all")), F.lit(0.0)))
     kept = ~F.col("base_failed") & (F.col("char_distance") <= MOST_CHARACTERS) & (
-        (F.col("n_common") < MIN_COMMON) | (F.col("word_distance") <= MOST_COMMON))
+        F.pow("word_distance", F.lit(2)) <= MOST_WORDS ** 2 + CHANCE / F.greatest("n_words", F.lit(1)))
     return judged.withColumn("kept", kept)
 
 
