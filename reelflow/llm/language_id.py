@@ -2,9 +2,12 @@
 
 A text is the mean of the embeddings of its words' hashed character n-grams.
 Embeddings and softmax weights are trained together by stochastic gradient
-descent. A temperature makes the probabilities match held-back texts, and a
-text whose best probability is below the rejection point, learned there too,
-is rejected.
+descent. A temperature makes the probabilities match held-back texts.
+
+A text is rejected when more of its subwords are new than in held-back texts
+of known languages. If its best probability is also lower than theirs, fewer
+new subwords are enough. A text that mixes known languages has a low
+probability but few new subwords, and stays.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from reelflow.llm.tables import documents, fold, share_code
 from reelflow.llm.word_grams import WordSums, grams, letter_words
 
 BITS = 16            # subwords are hashed into 2**BITS embeddings
+SEEN_BITS = 24       # and into 2**SEEN_BITS bits that tell whether training had them
 WIDTH = 16           # numbers in an embedding
 ORDERS = (3, 5)      # characters in a subword
 SAMPLE_ROWS = 3_000  # labelled rows, about, that the model is trained on
@@ -25,13 +29,14 @@ SAMPLE_CHARS = 50_000  # longer texts are left out of the training sample, which
 EPOCHS = 5
 RATE = 0.5
 NO_LANGUAGE = "und"
-MAX_REJECTION = 1.1  # a text may be rejected only below this many times an even guess; texts that mix known languages stay above
-LOST_SHARE = 0.001   # share of right answers that rejection may cost on held-back texts
+LOST_SHARE = 0.001   # share of right answers that each rejection point may cost on held-back texts
+USUAL_SHARE = 0.99   # share of held-back texts whose new subwords are no sign of an unknown language
+TRUSTED = 50         # known subwords that every text is credited with, as a few new ones say little about a short text
 
 
 def _subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The word's index and the embedding's index of every subword."""
-    found = [grams(words, order, BITS) for order in ORDERS]
+    """The word's index and the number, below ``2**SEEN_BITS``, of every subword. Its first ``BITS`` bits are the embedding's index."""
+    found = [grams(words, order, SEEN_BITS) for order in ORDERS]
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
@@ -40,14 +45,20 @@ class LanguageModel:
 
     def __init__(self, texts: list[str], langs: list[str], seed: int = 0):
         self.langs = sorted(set(langs))
-        self.temperature, self.reject_below, self.sums = 1.0, 0.0, None
+        self.temperature, self.reject_below, self.usual_new, self.most_new, self.sums = 1.0, 0.0, 1.0, 1.0, None
+        self.seen = np.zeros(1 << SEEN_BITS - 3, np.uint8)
         draw = np.random.default_rng(seed)
         embeddings = draw.uniform(-1 / WIDTH, 1 / WIDTH, (1 << BITS, WIDTH))
         weights = np.zeros((WIDTH, len(self.langs)))
-        rows = []
+        rows, held_texts = [], []
         for text, lang in zip(texts, langs):
             if words := letter_words(text):
-                ids, counts = np.unique(_subwords(words)[1], return_counts=True)
+                subwords = _subwords(words)[1]
+                if len(rows) % 5 == 4:
+                    held_texts.append(text)
+                else:
+                    np.bitwise_or.at(self.seen, subwords >> 3, np.uint8(1) << (subwords & 7).astype(np.uint8))
+                ids, counts = np.unique(subwords >> SEEN_BITS - BITS, return_counts=True)
                 rows.append((ids, counts / counts.sum(), self.langs.index(lang)))
         held = [i for i in range(len(rows)) if i % 5 == 4]
         train = np.array([i for i in range(len(rows)) if i % 5 != 4], int)
@@ -64,26 +75,36 @@ class LanguageModel:
                 embeddings[ids] = own - rate * len(ids) ** 0.5 * np.outer(share, step)
         self.logits = embeddings @ weights
         if held:
-            self._calibrate(np.array([rows[i][1] @ self.logits[rows[i][0]] for i in held]), np.array([rows[i][2] for i in held]))
+            new = np.array([self._new_share(self._rows(letter_words(t)).sum(axis=0)) for t in held_texts])
+            self._calibrate(np.array([rows[i][1] @ self.logits[rows[i][0]] for i in held]), np.array([rows[i][2] for i in held]), new)
 
-    def _calibrate(self, logits: np.ndarray, truth: np.ndarray) -> None:
+    def _calibrate(self, logits: np.ndarray, truth: np.ndarray, new: np.ndarray) -> None:
         def loss(t: float) -> float:
             return -float(np.log(np.maximum(_softmax(logits / t)[np.arange(len(truth)), truth], 1e-12)).mean())
 
         self.temperature = min(np.geomspace(0.1, 10, 41), key=loss)
         best = _softmax(logits / self.temperature)
-        right = best.max(axis=1)[best.argmax(axis=1) == truth]
-        self.reject_below = min(MAX_REJECTION / len(self.langs), float(np.quantile(right, LOST_SHARE))) if len(right) else 0.0
+        right = best.argmax(axis=1) == truth
+        if right.any():
+            self.reject_below = float(np.quantile(best.max(axis=1)[right], LOST_SHARE))
+            self.usual_new, self.most_new = map(float, np.quantile(new[right], (USUAL_SHARE, 1 - LOST_SHARE)))
+
+    @staticmethod
+    def _new_share(total: np.ndarray) -> float:
+        """Share of subwords that training didn't have, from a sum of ``_rows``."""
+        return float(total[-2] / (total[-1] + TRUSTED))
 
     def _rows(self, words: list[str]) -> np.ndarray:
-        """The word's summed logits and its number of subwords."""
+        """The word's summed logits, its number of new subwords and that of all its subwords."""
         if not words:
-            return np.zeros((0, len(self.langs) + 1))
-        owner, ids = _subwords(words)
+            return np.zeros((0, len(self.langs) + 2))
+        owner, subwords = _subwords(words)
+        new = (self.seen[subwords >> 3] >> (subwords & 7).astype(np.uint8)) & 1 == 0
+        ids = subwords >> SEEN_BITS - BITS
         order = np.argsort(owner, kind="stable")
         starts = np.searchsorted(owner[order], np.arange(len(words)))
         sums = np.add.reduceat(self.logits[ids[order]], starts)
-        return np.column_stack([sums, np.bincount(owner, minlength=len(words))])
+        return np.column_stack([sums, np.bincount(owner, new, len(words)), np.bincount(owner, minlength=len(words))])
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, its probability, and whether to reject the text. A text without letters is rejected."""
@@ -93,9 +114,9 @@ class LanguageModel:
         if self.sums is None:
             self.sums = WordSums(self._rows)
         total = self.sums(words)
-        chances = _softmax(total[:-1] / total[-1] / self.temperature)
-        best = int(chances.argmax())
-        return self.langs[best], float(chances[best]), bool(chances[best] < self.reject_below)
+        chances = _softmax(total[:-2] / total[-1] / self.temperature)
+        best, new = int(chances.argmax()), self._new_share(total)
+        return self.langs[best], float(chances[best]), new > (self.usual_new if chances[best] < self.reject_below else self.most_new)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
