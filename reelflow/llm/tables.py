@@ -39,6 +39,14 @@ def fold(column: str, parts: int) -> Column:
     return F.coalesce(F.pmod(F.crc32(F.col(column).cast("string").cast("binary")), F.lit(parts)), F.lit(1))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, followed by as many underscores as it takes to differ from all columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back, so that later steps never repeat the work."""
     path = run_dir(df.sparkSession, name)
