@@ -9,7 +9,7 @@ checked, so a quoted "1" is not an integer and 4.0 is not an integer either.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INT32_MIN, INT32_MAX = -2147483648, 2147483647
@@ -36,6 +36,15 @@ def text_kind(text: Column) -> Column:
             .when(~first.isin("{", "[") & scalar, F.lit("scalar")))
 
 
+def accepting_repeated_keys(df: DataFrame) -> DataFrame:
+    """``df``, after setting its session to parse objects that repeat a key, of which the last value counts.
+
+    Spark reads this setting when a query runs, so it stays on.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
 def parse(text: Column) -> Column:
     """VARIANT of ``text``, or null when it is not exactly one JSON value."""
     mark = F.md5(text.cast("binary"))

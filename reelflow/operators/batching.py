@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelflow.functions import batch_names
 from reelflow.operators.sequence import two_level_running_total
+from reelflow.schemas import EVENT_FIELDS
 
 DEFAULT_BATCH_SIZE = 1000
 DEFAULT_MIN_ROWS = 100
@@ -104,3 +105,17 @@ def cut_batches(df: DataFrame, seq_col: str = "seq", size: int = DEFAULT_BATCH_S
 def trainable(files: DataFrame, min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
     """Mark sets with at least ``min_rows`` rows; smaller sets keep their number."""
     return files.withColumn("trainable", F.col("total_rows") >= F.lit(min_rows))
+
+
+def mark_replayed(rows: DataFrame) -> DataFrame:
+    """Add ``run_start`` and ``replayed``: whether an earlier run holds a row with the same event, nulls included.
+
+    Events are compared through the first run of each that occurs in several,
+    so an event that very many rows repeat is aggregated before it is joined.
+    """
+    rows = rows.withColumn("run_start", batch_names.run_start(F.col("file_name")))
+    runs = (rows.groupBy(*EVENT_FIELDS).agg(F.min("run_start").alias("__first"), F.max("run_start").alias("__last")).where("__first < __last")
+            .select("__first", *[F.col(c).alias(f"__{c}") for c in EVENT_FIELDS]))
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in EVENT_FIELDS]
+    return (rows.join(runs, same, "left").withColumn("replayed", F.coalesce(F.col("run_start") > F.col("__first"), F.lit(False)))
+            .select(*rows.columns, "replayed"))

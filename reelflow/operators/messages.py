@@ -26,7 +26,7 @@ def distinct_messages(log: DataFrame) -> DataFrame:
 def classify(messages: DataFrame) -> DataFrame:
     """Add value_text, the parsed ``__json`` VARIANT, kept and reason."""
     text = J.utf8_text(F.col("value"))
-    return (messages
+    return (J.accepting_repeated_keys(messages)
             .withColumn("value_text", text)
             .withColumn("__json", J.parse(F.col("value_text")))
             .withColumn("__kind", J.kind_of(F.col("__json"), F.col("value_text")))

@@ -1,54 +1,24 @@
 """Distributed fitting of many small models at once, one per group (set).
 
-Every set N of the expanding-window retraining needs its own like
-classifier, rating regressor and 5-means segmenter. Fitting them one by one
-costs one Spark job per solver step per set. Here all sets are fitted
-together: each solver step is *one* grouped aggregation over the expanded
-rows (a row appears once in every set that contains it), so the number of
-jobs does not grow with the number of sets, and partial aggregation keeps a
+Every set N of the expanding-window retraining needs its own models. Fitting
+them one by one costs one Spark job per solver step per set. Here all sets are
+fitted together: each solver step is *one* grouped aggregation over the
+expanded rows (a row appears once in every set that contains it), so the number
+of jobs does not grow with the number of sets, and partial aggregation keeps a
 large set from becoming a hot group.
 
-Per-group parameters are a few numbers per group. While the number of
-groups is under ``BROADCAST_MAX_GROUPS`` they are held on the driver between
-steps and broadcast back as a small table, as MLlib's own solvers do with
-their gradients and centres. Beyond that bound they stay in DataFrames,
-joined back by group key and checkpointed after every step so the lineage
-does not grow with the iteration count.
-
-Models:
-  * least squares with intercept (closed form from centred moments);
-  * unpenalised logistic regression (Newton / IRLS on standardised features);
-  * k-means (k-means++ seeding, on a bounded sample per group under the
-    bound and exactly over all rows beyond it, then Lloyd rounds) with the
-    silhouette of squared Euclidean distances.
+Here are k-means with its silhouette, and least squares from running sums;
+:mod:`reelflow.operators.regression` has the regressions.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.functions.holdout import uniform
 
-BROADCAST_MAX_GROUPS = 100_000
-
-
-@dataclass
-class GroupJoin:
-    """How to join per-group parameters back to rows: broadcast when few groups."""
-    broadcast: bool
-
-    def join(self, rows: DataFrame, params: DataFrame, on: str, how: str = "inner") -> DataFrame:
-        return rows.join(F.broadcast(params) if self.broadcast else params, on, how)
-
-
-def group_join_for(n_groups: int) -> GroupJoin:
-    return GroupJoin(n_groups <= BROADCAST_MAX_GROUPS)
-
-
 def local_frame(spark: SparkSession, columns: dict[str, list], schema: str) -> DataFrame:
     """A small DataFrame built from driver-side values through Arrow.
 
@@ -64,40 +34,7 @@ def local_frame(spark: SparkSession, columns: dict[str, list], schema: str) -> D
         spark.conf.set(key, before)
 
 
-# ---------------------------------------------------------------- 3x3 algebra
-
-def _solve3(h: list[list[Column]], g: list[Column]) -> tuple[list[Column], Column]:
-    """Solve the symmetric 3x3 system h d = g with cofactors; returns (d, det)."""
-    a, b, c = h[0]
-    d, e = h[1][1], h[1][2]
-    f = h[2][2]
-    A11 = d * f - e * e
-    A12 = -(b * f - c * e)
-    A13 = b * e - c * d
-    A22 = a * f - c * c
-    A23 = -(a * e - b * c)
-    A33 = a * d - b * b
-    det = a * A11 + b * A12 + c * A13
-    inv = [[A11, A12, A13], [A12, A22, A23], [A13, A23, A33]]
-    sol = [(inv[i][0] * g[0] + inv[i][1] * g[1] + inv[i][2] * g[2]) / det for i in range(3)]
-    return sol, det
-
-
-# ---------------------------------------------------------------- least squares
-
-def least_squares(rows: DataFrame, group: str, x: tuple[str, str], y: str,
-                  shift: tuple[float, float, float] = (0.0, 0.0, 0.0)) -> DataFrame:
-    """OLS of y on two features with intercept, per group.
-
-    ``shift`` (for example global means) is subtracted before accumulating
-    moments, which keeps the centred moments accurate for ids in the
-    hundreds of thousands. A constant feature gets coefficient 0, as in
-    MLlib; collinear features fall back to the first feature alone.
-    Returns (group, n_train, intercept, w1, w2, fitted).
-    """
-    agg = rows.groupBy(group).agg(*moment_sums(x, y, shift))
-    return ols_from_moments(agg, group, shift)
-
+# ---------------------------------------------------------------- least squares from sums
 
 MOMENTS = ("n", "su", "sm", "sr", "suu", "sum", "smm", "sur", "smr")
 
@@ -137,170 +74,8 @@ def ols_from_moments(agg: DataFrame, group: str, shift: tuple[float, float, floa
     return out.select(group, "n_train", intercept.alias("intercept"), "w1", "w2", "fitted")
 
 
-# ---------------------------------------------------------------- logistic regression
-
-def logistic_regression(rows: DataFrame, group: str, x: tuple[str, str], label: str, gj: GroupJoin,
-                        max_iter: int = 30, tol: float = 1e-10) -> DataFrame:
-    """Unpenalised logistic regression with intercept on two features, per group.
-
-    Newton steps on standardised features; every step is one grouped
-    aggregation of the gradient and Hessian. A group whose labels are all
-    equal has no maximum and gets ``constant_label`` instead of weights.
-    Returns (group, n_train, intercept, w1, w2, constant_label).
-    """
-    u = F.col(x[0]).cast("double")
-    m = F.col(x[1]).cast("double")
-    yv = F.col(label).cast("double")
-    stats = rows.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n_train"), F.sum(yv).alias("n_pos"),
-        F.avg(u).alias("mu_u"), F.stddev_pop(u).alias("sd_u"),
-        F.avg(m).alias("mu_m"), F.stddev_pop(m).alias("sd_m"))
-
-    def safe(c: str) -> Column:
-        return F.when(F.col(c) > 0, F.col(c)).otherwise(F.lit(1.0))
-
-    p0 = F.col("n_pos") / F.col("n_train")
-    params = stats.select(
-        group, "n_train", "mu_u", safe("sd_u").alias("sd_u"), "mu_m", safe("sd_m").alias("sd_m"),
-        F.when(F.col("n_pos") == 0, F.lit(0)).when(F.col("n_pos") == F.col("n_train"), F.lit(1))
-        .alias("constant_label"),
-        F.when((F.col("n_pos") > 0) & (F.col("n_pos") < F.col("n_train")), F.log(p0 / (1 - p0)))
-        .otherwise(F.lit(0.0)).alias("t0"),
-        F.lit(0.0).alias("t1"), F.lit(0.0).alias("t2"), F.lit(False).alias("frozen"),
-    )
-    if not gj.broadcast:
-        params = params.checkpoint()
-
-    z1 = (u - F.col("mu_u")) / F.col("sd_u")
-    z2 = (m - F.col("mu_m")) / F.col("sd_m")
-    if gj.broadcast:
-        return _logistic_on_driver(rows, group, params, z1, z2, yv, max_iter, tol)
-    for _ in range(max_iter):
-        eta = F.col("t0") + F.col("t1") * z1 + F.col("t2") * z2
-        p = 1.0 / (1.0 + F.exp(-F.greatest(F.least(eta, F.lit(35.0)), F.lit(-35.0))))
-        active = params.where(F.col("constant_label").isNull() & ~F.col("frozen"))
-        joined = gj.join(rows, active.select(group, "mu_u", "sd_u", "mu_m", "sd_m", "t0", "t1", "t2"), group)
-        step = (joined.select(group, p.alias("p"), z1.alias("z1"), z2.alias("z2"), yv.alias("y"))
-                .withColumn("w", F.col("p") * (1 - F.col("p"))).withColumn("res", F.col("y") - F.col("p"))
-                .groupBy(group).agg(
-                    F.sum("w").alias("h00"), F.sum(F.col("w") * F.col("z1")).alias("h01"),
-                    F.sum(F.col("w") * F.col("z2")).alias("h02"),
-                    F.sum(F.col("w") * F.col("z1") * F.col("z1")).alias("h11"),
-                    F.sum(F.col("w") * F.col("z1") * F.col("z2")).alias("h12"),
-                    F.sum(F.col("w") * F.col("z2") * F.col("z2")).alias("h22"),
-                    F.sum("res").alias("g0"), F.sum(F.col("res") * F.col("z1")).alias("g1"),
-                    F.sum(F.col("res") * F.col("z2")).alias("g2")))
-        ridge = F.lit(1e-12) * F.col("h00")
-        h = [[F.col("h00"), F.col("h01"), F.col("h02")],
-             [F.col("h01"), F.col("h11") + ridge, F.col("h12")],
-             [F.col("h02"), F.col("h12"), F.col("h22") + ridge]]
-        (d0, d1, d2), det = _solve3(h, [F.col("g0"), F.col("g1"), F.col("g2")])
-        solved = step.select(group, d0.alias("d0"), d1.alias("d1"), d2.alias("d2"),
-                             (det > F.lit(1e-300)).alias("ok"))
-        ok = F.coalesce(F.col("ok"), F.lit(False))
-        moved = F.greatest(F.abs(F.col("d0")), F.abs(F.col("d1")), F.abs(F.col("d2")))
-        nxt = (params.join(solved, group, "left")
-               .withColumn("upd", ~F.col("frozen") & F.col("constant_label").isNull() & ok &
-                           ~F.isnan(moved) & (moved < F.lit(1e6)))
-               .withColumn("t0", F.when(F.col("upd"), F.col("t0") + F.col("d0")).otherwise(F.col("t0")))
-               .withColumn("t1", F.when(F.col("upd"), F.col("t1") + F.col("d1")).otherwise(F.col("t1")))
-               .withColumn("t2", F.when(F.col("upd"), F.col("t2") + F.col("d2")).otherwise(F.col("t2")))
-               .withColumn("delta", F.when(F.col("upd"), moved).otherwise(F.lit(0.0)))
-               .withColumn("frozen", F.col("frozen") | ~F.col("upd") | (F.col("delta") < F.lit(tol))))
-        params = nxt.drop("d0", "d1", "d2", "ok", "upd").checkpoint()
-        still = params.agg(F.max(F.when(~F.col("frozen") & F.col("constant_label").isNull(), 1))
-                           .alias("a")).first()["a"]
-        params = params.drop("delta")
-        if not still:
-            break
-    w1 = F.col("t1") / F.col("sd_u")
-    w2 = F.col("t2") / F.col("sd_m")
-    intercept = F.col("t0") - w1 * F.col("mu_u") - w2 * F.col("mu_m")
-    return params.select(group, "n_train", intercept.alias("intercept"), w1.alias("w1"), w2.alias("w2"),
-                         "constant_label")
-
-
-def _newton_sums(joined: DataFrame, group: str, z1: Column, z2: Column, yv: Column) -> DataFrame:
-    eta = F.col("t0") + F.col("t1") * z1 + F.col("t2") * z2
-    p = 1.0 / (1.0 + F.exp(-F.greatest(F.least(eta, F.lit(35.0)), F.lit(-35.0))))
-    return (joined.select(group, p.alias("p"), z1.alias("z1"), z2.alias("z2"), yv.alias("y"))
-            .withColumn("w", F.col("p") * (1 - F.col("p"))).withColumn("res", F.col("y") - F.col("p"))
-            .groupBy(group).agg(
-                F.sum("w").alias("h00"), F.sum(F.col("w") * F.col("z1")).alias("h01"),
-                F.sum(F.col("w") * F.col("z2")).alias("h02"),
-                F.sum(F.col("w") * F.col("z1") * F.col("z1")).alias("h11"),
-                F.sum(F.col("w") * F.col("z1") * F.col("z2")).alias("h12"),
-                F.sum(F.col("w") * F.col("z2") * F.col("z2")).alias("h22"),
-                F.sum("res").alias("g0"), F.sum(F.col("res") * F.col("z1")).alias("g1"),
-                F.sum(F.col("res") * F.col("z2")).alias("g2")))
-
-
-def _solve3_local(h: list[list[float]], g: list[float]) -> list[float] | None:
-    a, b, c = h[0]
-    d, e = h[1][1], h[1][2]
-    f = h[2][2]
-    cof = [[d * f - e * e, -(b * f - c * e), b * e - c * d],
-           [0.0, a * f - c * c, -(a * e - b * c)],
-           [0.0, 0.0, a * d - b * b]]
-    cof[1][0], cof[2][0], cof[2][1] = cof[0][1], cof[0][2], cof[1][2]
-    det = a * cof[0][0] + b * cof[0][1] + c * cof[0][2]
-    if not det > 1e-300:
-        return None
-    return [sum(cof[i][j] * g[j] for j in range(3)) / det for i in range(3)]
-
-
-def _logistic_on_driver(rows: DataFrame, group: str, params: DataFrame, z1: Column, z2: Column, yv: Column,
-                        max_iter: int, tol: float) -> DataFrame:
-    """Newton steps with the per-group parameters held on the driver.
-
-    Used when the number of groups is under the broadcast bound: each step is
-    one aggregation whose few numbers per group come back to the driver,
-    like MLlib's own solvers collect their gradients.
-    """
-    spark = rows.sparkSession
-    state = {r[group]: r.asDict() for r in params.collect()}
-    gtype = rows.schema[group].dataType.simpleString()
-    schema = f"{group} {gtype}, mu_u double, sd_u double, mu_m double, sd_m double, t0 double, t1 double, t2 double"
-    active = {g for g, r in state.items() if r["constant_label"] is None}
-    for _ in range(max_iter):
-        if not active:
-            break
-        keys = sorted(active)
-        current = local_frame(spark, {group: keys, **{c: [state[g][c] for g in keys] for c in
-                                                      ("mu_u", "sd_u", "mu_m", "sd_m", "t0", "t1", "t2")}}, schema)
-        sums = _newton_sums(rows.join(F.broadcast(current), group), group, z1, z2, yv).collect()
-        for r in sums:
-            g = r[group]
-            ridge = 1e-12 * r["h00"]
-            step = _solve3_local([[r["h00"], r["h01"], r["h02"]],
-                                  [r["h01"], r["h11"] + ridge, r["h12"]],
-                                  [r["h02"], r["h12"], r["h22"] + ridge]], [r["g0"], r["g1"], r["g2"]])
-            moved = max(abs(v) for v in step) if step else None
-            if step is None or moved != moved or moved >= 1e6:
-                active.discard(g)
-                continue
-            for i, key in enumerate(("t0", "t1", "t2")):
-                state[g][key] += step[i]
-            if moved < tol:
-                active.discard(g)
-        active &= {r[group] for r in sums}
-    out = []
-    for g, r in state.items():
-        w1, w2 = r["t1"] / r["sd_u"], r["t2"] / r["sd_m"]
-        out.append((g, r["n_train"], r["t0"] - w1 * r["mu_u"] - w2 * r["mu_m"], w1, w2, r["constant_label"]))
-    names = [group, "n_train", "intercept", "w1", "w2", "constant_label"]
-    cols = {n: [row[i] for row in out] for i, n in enumerate(names)}
-    cols["constant_label"] = pd.array(cols["constant_label"], dtype="Int32")
-    return local_frame(spark, cols, f"{group} {gtype}, n_train long, intercept double, w1 double, w2 double, "
-                                    "constant_label int")
-
-
 # ---------------------------------------------------------------- k-means
 
-def _sqdist(c: Column, xs: list[Column]) -> Column:
-    return sum(((c.getItem(i) - xs[i]) * (c.getItem(i) - xs[i]) for i in range(len(xs))), F.lit(0.0))
-
-
 def array_centres(centers: Column, k: int, d: int) -> list[list[Column]]:
     """Coordinates of centres held in an array-of-arrays column (missing ones are null)."""
     return [[F.try_element_at(F.try_element_at(centers, F.lit(i + 1)), F.lit(j + 1)) for j in range(d)]
@@ -354,66 +129,21 @@ def min_distance(centres: list[list[Column]], xs: list[Column]) -> Column:
 
 
 def kmeans(points: DataFrame, group: str, key: str, features: list[str], k: int, seed: Column,
-           gj: GroupJoin, max_iter: int = 20, tol: float = 1e-4) -> DataFrame:
+           max_iter: int = 20, tol: float = 1e-4) -> DataFrame:
     """k-means per group on already scaled ``features``.
 
-    With few groups (under the broadcast bound) the centres live on the driver,
-    otherwise in a table; the steps are the same. Initialisation is k-means++
-    over all rows: the first centre is the
-    row with the least seeded hash, each next one is drawn with probability
-    proportional to the squared distance to the chosen centres, in one
-    aggregation, by taking the least ``-ln(U) / D^2`` (an exponential race). Lloyd steps
-    follow until no centre moves more than ``tol`` or ``max_iter`` rounds;
-    an empty cluster keeps its centre. ``seed`` is a column expression so
+    The centres, a few numbers for each group, live on Spark's driver between
+    steps, as in MLlib's KMeans. Each step is one aggregation over all rows,
+    with the centres broadcast back as plain columns. Initialisation is
+    k-means++: the first centre is the row with the least seeded hash, each next
+    one is drawn with probability proportional to the squared distance to the
+    chosen centres, by taking the least ``-ln(U) / D^2`` (an exponential race).
+    Lloyd steps follow until no centre moves more than ``tol`` or ``max_iter``
+    rounds; an empty cluster keeps its centre. ``seed`` is a column expression so
     every group can have its own seed. Returns (group, centers) with
     ``centers`` an array of feature arrays, in cluster-number order.
     """
     xs = [F.col(f).cast("double") for f in features]
-    vec = F.array(*xs)
-    if gj.broadcast:
-        return _kmeans_on_driver(points, group, key, xs, k, seed, max_iter, tol)
-    first = (points.groupBy(group)
-             .agg(F.min_by(vec, uniform(seed, "k-means init 1", F.col(key))).alias("c")))
-    centers = first.select(group, F.array(F.col("c")).alias("centers")).checkpoint()
-    for j in range(2, k + 1):
-        d2 = min_distance(array_centres(F.col("centers"), j - 1, len(xs)), xs)
-        race = -F.log(uniform(seed, f"k-means init {j}", F.col(key))) / d2
-        picked = (gj.join(points, centers, group)
-                  .where(d2 > 0)
-                  .groupBy(group).agg(F.min_by(vec, race).alias("c")))
-        centers = (centers.join(picked, group, "left")
-                   .select(group, F.when(F.col("c").isNotNull(), F.concat("centers", F.array("c")))
-                           .otherwise(F.col("centers")).alias("centers"))
-                   .checkpoint())
-    for _ in range(max_iter):
-        assigned = with_nearest(gj.join(points, centers, group), F.col("centers"), xs, k, "__c")
-        sums = (assigned.groupBy(group, "__c")
-                .agg(*[F.avg(x).alias(f"__m{i}") for i, x in enumerate(xs)]))
-        means = (sums.groupBy(group)
-                 .agg(F.map_from_entries(F.collect_list(
-                     F.struct("__c", F.array(*[F.col(f"__m{i}") for i in range(len(xs))])))).alias("mv")))
-        moved_centers = (centers.join(means, group, "left")
-                         .withColumn("new", F.transform(
-                             "centers", lambda c, i: F.coalesce(F.element_at(F.col("mv"), i), c)))
-                         .withColumn("shift", F.array_max(F.transform(
-                             F.arrays_zip("centers", "new"),
-                             lambda p: F.sqrt(_sqdist(p["centers"], [p["new"].getItem(i) for i in range(len(xs))])))))
-                         .select(group, F.col("new").alias("centers"), "shift")
-                         .checkpoint())
-        biggest = moved_centers.agg(F.max("shift").alias("s")).first()["s"]
-        centers = moved_centers.drop("shift")
-        if biggest is None or biggest <= tol:
-            break
-    return centers
-
-
-def _kmeans_on_driver(points: DataFrame, group: str, key: str, xs: list[Column], k: int, seed: Column,
-                      max_iter: int, tol: float) -> DataFrame:
-    """k-means with the per-group centres held on the driver (bounded number of groups).
-
-    Each seeding step and each Lloyd round is one aggregation over all rows,
-    with the centres broadcast back as plain columns, as in MLlib's KMeans.
-    """
     spark = points.sparkSession
     gtype = points.schema[group].dataType.simpleString()
     d = len(xs)
@@ -460,8 +190,7 @@ def _kmeans_on_driver(points: DataFrame, group: str, key: str, xs: list[Column],
                        f"{group} {gtype}, centers array<array<double>>")
 
 
-def silhouette(assigned: DataFrame, group: str, features: list[str], cluster: str, gj: GroupJoin,
-               k: int = 5) -> DataFrame:
+def silhouette(assigned: DataFrame, group: str, features: list[str], cluster: str, k: int = 5) -> DataFrame:
     """Mean silhouette per group with squared Euclidean distance, from cluster moments.
 
     The mean squared distance from x to the points of cluster C is
@@ -481,7 +210,7 @@ def silhouette(assigned: DataFrame, group: str, features: list[str], cluster: st
         F.count(F.lit(1)).alias("__k"),
         *[F.max(F.when(c == i, F.col(m))).alias(f"__{m}{i}") for i in range(k) for m in
           ["n", "q"] + [f"a{j}" for j in range(len(xs))]])
-    j = gj.join(assigned, wide, group)
+    j = assigned.join(F.broadcast(wide), group)
     msd = []
     for i in range(k):
         dot = sum((F.col(f"__a{jj}{i}") * xs[jj] for jj in range(len(xs))), F.lit(0.0))

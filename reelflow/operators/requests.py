@@ -19,7 +19,7 @@ BAD_BODY = "invalid_body"
 def classify_bodies(requests: DataFrame) -> DataFrame:
     """Add ``__json``, kind ('object', 'array' or 'invalid') and n_elements."""
     v = J.parse(F.col("body"))
-    d = requests.withColumn("__json", v).withColumn("__k", J.kind_of(F.col("__json"), F.col("body")))
+    d = J.accepting_repeated_keys(requests).withColumn("__json", v).withColumn("__k", J.kind_of(F.col("__json"), F.col("body")))
     kind = F.when(F.col("__k").isin("object", "array"), F.col("__k")).otherwise(F.lit("invalid"))
     n = (F.when(F.col("__k") == "object", F.lit(1))
          .when(F.col("__k") == "array",

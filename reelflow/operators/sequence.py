@@ -109,3 +109,14 @@ def two_level_running_total(df: DataFrame, order_cols: list[str], block_cols: li
     for src, dst in exclusive.items():
         out = out.withColumn(dst, typed(F.col(f"__pre_{src}") + F.sum(src).over(inc) - F.col(src), src))
     return out.drop(*names, *[f"__pre_{c}" for c in sums])
+
+
+def sum_below(df: DataFrame, value: str, weight: str, out: str, blocks: int = 1024) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` over all rows with a lower ``value``, which no two rows share.
+
+    The blocks of the running sum end at approximate quantiles, so they are
+    about equally large however the values are spread.
+    """
+    bounds = sorted(set(df.approxQuantile(value, [i / blocks for i in range(1, blocks)], 1 / (2 * blocks))))
+    block = F.size(F.filter(F.lit(bounds), lambda bound: bound <= F.col(value))) if bounds else F.lit(0)
+    return two_level_running_total(df, [value], [block], values={}, exclusive={weight: out})

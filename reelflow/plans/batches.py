@@ -123,6 +123,23 @@ def batch_csv_round_trip(spark: SparkSession, data_dir: str, folder: str | None
     return csv_files.read_batch_files(spark, folder)
 
 
+def without_replays(batches: DataFrame, out: str) -> DataFrame:
+    """Write ``batches`` without the rows that a later run consumed again to ``out/clean``.
+
+    Returns one row for each run: run_start, n_rows, n_replayed and n_kept.
+    """
+    B.mark_replayed(batches).where("not replayed").select(batches.columns).write.mode("overwrite").parquet(f"{out}/clean")
+    kept = batches.sparkSession.read.schema(batches.schema).parquet(f"{out}/clean")
+    both = batches.select("file_name", F.lit(0).alias("kept")).union(kept.select("file_name", F.lit(1)))
+    return (both.groupBy(run_start(F.col("file_name")).alias("run_start"))
+            .agg(F.sum(1 - F.col("kept")).alias("n_rows"), F.sum(1 - 2 * F.col("kept")).alias("n_replayed"), F.sum("kept").alias("n_kept")))
+
+
+def drop_replayed_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """:func:`without_replays` on all batch files, so that training counts no event twice."""
+    return without_replays(_batches(spark, data_dir), out or run_dir(spark, "drop_replayed_rows"))
+
+
 # Expected results as SQL (DuckDB dialect) for the jobs above; tests compare with it.
 
 _FILES = """
@@ -216,3 +233,12 @@ FROM rating_batches b JOIN totals t USING (file_name)
 BATCH_CSV_ROUND_TRIP_SQL = """
 SELECT file_name, line_in_file, userId, movieId, rating, timestamp, title FROM rating_batches
 """
+
+DROP_REPLAYED_ROWS_SQL = """
+WITH runs AS (
+  SELECT *, CAST(regexp_extract(file_name, '_([0-9]+)_[0-9]+\\.csv$', 1) AS BIGINT) AS run_start FROM rating_batches),
+marked AS (
+  SELECT run_start, run_start > MIN(run_start) OVER (PARTITION BY userId, movieId, rating, timestamp, title) AS replayed FROM runs)
+SELECT run_start, COUNT(*) AS n_rows, COUNT(*) FILTER (replayed) AS n_replayed, COUNT(*) FILTER (NOT replayed) AS n_kept
+FROM marked GROUP BY run_start
+"""

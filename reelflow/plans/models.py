@@ -18,6 +18,7 @@ from reelflow.functions.holdout import held_out
 from reelflow.operators import batching as B
 from reelflow.operators import enrich as E
 from reelflow.operators import models as MD
+from reelflow.operators import regression as RG
 from reelflow.operators.pipelines import params_from_pipeline, pipeline_for
 from reelflow.operators.sequence import two_level_running_total
 from reelflow.plans import training as TR
@@ -135,8 +136,8 @@ def _full_set(spark, data_dir):
 def _terms(fitted: DataFrame) -> DataFrame:
     return fitted.select(F.explode(F.array(
         F.struct(F.lit("intercept").alias("term"), F.col("intercept").alias("coef")),
-        F.struct(F.lit("userId").alias("term"), F.col("w1").alias("coef")),
-        F.struct(F.lit("movieId").alias("term"), F.col("w2").alias("coef")))).alias("t"), "n_train") \
+        F.struct(F.lit("userId").alias("term"), F.col("coefficients")[0].alias("coef")),
+        F.struct(F.lit("movieId").alias("term"), F.col("coefficients")[1].alias("coef")))).alias("t"), "n_train") \
         .select("t.term", "t.coef", F.col("n_train").cast("long"))
 
 
@@ -145,9 +146,7 @@ def fit_rating_regressor(spark: SparkSession, data_dir: str, seed: int | None =
     rows, n_files = _full_set(spark, data_dir)
     seed = TR.RATING_SEED + n_files if seed is None else seed
     train = rows.where(~held_out(seed, F.col("seq"))).withColumn("g", F.lit(1))
-    shift_row = train.agg(F.avg("userId"), F.avg("movieId"), F.avg("rating")).first()
-    shift = tuple(float(v or 0.0) for v in shift_row)
-    return _terms(MD.least_squares(train, "g", TR.FEATURES, "rating", shift))
+    return _terms(RG.least_squares(train, "g", TR.FEATURES, "rating"))
 
 
 def fit_like_classifier(spark: SparkSession, data_dir: str, seed: int | None = None) -> DataFrame:

@@ -148,6 +148,45 @@ def score_with_saved_models(spark: SparkSession, data_dir: str, store: str, task
                           run_dir(spark, "score_with_saved_models"))
 
 
+def score_all_tasks(valid: DataFrame, models: dict) -> DataFrame:
+    """Predictions for valid request elements of any task; only the column of its own task is filled in a row."""
+    task, u, m = F.col("task"), F.col("userId"), F.col("movieId")
+    return valid.select(
+        "request_id", "pos", "task", "userId", "movieId", "rating",
+        F.when(task == "like", S.predict_like(models["like"], u, m)).cast("int").alias("prediction_like"),
+        F.when(task == "rating", S.predict_rating(models["rating"], u, m)).alias("predicted_rating"),
+        F.when(task == "segment", S.assign_segment(models["segment"], u, m, F.col("rating"))).cast("int").alias("cluster_id"))
+
+
+def score_from_store(spark: SparkSession, requests: DataFrame, store: str, out: str | None = None) -> DataFrame:
+    """Score the requests of all tasks with the newest complete model set of ``store``, and train nothing.
+
+    All tasks use the same set. Newer sets that lack a model are logged and
+    written to ``out/incomplete_sets``, rejected bodies and elements with their
+    reason to ``out/rejected_requests``. Without a complete set no request is
+    scored.
+    """
+    out = out or run_dir(spark, "score_from_store")
+    set_no, lacking = model_store.newest_complete_set(spark, store)
+    spark.createDataFrame(lacking, "set_no int, missing_tasks array<string>").write.mode("overwrite").parquet(f"{out}/incomplete_sets")
+    for newer, missing in lacking:
+        log.warning("model set %s is not used, as it has no %s model", newer, " and no ".join(missing))
+    parsed = R.parse_requests(requests)
+    known = F.col("task").isin(*model_store.TASKS)
+    reason = F.when(F.col("valid") & ~F.coalesce(known, F.lit(False)), F.lit("unknown task")).otherwise(F.col("reason"))
+    parsed.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull()).write.mode("overwrite").parquet(f"{out}/parsed_requests")
+    parsed = spark.read.parquet(f"{out}/parsed_requests")
+    write_rejects(parsed.where("not valid"), f"{out}/rejected_requests")
+    if set_no is None:
+        log.error("no model set in %s is complete; nothing scored", store)
+        valid = parsed.limit(0)
+        return valid.select("request_id", "pos", "task", F.lit(None).cast("int").alias("set_no"), "userId", "movieId", "rating",
+                            *[F.lit(None).cast(kind).alias(c) for c, kind in (("prediction_like", "int"), ("predicted_rating", "double"), ("cluster_id", "int"))])
+    models = {t: model_store.load_model(spark, store, t, set_no) for t in model_store.TASKS}
+    scored = score_all_tasks(parsed.where("valid"), models)
+    return scored.select("request_id", "pos", "task", F.lit(set_no).alias("set_no"), *scored.columns[3:])
+
+
 def _score_task(spark, data_dir, task, pinned=None):
     out = run_dir(spark, f"score_{task}_requests")
     models = newest_models(spark, data_dir, f"{out}/models", pinned, tasks=(task,))

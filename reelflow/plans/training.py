@@ -19,6 +19,7 @@ train only some of them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from reelflow.functions.holdout import held_out
 from reelflow.operators import batching as B
 from reelflow.operators import models as MD
+from reelflow.operators import regression as RG
 from reelflow.session import run_dir
 from reelflow.sources import model_store
 from reelflow.streaming.sinks import read_micro_batches, write_micro_batch
@@ -47,7 +49,7 @@ class TrainingRun:
     metrics: DataFrame      # set_no, total_rows, task, metric, value
     models: DataFrame       # rows of model_store.MODEL_SCHEMA
     skipped: DataFrame      # set_no, total_rows of sets under the minimum size
-    assignments: DataFrame | None = None  # set_no, seq, cluster_id of the segment fit
+    assignments: DataFrame | None = None  # set_no, seq, userId, cluster_id of the segment fit
     details: DataFrame | None = None      # per set and task: n_train, n_test, metric value
     cached: list | None = None            # intermediate caches, released by release()
 
@@ -84,7 +86,7 @@ def _set_range(chosen: DataFrame):
 
 
 def expand_sets(rows: DataFrame, lo: int, hi: int, sets: list[int] | None,
-                tasks=("like", "rating", "segment")) -> DataFrame:
+                tasks=("like", "rating", "segment"), features: tuple[str, ...] = FEATURES) -> DataFrame:
     """Usable rows repeated once per trained set that contains them.
 
     ``rows`` carries ``set_no`` of its file; the output's ``set_no`` is the
@@ -92,7 +94,8 @@ def expand_sets(rows: DataFrame, lo: int, hi: int, sets: list[int] | None,
     for the tasks being trained (the segment model uses every row).
     """
     file_set = F.col("file_set")
-    src = rows.where(B.usable()).withColumnRenamed("set_no", "file_set").where(file_set <= hi)
+    columns = list(dict.fromkeys([*SEGMENT_FEATURES, *features]))
+    src = rows.where(B.usable(columns)).withColumnRenamed("set_no", "file_set").where(file_set <= hi)
     if sets is None:
         expanded = src.withColumn("set_no", F.explode(F.sequence(F.greatest(file_set, F.lit(lo)), F.lit(hi))))
     else:
@@ -104,11 +107,11 @@ def expand_sets(rows: DataFrame, lo: int, hi: int, sets: list[int] | None,
     if "rating" in tasks:
         flags.append(held_out(F.col("set_no") + RATING_SEED, F.col("seq")).alias("held_rating"))
     return expanded.select(
-        F.col("set_no").cast("int").alias("set_no"), "seq", "userId", "movieId", "rating",
+        F.col("set_no").cast("int").alias("set_no"), "seq", *columns,
         B.like_flag(F.col("rating")).alias("label"), *flags)
 
 
-def _model_rows(task: str, fitted: DataFrame, seed_base: int) -> DataFrame:
+def _model_rows(task: str, fitted: DataFrame, seed_base: int, features: tuple[str, ...] = FEATURES) -> DataFrame:
     base = [F.lit(task).alias("task"), F.col("set_no"), (F.col("set_no") + seed_base).cast("long").alias("seed"),
             F.col("n_train").cast("long").alias("n_train")]
     if task == "segment":
@@ -117,68 +120,64 @@ def _model_rows(task: str, fitted: DataFrame, seed_base: int) -> DataFrame:
                              F.lit(None).cast("double").alias("intercept"),
                              F.lit(None).cast("array<double>").alias("coefficients"),
                              F.lit(None).cast("int").alias("constant_label"), F.col("centers"))
-    constant = F.col("constant_label") if task == "like" else F.lit(None).cast("int")
-    return fitted.select(*base, F.array(*[F.lit(f) for f in FEATURES]).alias("features"),
-                         F.lit(None).cast("array<double>").alias("scale"), "intercept",
-                         F.array("w1", "w2").alias("coefficients"), constant.cast("int").alias("constant_label"),
+    return fitted.select(*base, F.array(*[F.lit(f) for f in features]).alias("features"),
+                         F.lit(None).cast("array<double>").alias("scale"), "intercept", "coefficients", "constant_label",
                          F.lit(None).cast("array<array<double>>").alias("centers"))
 
 
-def fit_rating(expanded: DataFrame, shift) -> tuple[DataFrame, DataFrame]:
-    """(fitted OLS per set, rmse per set with n_train and n_test)."""
-    fitted = MD.least_squares(expanded.where(~F.col("held_rating")), "set_no", FEATURES, "rating", shift)
-    pred = F.col("intercept") + F.col("w1") * F.col("userId") + F.col("w2") * F.col("movieId")
-    test = (expanded.where(F.col("held_rating")).join(F.broadcast(fitted.select("set_no", "intercept", "w1", "w2")),
-                                                      "set_no", "left")
-            .groupBy("set_no").agg(F.count(F.lit(1)).alias("n_test"),
-                                   F.sqrt(F.avg((pred - F.col("rating")) ** 2)).alias("rmse")))
+def fit_rating(rows: DataFrame, features: tuple[str, ...] = FEATURES) -> tuple[DataFrame, DataFrame]:
+    """(least squares per set on rows not ``held_rating``, rmse per set on the others with n_test)."""
+    fitted = RG.least_squares(rows.where(~F.col("held_rating")), "set_no", features, "rating")
+    error = RG.linear(F.col("intercept"), F.col("coefficients"), features) - F.col("rating")
+    test = (rows.where(F.col("held_rating")).join(F.broadcast(fitted.drop("n_train")), "set_no", "left")
+            .groupBy("set_no").agg(F.count(F.lit(1)).alias("n_test"), F.sqrt(F.avg(error ** 2)).alias("rmse")))
     return fitted, test
 
 
-def fit_like(expanded: DataFrame, gj: MD.GroupJoin) -> tuple[DataFrame, DataFrame]:
-    """(fitted logistic model per set, accuracy per set with n_test)."""
-    fitted = MD.logistic_regression(expanded.where(~F.col("held_like")), "set_no", FEATURES, "label", gj)
-    eta = F.col("intercept") + F.col("w1") * F.col("userId") + F.col("w2") * F.col("movieId")
-    pred = F.coalesce(F.col("constant_label"), F.when(eta > 0, 1).otherwise(0))
-    scored = gj.join(expanded.where(F.col("held_like")),
-                     fitted.select("set_no", "intercept", "w1", "w2", "constant_label"), "set_no", "left")
-    test = scored.groupBy("set_no").agg(F.count(F.lit(1)).alias("n_test"),
-                                        F.avg((pred == F.col("label")).cast("double")).alias("accuracy"))
+def fit_like(rows: DataFrame, features: tuple[str, ...] = FEATURES) -> tuple[DataFrame, DataFrame]:
+    """(logistic model of ``label`` per set on rows not ``held_like``, accuracy per set on the others with n_test)."""
+    fitted = RG.logistic(rows.where(~F.col("held_like")), "set_no", features, "label")
+    liked = F.when(RG.linear(F.col("intercept"), F.col("coefficients"), features) > 0, 1).when(F.col("intercept").isNotNull(), 0)
+    right = F.coalesce(F.col("constant_label"), liked) == F.col("label")
+    test = (rows.where(F.col("held_like")).join(F.broadcast(fitted.drop("n_train")), "set_no", "left")
+            .groupBy("set_no").agg(F.count(F.lit(1)).alias("n_test"), F.avg(right.cast("double")).alias("accuracy")))
     return fitted, test
 
 
-def fit_segments(points: DataFrame, group: str, key: str, features: list[str], seed, gj: MD.GroupJoin,
+def fit_segments(points: DataFrame, group: str, keys: list[str], features: list[str], seed,
                  k: int = K, max_iter: int = 20) -> tuple[DataFrame, DataFrame, DataFrame, list[DataFrame]]:
-    """Scale ``features`` by their per-group sample std, cluster, and score.
+    """Scale ``features`` by their per-group sample std, cluster, and score. The first of ``keys`` is unique in a group.
 
     Returns (model rows per group with sd_* and centers, assignments, silhouette per group, cached intermediates).
     """
     sds = points.groupBy(group).agg(*[F.stddev_samp(f).alias(f"__sd{i}") for i, f in enumerate(features)],
                                     F.count(F.lit(1)).alias("n_train"))
     zs = [f"__z{i}" for i in range(len(features))]
-    scaled = gj.join(points, sds, group)
+    scaled = points.join(F.broadcast(sds), group)
     for i, f in enumerate(features):
         sd = F.col(f"__sd{i}")
         scaled = scaled.withColumn(zs[i], F.when(sd.isNull() | (sd == 0) | F.isnan(sd), F.lit(0.0))
                                    .otherwise(F.col(f).cast("double") / sd))
-    scaled = scaled.select(group, key, *zs).persist(StorageLevel.MEMORY_AND_DISK)
-    centers = MD.kmeans(scaled, group, key, zs, k, seed, gj, max_iter=max_iter)
-    assigned = (MD.with_nearest(gj.join(scaled, centers, group), F.col("centers"), [F.col(z) for z in zs], k,
+    scaled = scaled.select(group, *keys, *zs).persist(StorageLevel.MEMORY_AND_DISK)
+    centers = MD.kmeans(scaled, group, keys[0], zs, k, seed, max_iter=max_iter)
+    assigned = (MD.with_nearest(scaled.join(F.broadcast(centers), group), F.col("centers"), [F.col(z) for z in zs], k,
                                 "cluster_id").drop("centers")
                 .persist(StorageLevel.MEMORY_AND_DISK))
-    sil = MD.silhouette(assigned, group, zs, "cluster_id", gj, k)
+    sil = MD.silhouette(assigned, group, zs, "cluster_id", k)
     model = sds.join(centers, group).select(
         group, "n_train", *[F.coalesce(F.col(f"__sd{i}"), F.lit(0.0)).alias(n)
                             for i, n in zip(range(len(features)), ["sd_u", "sd_m", "sd_r"])], "centers")
-    return model, assigned.select(group, key, "cluster_id"), sil, [scaled, assigned]
+    return model, assigned.select(group, *keys, "cluster_id"), sil, [scaled, assigned]
 
 
 def train_sets(spark: SparkSession, batches: DataFrame, store: str | None = None, sets: list[int] | None = None,
                min_rows: int = B.DEFAULT_MIN_ROWS, tasks=("like", "rating", "segment"),
                files_and_rows: tuple[DataFrame, DataFrame] | None = None,
-               between: tuple[int, int] | None = None) -> TrainingRun:
+               between: tuple[int, int] | None = None, features: tuple[str, ...] = FEATURES) -> TrainingRun:
     """Train, evaluate and (when ``store`` is given) save the model sets.
 
+    ``features`` are the columns that the like and rating models learn from.
+
     All of them are trained at once; :func:`train_in_waves` bounds their number.
     ``files_and_rows`` stay cached for their owner to release.
     """
@@ -192,33 +191,28 @@ def train_sets(spark: SparkSession, batches: DataFrame, store: str | None = None
     empty_models = spark.createDataFrame([], model_store.MODEL_SCHEMA)
     if not n_sets:
         return TrainingRun(spark.createDataFrame([], METRICS_SCHEMA), empty_models, skipped, cached=cached)
-    gj = MD.group_join_for(n_sets)
-    expanded = expand_sets(rows, lo, hi, sets, tasks).persist(StorageLevel.MEMORY_AND_DISK)
+    expanded = expand_sets(rows, lo, hi, sets, tasks, features).persist(StorageLevel.MEMORY_AND_DISK)
     cached.append(expanded)
-    shift_row = expanded.agg(F.avg("userId"), F.avg("movieId"), F.avg("rating")).first()
-    shift = tuple(float(v or 0.0) for v in shift_row)
 
     values, models, details = [], [], []
     assignments = None
     if "rating" in tasks:
-        fitted, test = fit_rating(expanded, shift)
-        fitted = fitted.persist()
-        cached.append(fitted)
-        models.append(_model_rows("rating", fitted, RATING_SEED))
+        fitted, test = fit_rating(expanded, features)
+        models.append(_model_rows("rating", fitted, RATING_SEED, features))
         d = fitted.select("set_no", "n_train").join(test, "set_no", "full").select(
             "set_no", F.lit("rating").alias("task"), "n_train", F.coalesce("n_test", F.lit(0)).alias("n_test"),
             F.col("rmse").alias("value"))
         details.append(d)
     if "like" in tasks:
-        fitted, test = fit_like(expanded, gj)
-        models.append(_model_rows("like", fitted, LIKE_SEED))
+        fitted, test = fit_like(expanded, features)
+        models.append(_model_rows("like", fitted, LIKE_SEED, features))
         d = fitted.select("set_no", "n_train").join(test, "set_no", "full").select(
             "set_no", F.lit("like").alias("task"), "n_train", F.coalesce("n_test", F.lit(0)).alias("n_test"),
             F.col("accuracy").alias("value"))
         details.append(d)
     if "segment" in tasks:
-        model, assignments, sil, held = fit_segments(expanded, "set_no", "seq", list(SEGMENT_FEATURES),
-                                                     F.col("set_no") + SEGMENT_SEED, gj)
+        model, assignments, sil, held = fit_segments(expanded, "set_no", ["seq", "userId"], list(SEGMENT_FEATURES),
+                                                     F.col("set_no") + SEGMENT_SEED)
         cached.extend(held)
         models.append(_model_rows("segment", model, SEGMENT_SEED))
         details.append(sil.select("set_no", F.lit("segment").alias("task"), F.col("n_rows").alias("n_train"),
@@ -243,12 +237,13 @@ def train_sets(spark: SparkSession, batches: DataFrame, store: str | None = None
 
 def train_in_waves(spark: SparkSession, files: DataFrame, rows: DataFrame, store: str | None = None,
                    sets: list[int] | None = None, min_rows: int = B.DEFAULT_MIN_ROWS,
-                   tasks=("like", "rating", "segment"), sets_per_wave: int = SETS_PER_WAVE
-                   ) -> tuple[DataFrame, DataFrame]:
+                   tasks=("like", "rating", "segment"), sets_per_wave: int = SETS_PER_WAVE,
+                   keep: Callable[[TrainingRun, int], None] | None = None) -> tuple[DataFrame, DataFrame]:
     """Train all sets, or ``sets``, a fixed number at a time; returns their metrics and fit details.
 
     A wave's results are written and its rows released before the next one
     starts, so storage grows with the rows and not with the number of sets.
+    ``keep`` gets each wave's run, with the wave's number, before that.
     """
     if sets is None:
         lo, hi, n_sets = _set_range(_chosen(files, min_rows))
@@ -263,6 +258,8 @@ def train_in_waves(spark: SparkSession, files: DataFrame, rows: DataFrame, store
         write_micro_batch(run.metrics, f"{out}/metrics", number)
         if run.details is not None:
             write_micro_batch(run.details, f"{out}/details", number)
+        if keep is not None:
+            keep(run, number)
         run.release()
     return (read_micro_batches(spark, f"{out}/metrics", METRICS_SCHEMA),
             read_micro_batches(spark, f"{out}/details", DETAILS_SCHEMA))

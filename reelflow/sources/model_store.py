@@ -67,6 +67,17 @@ def choose_sets(spark: SparkSession, store: str, pinned: int | None = None) -> D
     return tasks.join(chosen, "task", "left").select("task", F.col("set_no").cast("int"))
 
 
+def newest_complete_set(spark: SparkSession, store: str) -> tuple[int | None, list[tuple[int, list[str]]]]:
+    """The newest set whose models are all saved, or None; and the newer sets with the tasks that each lacks."""
+    lacking, newest = [], saved_models(spark, store).groupBy("set_no").agg(F.collect_set("task").alias("tasks")).orderBy(F.desc("set_no"))
+    for r in newest.toLocalIterator():
+        missing = [t for t in TASKS if t not in r["tasks"]]
+        if not missing:
+            return r["set_no"], lacking
+        lacking.append((r["set_no"], missing))
+    return None, lacking
+
+
 def load_model(spark: SparkSession, store: str, task: str, set_no: int) -> dict | None:
     """Parameters of one saved model as a dict, or None when it is missing."""
     try:

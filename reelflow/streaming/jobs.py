@@ -21,7 +21,7 @@ from reelflow.operators import requests as R
 from reelflow.operators import scoring as S
 from reelflow.operators.sequence import number_rows
 from reelflow.plans import training as TR
-from reelflow.plans.scoring import newest_models
+from reelflow.plans.scoring import newest_models, score_all_tasks
 from reelflow.schemas import EVENT_FIELDS
 from reelflow.session import parallelism, run_dir
 from reelflow.sources import csv_files, model_store
@@ -227,7 +227,6 @@ def score_requests_stream(spark: SparkSession, source: DataFrame, models: dict,
     for task in model_store.TASKS:
         if models.get(task) is None:
             raise RuntimeError(f"no saved {task} model is available")
-    u, m, r = F.col("userId"), F.col("movieId"), F.col("rating")
     task = F.col("task")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -236,13 +235,7 @@ def score_requests_stream(spark: SparkSession, source: DataFrame, models: dict,
             .otherwise(F.col("reason")))
         parsed = parsed.withColumn("valid", F.col("reason").isNull()).persist(StorageLevel.MEMORY_AND_DISK)
         write_micro_batch(parsed.where(~F.col("valid")), f"{out}/rejects", batch_id)
-        valid = parsed.where(F.col("valid"))
-        scored = valid.select(
-            "request_id", "pos", "task", "userId", "movieId", "rating",
-            F.when(task == "like", S.predict_like(models["like"], u, m)).cast("int").alias("prediction_like"),
-            F.when(task == "rating", S.predict_rating(models["rating"], u, m)).alias("predicted_rating"),
-            F.when(task == "segment", S.assign_segment(models["segment"], u, m, r)).cast("int").alias("cluster_id"))
-        write_micro_batch(scored, f"{out}/scored", batch_id)
+        write_micro_batch(score_all_tasks(parsed.where(F.col("valid")), models), f"{out}/scored", batch_id)
         parsed.unpersist()
     drain(_start(source, handle, f"{out}/checkpoint"))
     return read_micro_batches(spark, f"{out}/scored", SCORED_REQUEST_SCHEMA)

@@ -31,6 +31,7 @@ EXACT = [
     (batches.label_likes, batches.LABEL_LIKES_SQL),
     (batches.read_batch_files, batches.READ_BATCH_FILES_SQL),
     (batches.batch_csv_round_trip, batches.BATCH_CSV_ROUND_TRIP_SQL),
+    (batches.drop_replayed_rows, batches.DROP_REPLAYED_ROWS_SQL),
     (requests.flatten_request_bodies, requests.FLATTEN_REQUEST_BODIES_SQL),
     (requests.parse_score_requests, requests.PARSE_SCORE_REQUESTS_SQL),
 ]
