@@ -9,7 +9,10 @@ checkpoint lets a later run continue where this one stopped.
 
 from __future__ import annotations
 
+import time
+
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from reelflow.operators import enrich as E
 from reelflow.operators import messages as M
 from reelflow.operators import requests as R
 from reelflow.operators import scoring as S
-from reelflow.operators.sequence import number_rows
+from reelflow.operators.sequence import number_rows, two_level_running_total
 from reelflow.plans import training as TR
 from reelflow.plans.scoring import newest_models, score_all_tasks
 from reelflow.schemas import EVENT_FIELDS
@@ -27,7 +30,7 @@ from reelflow.session import parallelism, run_dir
 from reelflow.sources import csv_files, model_store
 from reelflow.sources import topic as topic_io
 from reelflow.sources.tables import read_table, stream_table
-from reelflow.streaming.sinks import drain, read_micro_batches, record_rows, rows_before, write_micro_batch
+from reelflow.streaming.sinks import drain, read_micro_batches, read_micro_batches_with_id, record_rows, rows_before, write_micro_batch
 
 DEFAULT_PREFIX = "rating_batch"
 
@@ -78,27 +81,67 @@ def stream_message_rejects(spark: SparkSession, data_dir: str, out: str | None =
     return read_micro_batches(spark, f"{out}/rejects", REJECT_SCHEMA)
 
 
-def close_batches(spark: SparkSession, out: str, prefix: str = DEFAULT_PREFIX, run_start: int = 1751328000,
-                  size: int = 1000) -> DataFrame:
-    """Number every record ingested so far in (partition, offset) order and write the batch files.
+LEDGER_SCHEMA = ("batch_no int, n_rows bigint, first_partition int, first_offset bigint, run_start bigint, closed_upto bigint, closing int")
+BATCHED_SCHEMA = f"{DECODED_SCHEMA}, batch_no int, line_in_batch int, file_name string"
+
+
+def batch_ledger(spark: SparkSession, out: str) -> DataFrame:
+    """One row per written batch: its rows, its first message, and the closing that wrote it last."""
+    try:
+        closings = spark.read.parquet(f"{out}/ledger")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+    columns = [c.split()[0] for c in LEDGER_SCHEMA.split(", ")]
+    return closings.groupBy("batch_no").agg(F.max_by(F.struct(*columns[1:]), "closing").alias("b")).select("batch_no", "b.*")
+
 
-    Runs once the input is drained, so the short last batch is written too.
-    Numbering the accumulated records (rather than each micro-batch) keeps
-    the numbers those of one uninterrupted run even when topic partitions
-    arrive interleaved or a run was stopped part way; rewriting unchanged
-    batch files leaves them identical.
+def close_batches(spark: SparkSession, out: str, prefix: str = DEFAULT_PREFIX, run_start: int | None = None,
+                  size: int = 1000) -> DataFrame:
+    """Write the batch files of all records ingested so far, numbered in (partition, offset) order.
+
+    Runs once the input is drained, so the short last batch is written too. A
+    ledger keeps what earlier closings wrote. Batches before the first new
+    record keep their files; those from there on are numbered and written
+    again, which gives the batches of one uninterrupted run however the
+    partitions arrive. Files are named after the start of the first closing, or
+    ``run_start``, in epoch seconds.
     """
-    records = read_micro_batches(spark, f"{out}/decoded", DECODED_SCHEMA)
-    numbered = B.cut_batches(number_rows(records, ["offset"], "offset", "record_no", group_cols=["partition"],
-                                         parallelism=parallelism(spark)), "record_no", size)
-    numbered = numbered.withColumn("file_name", batch_file_name(prefix, run_start, F.col("batch_no")))
-    csv_files.write_batch_files(numbered, f"{out}/batches", "file_name", "line_in_batch")
-    numbered.drop("record_no").write.mode("overwrite").parquet(f"{out}/batched")
-    return spark.read.parquet(f"{out}/batched")
+    records = read_micro_batches_with_id(spark, f"{out}/decoded")
+    if records is None:
+        return spark.createDataFrame([], BATCHED_SCHEMA)
+    ledger = batch_ledger(spark, out)
+    last = ledger.agg(F.max("closed_upto").alias("upto"), F.max("run_start").alias("run_start"), F.max("closing").alias("closing")).first()
+    place = F.struct("partition", "offset")
+    new = records.where(F.col("batch_id") > (-1 if last.upto is None else last.upto)).agg(F.min(place).alias("first"), F.max("batch_id").alias("upto")).first()
+    if new.first is not None:
+        start = F.struct("first_partition", "first_offset")
+        reached = ledger.where(start <= F.struct(F.lit(new.first.partition), F.lit(new.first.offset).cast("bigint"))).agg(F.max(F.struct(start.alias("start"), "batch_no")).alias("b")).first().b
+        if reached is not None:
+            records = records.where(place >= F.struct(F.lit(reached.start.first_partition), F.lit(reached.start.first_offset).cast("bigint")))
+        closing = 0 if last.closing is None else last.closing + 1
+        run_start = last.run_start or run_start or int(time.time())
+        numbered = B.cut_batches(number_rows(records.drop("batch_id"), ["offset"], "offset", "record_no", group_cols=["partition"],
+                                             parallelism=parallelism(spark)), "record_no", size)
+        batch_no = (F.col("batch_no") + (reached.batch_no - 1 if reached else 0)).cast("int")
+        numbered = numbered.withColumn("batch_no", batch_no).withColumn("file_name", batch_file_name(prefix, run_start, F.col("batch_no")))
+        path = f"{out}/batched/closing={closing}"
+        numbered.drop("record_no").write.mode("overwrite").parquet(path)
+        written = spark.read.parquet(path)
+        csv_files.write_batch_files(written, f"{out}/batches", "file_name", "line_in_batch")
+        # The ledger comes last: a closing that fails before is done again as a whole.
+        (written.groupBy("batch_no").agg(F.count("*").alias("n_rows"), F.min(place).alias("first"))
+         .select("batch_no", "n_rows", F.col("first.partition").alias("first_partition"), F.col("first.offset").alias("first_offset"),
+                 F.lit(run_start).cast("bigint").alias("run_start"), F.lit(new.upto).cast("bigint").alias("closed_upto"))
+         .write.mode("overwrite").parquet(f"{out}/ledger/closing={closing}"))
+        ledger = batch_ledger(spark, out)
+    return (spark.read.parquet(f"{out}/batched").join(ledger.select("batch_no", "closing"), ["batch_no", "closing"])
+            .select(*[c.split()[0] for c in BATCHED_SCHEMA.split(", ")]))
 
 
 def ingest(spark: SparkSession, source: DataFrame, out: str, prefix: str = DEFAULT_PREFIX,
-           run_start: int = 1751328000, size: int = 1000) -> DataFrame:
+           run_start: int | None = None, size: int = 1000) -> DataFrame:
     """Consume the topic from the earliest offset (or the checkpoint), then close the batches."""
     decode_stream(spark, source, out)
     batched = close_batches(spark, out, prefix, run_start, size)
@@ -277,7 +320,6 @@ def batch_summary_stream(spark: SparkSession, source: DataFrame, out: str, min_r
 
 
 def summarize_counts(per_file: DataFrame, min_rows: int) -> DataFrame:
-    from reelflow.operators.sequence import two_level_running_total
     parts = B.with_name_parts(per_file).withColumn("__one", F.lit(1))
     out = two_level_running_total(parts, ["run_start", "batch_no", "file_name"],
                                   [F.col("run_start"), F.floor(F.col("batch_no") / B.FILES_PER_BLOCK)],
@@ -293,14 +335,25 @@ def stream_batch_summary(spark: SparkSession, data_dir: str, out: str | None = N
     return batch_summary_stream(spark, stream_table(spark, data_dir, "rating_batches", max_files_per_trigger), out)
 
 
+METRICS_SCHEMA = "set_no int, total_rows bigint, task string, metric string, value double"
+
+
+def set_contents(per_file: DataFrame) -> DataFrame:
+    """(set_no, total_rows, content) from the counts and checksums of files; ``content`` changes with any row of the set."""
+    parts = B.with_name_parts(per_file).withColumn("__one", F.lit(1))
+    return two_level_running_total(parts, ["run_start", "batch_no", "file_name"], [F.col("run_start"), F.floor(F.col("batch_no") / B.FILES_PER_BLOCK)],
+                                   values={"__one": "set_no", "n_rows": "total_rows", "checksum": "content"}).select("set_no", "total_rows", "content")
+
+
 def retrain_stream(spark: SparkSession, source: DataFrame, out: str, min_rows: int = B.DEFAULT_MIN_ROWS
                    ) -> DataFrame:
-    """Retrain and save a model set for every set that became complete in a micro-batch.
+    """Retrain and save the model set of every set whose rows a micro-batch changed.
 
-    Rows received so far are kept per micro-batch; after each micro-batch the
-    sets whose last file has arrived and that are not in the trained ledger
-    are trained on all rows received so far, saved and recorded, so a
-    restart trains no set twice and skips none. ``source`` is the batch rows
+    Rows received so far are kept per micro-batch, and so are the count and the
+    checksum of each file's rows. A ledger says what each set held when it was
+    last trained. So a file that arrives in parts, or late, has the sets that
+    hold it trained again, the models and metrics end as those of one run over
+    all files, and a restart trains no set twice. ``source`` is the batch rows
     with their place in the file, or :func:`csv_files.stream_batch_files`.
     """
     store = f"{out}/models"
@@ -308,21 +361,31 @@ def retrain_stream(spark: SparkSession, source: DataFrame, out: str, min_rows: i
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch if "line_in_file" in batch.columns else csv_files.number_lines(batch)
         write_micro_batch(batch, f"{out}/rows", batch_id)
-        # Only rows of this and earlier micro-batches: a replay sees what the first attempt saw.
-        rows = (spark.read.parquet(f"{out}/rows").where(F.col("batch_id") <= batch_id).drop("batch_id"))
-        files, numbered = TR.numbered_rows(rows)
-        done = read_micro_batches_upto(spark, f"{out}/metrics", batch_id)
-        trainable = files.where(F.col("total_rows") >= min_rows).select("set_no")
+        # Only this and earlier micro-batches: a replay sees what the first attempt saw.
+        seen = F.col("batch_id") <= batch_id
+        checksum = F.pmod(F.sum(F.xxhash64(*batch.columns).cast("decimal(38,0)")), F.lit(1 << 36)).cast("long")
+        new = spark.read.schema(batch.schema).parquet(f"{out}/rows/batch_id={batch_id}")
+        write_micro_batch(new.groupBy("file_name").agg(F.count("*").alias("n_rows"), checksum.alias("checksum")), f"{out}/files", batch_id)
+        per_file = (spark.read.parquet(f"{out}/files").where(seen).groupBy("file_name")
+                    .agg(F.sum("n_rows").alias("n_rows"), F.sum("checksum").alias("checksum")))
+        changed = set_contents(per_file).where(F.col("total_rows") >= min_rows)
+        done = read_micro_batches_upto(spark, f"{out}/trained", batch_id)
         if done is not None:
-            trainable = trainable.join(done.select("set_no").distinct(), "set_no", "left_anti")
-        todo = [r["set_no"] for r in trainable.collect()]
+            last = done.groupBy("set_no").agg(F.max_by("content", "batch_id").alias("content"))
+            changed = changed.join(last, ["set_no", "content"], "left_anti")
+        write_micro_batch(changed, f"{out}/trained", batch_id)
+        todo = [r["set_no"] for r in spark.read.parquet(f"{out}/trained/batch_id={batch_id}").select("set_no").collect()]
         if todo:
+            files, numbered = TR.numbered_rows(spark.read.parquet(f"{out}/rows").where(seen).drop("batch_id"))
             metrics, _ = TR.train_in_waves(spark, files, numbered, store, todo, min_rows)
             write_micro_batch(metrics, f"{out}/metrics", batch_id)
-        files.unpersist()
+            files.unpersist()
     drain(_start(source, handle, f"{out}/checkpoint"))
-    return read_micro_batches(spark, f"{out}/metrics", "set_no int, total_rows bigint, task string, "
-                                                       "metric string, value double")
+    metrics = read_micro_batches_with_id(spark, f"{out}/metrics")
+    if metrics is None:
+        return spark.createDataFrame([], METRICS_SCHEMA)
+    newest = metrics.groupBy("set_no", "task").agg(F.max_by(F.struct("total_rows", "metric", "value"), "batch_id").alias("m"))
+    return newest.select("set_no", "m.total_rows", "task", "m.metric", "m.value")
 
 
 def read_micro_batches_upto(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from reelflow.operators import messages as M
@@ -68,6 +70,24 @@ def test_ingestion_resume_equals_one_run(spark, scratch):
     assert sorted(map(tuple, resumed.collect()), key=str) == sorted(map(tuple, once.collect()), key=str)
 
 
+def test_closing_again_leaves_unchanged_batch_files_alone(spark, scratch):
+    topic, out = f"{scratch}/topic", f"{scratch}/run"
+    message = '{"userId": 1, "movieId": 2, "rating": 3, "timestamp": 4, "title": "t"}'.encode()
+    log = lambda places: spark.createDataFrame([(p, o, None, message, "t") for p, o in places], TOPIC_LOG).coalesce(1)
+    files = lambda: {f: f.stat().st_mtime_ns for f in Path(f"{out}/batches").rglob("part-*.csv")}
+    log([(p, o) for p in (0, 1) for o in range(25)]).write.parquet(topic)
+    J.ingest(spark, stream_folder(spark, topic, TOPIC_LOG), out, size=10)
+    first = files()
+    assert len(first) == 5 and J.ingest(spark, stream_folder(spark, topic, TOPIC_LOG), out, size=10).count() == 50 and files() == first
+    log([(0, o) for o in range(25, 40)] + [(1, 25)]).write.mode("append").parquet(topic)
+    got = J.ingest(spark, stream_folder(spark, topic, TOPIC_LOG), out, size=10).collect()
+    places = [(0, o) for o in range(40)] + [(1, o) for o in range(26)]
+    assert {(r.partition, r.offset): (r.batch_no, r.line_in_batch) for r in got} == {p: (i // 10 + 1, i % 10 + 1) for i, p in enumerate(places)}
+    kept = {f for f in files() if f in first and files()[f] == first[f]}
+    assert len(files()) == 7 and {f.parent.name[-6:] for f in kept} == {"_1.csv", "_2.csv"}
+    assert {r.run_start for r in J.batch_ledger(spark, out).collect()} == {int(f.parent.name.split("_")[-2]) for f in files()}
+
+
 def test_stream_enrich_matches_batch_for_any_grouping(spark, scratch):
     from reelflow.operators import enrich as E
     ratings = read_table(spark, data_dir("odd"), "ratings")
@@ -113,6 +133,19 @@ def test_retraining_as_files_arrive_one_by_one_and_after_restart(spark, scratch)
         assert abs(r.value - batch[(r.set_no, r.task)].value) <= 1e-9
 
 
+def test_a_file_that_arrives_in_parts_is_trained_as_a_whole(spark, scratch):
+    from reelflow.plans import models
+    from reelflow.schemas import BATCH_ROWS
+    rows = read_table(spark, data_dir("sf0.001"), "rating_batches")
+    rows = rows.where(F.col("file_name") == rows.agg(F.min("file_name")).first()[0])
+    for part in ("line_in_file % 2 = 0", "line_in_file % 2 = 1"):
+        rows.where(part).coalesce(1).write.mode("append").parquet(f"{scratch}/src")
+    got = {r.task: r for r in J.retrain_stream(spark, stream_folder(spark, f"{scratch}/src", BATCH_ROWS, 1), f"{scratch}/out").collect()}
+    want = models.train_and_save(spark, rows, out=f"{scratch}/whole").collect()
+    assert len(want) == len(got) == 3
+    assert all(got[r.task].total_rows == r.total_rows and abs(got[r.task].value - r.value) <= 1e-9 for r in want)
+
+
 def test_streams_read_tables_stored_as_folders_in_any_file_order(spark, scratch):
     ratings = read_table(spark, data_dir("sf0.001"), "ratings")
     middle = ratings.agg(F.percentile_approx("line_no", 0.5)).first()[0]
