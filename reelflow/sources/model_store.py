@@ -69,13 +69,11 @@ def choose_sets(spark: SparkSession, store: str, pinned: int | None = None) -> D
 
 def newest_complete_set(spark: SparkSession, store: str) -> tuple[int | None, list[tuple[int, list[str]]]]:
     """The newest set whose models are all saved, or None; and the newer sets with the tasks that each lacks."""
-    lacking, newest = [], saved_models(spark, store).groupBy("set_no").agg(F.collect_set("task").alias("tasks")).orderBy(F.desc("set_no"))
-    for r in newest.toLocalIterator():
-        missing = [t for t in TASKS if t not in r["tasks"]]
-        if not missing:
-            return r["set_no"], lacking
-        lacking.append((r["set_no"], missing))
-    return None, lacking
+    missing = F.array_except(F.array(*map(F.lit, TASKS)), F.collect_set("task"))
+    sets = saved_models(spark, store).groupBy("set_no").agg(missing.alias("missing"))
+    newest = sets.where(F.size("missing") == 0).agg(F.max("set_no")).first()[0]
+    newer = sets if newest is None else sets.where(F.col("set_no") > newest)
+    return newest, [tuple(r) for r in newer.orderBy(F.desc("set_no")).collect()]
 
 
 def load_model(spark: SparkSession, store: str, task: str, set_no: int) -> dict | None:
