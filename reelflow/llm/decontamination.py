@@ -25,7 +25,7 @@ WORST_SHARE = 20   # a document is contaminated when at least one word in WORST_
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_DOC = ["doc_id", "text_id"]
+_DOC = ["doc", "text_id"]
 
 
 def _terms(text: str) -> Column:
@@ -36,8 +36,8 @@ def _terms(text: str) -> Column:
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Documents are told apart by id and text, so that repeated ids do no harm."""
-    return docs.withColumn("text_id", F.xxhash64("text"))
+    """Documents are told apart by hashes of id and text, which are never null, so that repeated and missing ids do no harm."""
+    return docs.select("doc_id", "text", F.xxhash64("doc_id").alias("doc"), F.xxhash64("text").alias("text_id"))
 
 
 def item_terms(benchmark: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def item_terms(benchmark: DataFrame) -> DataFrame:
 
 
 def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """The positional index of ``docs`` (doc_id, text) for the given terms: term, doc_id, text_id and place."""
+    """The positional index of ``docs`` (doc_id, text) for the given terms: term, doc, text_id and place."""
     words = _keyed(docs).select(*_DOC, F.posexplode(_terms("text")).alias("place", "word"))
     vocabulary = small_side(terms.select("term").distinct(), 32)
     return words.select(*_DOC, "place", F.xxhash64("word").alias("term")).join(vocabulary, "term")
@@ -65,7 +65,7 @@ def _rarest_two(items: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Document words that benchmark windows match: doc_id, text_id, item_id, place, ``exact`` and ``near``."""
+    """Document words that benchmark windows match: doc, text_id, item_id, place, ``exact`` and ``near``."""
     items = stored(item_terms(benchmark), "benchmark-terms")
     index = stored(postings(docs, items), "benchmark-postings")
     shift = (F.col("place") - F.col("at")).alias("shift")
@@ -85,20 +85,21 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for every row of ``docs`` (doc_id, text): how much of it benchmark windows match.
 
-    Returns doc_id, text_id, n_words, n_hit, n_items, items_sha256 (of the
+    Returns doc_id, doc and text_id (hashes of the id and the text), n_words, n_hit, n_items, items_sha256 (of the
     items' ids), contaminated, and n_near_items, the items with a proximity
-    match only. Null and empty texts have no words and match nothing.
+    match only. Null and empty texts have no words and match nothing. Rows
+    without a doc_id are searched like all others.
     """
-    matches = stored(benchmark_matches(docs.where("doc_id is not null"), benchmark), "benchmark-matches")
+    matches = stored(benchmark_matches(docs, benchmark), "benchmark-matches")
     by_item = matches.groupBy(*_DOC, "item_id").agg(F.max("exact").alias("exact"), F.max("near").alias("near"))
     items = by_item.groupBy(*_DOC).agg(
         F.count_if("exact").alias("n_items"), F.count_if(F.col("near") & ~F.col("exact")).alias("n_near_items"),
         F.array_join(F.sort_array(F.collect_list(F.when(F.col("exact"), F.col("item_id").cast("string")))), ",").alias("ids"))
     hits = matches.where("exact").groupBy(*_DOC).agg(F.count_distinct("place").alias("n_hit"))
     none = F.lit(0).cast("long")
-    return (_keyed(docs).select(*_DOC, F.coalesce(F.regexp_count("text", F.lit(_WORD_ANY_CASE)), F.lit(0)).cast("long").alias("n_words"))
+    return (_keyed(docs).select("doc_id", *_DOC, F.coalesce(F.regexp_count("text", F.lit(_WORD_ANY_CASE)), F.lit(0)).cast("long").alias("n_words"))
             .join(items, _DOC, "left").join(hits, _DOC, "left")
-            .select(*_DOC, "n_words", F.coalesce("n_hit", none).alias("n_hit"), F.coalesce("n_items", none).alias("n_items"),
+            .select("doc_id", *_DOC, "n_words", F.coalesce("n_hit", none).alias("n_hit"), F.coalesce("n_items", none).alias("n_items"),
                     F.sha2(F.coalesce("ids", F.lit("")), 256).alias("items_sha256"),
                     F.coalesce((F.col("n_hit") > 0) & (WORST_SHARE * F.col("n_hit") >= F.col("n_words")), F.lit(False)).alias("contaminated"),
                     F.coalesce("n_near_items", none).alias("n_near_items")))
@@ -106,11 +107,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark contamination of every document."""
-    return contamination(documents(spark, data_dir).select("doc_id", "text"), read_table(spark, data_dir, "benchmark")).drop("text_id")
+    return contamination(documents(spark, data_dir).select("doc_id", "text"), read_table(spark, data_dir, "benchmark")).drop(*_DOC)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that aren't contaminated by the benchmark."""
     found = contamination(docs.select("doc_id", "text"), read_table(spark, data_dir, "benchmark"))
-    bad = stored(found.where("contaminated").select(*_DOC).distinct(), "benchmark-contaminated")
-    return _keyed(docs).join(small_side(bad, 24), _DOC, "left_anti").select(docs.columns)
+    bad = small_side(stored(found.where("contaminated").select(*_DOC).distinct(), "benchmark-contaminated"), 24)
+    return docs.join(bad, (F.xxhash64(docs["doc_id"]) == bad["doc"]) & (F.xxhash64(docs["text"]) == bad["text_id"]), "left_anti")

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm.tables import documents, fold, share_code
+from reelflow.llm.tables import documents, fold, sets_aside, share_code
 from reelflow.llm.word_grams import WordSums, grams, letter_words
 
 BITS = 16            # subwords are hashed into 2**BITS embeddings
@@ -25,7 +25,7 @@ SEEN_BITS = 24       # and into 2**SEEN_BITS bits that tell whether training had
 WIDTH = 16           # numbers in an embedding
 ORDERS = (3, 5)      # characters in a subword
 SAMPLE_ROWS = 3_000  # labelled rows, about, that the model is trained on
-SAMPLE_CHARS = 50_000  # longer texts are left out of the training sample, which bounds its size
+SAMPLE_CHARS = 50_000  # characters that training takes of each of them, which bounds the sample's size
 EPOCHS = 5
 RATE = 0.5
 NO_LANGUAGE = "und"
@@ -109,7 +109,7 @@ class LanguageModel:
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, its probability, and whether to reject the text. A text without letters is rejected."""
         words = letter_words(text)
-        if not words or not self.langs:
+        if not self.langs or not any(c.isalpha() for w in words for c in w):
             return NO_LANGUAGE, 0.0, True
         if self.sums is None:
             self.sums = WordSums(self._rows)
@@ -124,21 +124,28 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
+def highest_place(wanted: float, texts: int) -> int:
+    """The hash up to which texts are taken, so that about ``wanted`` of a language's ``texts`` are."""
+    return min(int(wanted / max(texts, 1) * 2**63), 2**63 - 1)
+
+
 def fit_language_model(labelled: DataFrame) -> LanguageModel:
-    """Train on a sample of ``labelled`` (text, lang), as many rows of each language as there are.
+    """Train on a sample of ``labelled`` (text, lang), as many different texts of each language as there are.
 
-    The sample has about ``SAMPLE_ROWS`` rows of at most ``SAMPLE_CHARS``
-    characters. Rows with a null in either column are left out.
+    The sample has about ``SAMPLE_ROWS`` texts, however many rows there are,
+    and the first ``SAMPLE_CHARS`` characters of each. Repeated rows count
+    once. Rows with a null in either column and empty texts are left out.
     """
-    usable = labelled.select("text", "lang").where("lang is not null").where(F.length("text").between(1, SAMPLE_CHARS))
-    sizes = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(SAMPLE_ROWS).collect()
+    usable = labelled.select("text", "lang", F.shiftrightunsigned(F.xxhash64("text"), 1).alias("place"))
+    usable = usable.where("lang is not null and text != ''")
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("place").alias("texts")).orderBy(F.desc("texts"), "lang").limit(SAMPLE_ROWS).collect()
     if not sizes:
         return LanguageModel([], [])
-    each, place = SAMPLE_ROWS / len(sizes), F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    cut = F.lit(0)
+    last = F.lit(None).cast("long")
     for row in sizes:
-        cut = F.when(F.col("lang") == row["lang"], int(1_000_000 * min(1.0, each / row["count"]))).otherwise(cut)
-    sample = usable.where(place < cut).toArrow().to_pandas().sort_values(["text", "lang"])
+        last = F.when(F.col("lang") == row["lang"], highest_place(SAMPLE_ROWS / len(sizes), row["texts"])).otherwise(last)
+    sample = usable.where(F.col("place") <= last).select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), "lang").distinct()
+    sample = sample.toArrow().to_pandas().sort_values(["text", "lang"])
     sample = sample.sample(frac=1, random_state=0)
     return LanguageModel(sample["text"].tolist(), sample["lang"].tolist())
 
@@ -147,6 +154,7 @@ def language_columns(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``language``, a struct of lang_pred, score and rejected, for every whole text.
 
     Null texts and texts without a letter get ``und``, score 0 and are rejected.
+    Repeated rows get equal results.
     """
     share_code(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -172,6 +180,7 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "language.*")
 
 
+@sets_aside("language")
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents whose language the model recognises; rejected ones go."""
     found = language_columns(docs, fit_language_model(_training_rows(docs)))

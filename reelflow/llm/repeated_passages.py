@@ -32,6 +32,7 @@ WINDOW = 2 * BLOCK
 FILTER_BITS = 28       # the filter has 2**FILTER_BITS bits
 _PROBES = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 _HASHES = WordHashes()
+_DOC = ["doc_id", "text_id"]  # rows are told apart by id and a hash of the text, as several may lack an id or share one
 
 
 def _cells(hashes: np.ndarray) -> list[np.ndarray]:
@@ -70,7 +71,7 @@ def _filter(blocks: DataFrame) -> np.ndarray:
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """Windows of ``docs`` (doc_id, text) whose words also start in a document with a smaller doc_id: doc_id and place."""
+    """Windows of ``docs`` (doc_id, text_id, text) whose words also start in a document with a smaller doc_id: doc_id, text_id and place."""
     spark = docs.sparkSession
     share_code(spark)
     blocks = stored(docs.mapInPandas(_blocks, "block long, doc_id long").groupBy("block")
@@ -82,7 +83,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         every, shared = index.value
         for batch in batches:
             rows = []
-            for doc, text in zip(batch["doc_id"], batch["text"]):
+            for doc, text_id, text in zip(batch["doc_id"], batch["text_id"], batch["text"]):
                 if len(words := text_words(text)) >= WINDOW:
                     runs = run_hashes(_HASHES.of(words), BLOCK)
                     hit = _has(every, runs)
@@ -90,16 +91,17 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                     before = np.concatenate([[0], np.cumsum(hit)])
                     n = len(words) - WINDOW + 1
                     place = np.flatnonzero(before[BLOCK + 1:BLOCK + 1 + n] > before[:n])
-                    rows.append((doc, place, runs[place], runs[place + BLOCK]))
+                    rows.append((doc, text_id, place, runs[place], runs[place + BLOCK]))
             if rows:
-                _, places, heads, tails = zip(*rows)
+                _, _, places, heads, tails = zip(*rows)
                 yield pd.DataFrame({"head": np.concatenate(heads).view(np.int64), "tail": np.concatenate(tails).view(np.int64),
                                     "doc_id": np.repeat([r[0] for r in rows], [len(p) for p in places]),
+                                    "text_id": np.repeat([r[1] for r in rows], [len(p) for p in places]),
                                     "place": np.concatenate(places).astype(np.int32)})
 
-    found = stored(docs.mapInPandas(windows, "head long, tail long, doc_id long, place int"), "passage-windows")
+    found = stored(docs.mapInPandas(windows, "head long, tail long, doc_id long, text_id long, place int"), "passage-windows")
     first = found.groupBy("head", "tail").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    return found.join(first, ["head", "tail"]).where("doc_id > first").select("doc_id", "place")
+    return found.join(first, ["head", "tail"]).where("doc_id > first").select(*_DOC, "place")
 
 
 def _covered(places: pd.Series) -> pd.Series:
@@ -131,24 +133,26 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` (doc_id, text) with ``passages``: n_words, n_removed and the kept words, joined by blanks.
 
     A null or empty text has no words. Repeated rows have the same doc_id and
-    so keep their words. A null doc_id counts as the largest.
+    so keep their words. A null doc_id counts as the largest; rows without
+    one take no words from each other.
     """
     share_code(docs.sparkSession)
-    own = docs.select(F.coalesce("doc_id", F.lit(2**63 - 1)).cast("long").alias("doc_id"), "text")
+    doc_id, text_id = F.coalesce("doc_id", F.lit(2**63 - 1)).cast("long"), F.xxhash64("text")
+    own = docs.select(doc_id.alias("doc_id"), text_id.alias("text_id"), "text")
     # Of equal texts only the first is searched. The others repeat it whole.
-    same = own.select("doc_id", F.xxhash64("text").alias("a"), F.md5(F.col("text").cast("binary")).alias("b")).where("text is not null")
-    first = same.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    copies = stored(same.join(first, ["a", "b"]).where("doc_id > first").select("doc_id").distinct(), "passage-copies")
-    copies = small_side(copies, 16).withColumn("copy", F.lit(True))
-    covered = stored(repeated_windows(own.join(copies, "doc_id", "left_anti")).groupBy("doc_id")
+    same = own.select(*_DOC, F.md5(F.col("text").cast("binary")).alias("digest")).where("text is not null")
+    first = same.groupBy("text_id", "digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    copies = stored(same.join(first, ["text_id", "digest"]).where("doc_id > first").select(*_DOC).distinct(), "passage-copies")
+    copies = small_side(copies, 24).withColumn("copy", F.lit(True))
+    covered = stored(repeated_windows(own.join(copies, _DOC, "left_anti")).groupBy(*_DOC)
                      .agg(F.collect_list("place").alias("places"))
-                     .select("doc_id", F.pandas_udf(_covered, "array<int>")("places").alias("covered")), "passage-repeats")
-    covered = small_side(covered, 48 + 4 * F.size("covered"))
-    marked = docs.withColumn("passage_doc", F.coalesce("doc_id", F.lit(2**63 - 1)).cast("long"))
+                     .select(*_DOC, F.pandas_udf(_covered, "array<int>")("places").alias("covered")), "passage-repeats")
+    covered = small_side(covered, 56 + 4 * F.size("covered"))
+    marked = docs.withColumns({"passage_doc": doc_id, "passage_text": text_id})
     for side in (copies, covered):
-        marked = marked.join(side.withColumnRenamed("doc_id", "passage_doc"), "passage_doc", "left")
+        marked = marked.join(side.withColumnsRenamed({"doc_id": "passage_doc", "text_id": "passage_text"}), ["passage_doc", "passage_text"], "left")
     cut = F.pandas_udf(_cut, "n_words long, n_removed long, kept string")
-    return marked.withColumn("passages", cut("text", "copy", "covered")).drop("passage_doc", "copy", "covered")
+    return marked.withColumn("passages", cut("text", "copy", "covered")).drop("passage_doc", "passage_text", "copy", "covered")
 
 
 def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

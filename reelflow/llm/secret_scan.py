@@ -17,11 +17,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm.tables import documents, share_code, small_side, stored
+from reelflow.llm.tables import documents, sets_aside, share_code, small_side, stored
 
 MAX_OWNERS = 2       # a value that more owners share is a copied example
 MIN_BITS = 2.5       # entropy per character of a live-looking value
-MIN_LENGTH = 12      # characters of a live-looking value
+SHORT = 12           # characters below which entropy says little, so that a value must mix kinds of characters instead
+DIGESTS = (32, 40, 64, 96, 128)  # hexadecimal digits of checksums and commit ids, which are no secrets where nothing names them one
 REDACTED = "[REDACTED]"
 
 _ANY_CASE = re.ASCII | re.IGNORECASE
@@ -38,9 +39,18 @@ BASE_KINDS = ("assign", "access", "hex")
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int,value_start:int,value_end:int,secret:string,random:boolean>>"
 
 
-def looks_random(value: str) -> bool:
+#: A digit beside a letter, or a capital after a small letter.
+_MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])|.*[a-z].*[A-Z]", re.DOTALL)
+
+
+def looks_random(kind: str, value: str) -> bool:
+    """Whether a value, long enough for its kind, looks made at random and not like a word, a filler or a checksum."""
     n = len(value)
-    return n >= MIN_LENGTH and -sum(c / n * math.log2(c / n) for c in Counter(value).values()) >= MIN_BITS
+    if kind == "hex" and n in DIGESTS:
+        return False
+    if n < SHORT:
+        return len(set(value)) > n // 2 and _MIXED.match(value) is not None
+    return -sum(c / n * math.log2(c / n) for c in Counter(value).values()) >= MIN_BITS
 
 
 def find_spans(text: str | None) -> list[tuple]:
@@ -51,7 +61,7 @@ def find_spans(text: str | None) -> list[tuple]:
             value = match[group]
             if len(value) >= shortest:
                 digest = hashlib.sha256(value.encode("utf-8", "surrogatepass")).hexdigest()
-                spans.append((match.start(), rank, kind, match.end(), *match.span(group), digest, looks_random(value)))
+                spans.append((match.start(), rank, kind, match.end(), *match.span(group), digest, looks_random(kind, value)))
     return sorted(spans)
 
 
@@ -104,6 +114,7 @@ def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.coalesce(n, F.lit(0)).alias(n) for n in ("n_live", "n_example")))
 
 
+@sets_aside("secret_spans", "secret_row", "live_values")
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with every live-looking value in their texts replaced by ``[REDACTED]``.
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+from collections.abc import Callable
+from functools import wraps
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,6 +49,20 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def sets_aside(*names: str) -> Callable:
+    """For a stage that adds columns of these names on its way: the documents' own columns of such names come through unchanged."""
+
+    def around(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+        @wraps(stage)
+        def run(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+            aside = {c: free_name(docs, f"own_{c}") for c in docs.columns if c.lower() in names}
+            return stage(spark, docs.withColumnsRenamed(aside), data_dir).withColumnsRenamed({new: old for old, new in aside.items()})
+
+        return run
+
+    return around
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back, so that later steps never repeat the work."""
     path = run_dir(df.sparkSession, name)
