@@ -20,11 +20,20 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 #: A table of numbers is sent to every executor up to this many bytes; a larger one is joined by a shuffle.
 BROADCAST_BYTES = 64 << 20
 
+#: Rows that Spark hands to Python at once, where the session keeps Spark's own number. Texts are long, so that one is too many.
+ROWS_AT_ONCE = 1_000
+_ROWS_SETTING, _ROWS_DEFAULT = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000"
+
 _APPLICATIONS_WITH_CODE: set[str] = set()
 
 
 def share_code(spark: SparkSession) -> None:
-    """Send this package to the executors' Python, once for each application, in case it isn't installed there."""
+    """Send this package to the executors' Python, once for each application, in case it isn't installed there.
+
+    Also lowers the session's number of rows that Python gets at once, unless it was changed before.
+    """
+    if spark.conf.get(_ROWS_SETTING) == _ROWS_DEFAULT:
+        spark.conf.set(_ROWS_SETTING, str(ROWS_AT_ONCE))
     context = spark.sparkContext
     if context.applicationId not in _APPLICATIONS_WITH_CODE:
         package = Path(__file__).resolve().parents[1]
