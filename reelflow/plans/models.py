@@ -320,7 +320,11 @@ FROM ratings, newest WHERE userId IS NOT NULL AND movieId IS NOT NULL
 
 def model_set_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per trained set: total rows and the three metrics side by side."""
-    metrics = train_model_sets(spark, data_dir)
+    return metrics_by_set(train_model_sets(spark, data_dir))
+
+
+def metrics_by_set(metrics: DataFrame) -> DataFrame:
+    """The metrics table with one row per set and one column per metric."""
     return (metrics.groupBy("set_no", "total_rows")
             .agg(F.max(F.when(F.col("task") == "like", F.col("value"))).alias("accuracy"),
                  F.max(F.when(F.col("task") == "rating", F.col("value"))).alias("rmse"),

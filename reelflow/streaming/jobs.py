@@ -23,6 +23,7 @@ from reelflow.operators import messages as M
 from reelflow.operators import requests as R
 from reelflow.operators import scoring as S
 from reelflow.operators.sequence import number_rows, two_level_running_total
+from reelflow.plans import models as MS
 from reelflow.plans import training as TR
 from reelflow.plans.scoring import newest_models, score_all_tasks
 from reelflow.schemas import EVENT_FIELDS
@@ -165,6 +166,24 @@ def drain_and_flush_tail(spark: SparkSession, data_dir: str, out: str | None = N
             .select(F.regexp_extract("file_name", r"_([0-9]+)\.csv$", 1).cast("int").alias("batch_no"), "n_rows"))
 
 
+def train_from_topic(spark: SparkSession, source: DataFrame, out: str, size: int = 1000) -> DataFrame:
+    """Consume the topic into batch files under ``out``, then train from those files alone.
+
+    Rejected messages, batch files, saved models and metrics lie under ``out``.
+    Run again on the same folder, it reads only new messages, adds their
+    batches and trains all sets on the files as they are then. Returns one row
+    per trained set with its three metrics.
+    """
+    ingest(spark, source, out, size=size)
+    return MS.metrics_by_set(MS.train_from_batch_files(spark, f"{out}/batches", store=f"{out}/models", out=f"{out}/training"))
+
+
+def topic_to_model_sets(spark: SparkSession, data_dir: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The whole way from the rating topic to evaluated model sets, through the written batch files."""
+    out = out or run_dir(spark, "topic_to_model_sets")
+    return train_from_topic(spark, stream_table(spark, data_dir, "rating_messages", max_files_per_trigger), out)
+
+
 # ---------------------------------------------------------------- ratings streams
 
 def count_batches_stream(spark: SparkSession, source: DataFrame, out: str, size: int = 1000) -> DataFrame:

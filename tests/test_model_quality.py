@@ -91,3 +91,15 @@ def test_objects_that_repeat_a_key_are_kept(spark):
     assert [r.kept for r in found.orderBy("offset").collect()] == [True, False, True]
     assert M.decode(found).where("offset = 0").first().userId == 2
     assert [r.kind for r in R.classify_bodies(spark.createDataFrame([(1, "like", values[0])], "request_id long, task string, body string")).collect()] == ["object"]
+
+
+def test_prediction_error_by_day(spark):
+    at = lambda day, hour: f"2025-07-0{day} {hour}:30:00"
+    requests = spark.createDataFrame([(1, at(1, 23)), (2, at(2, "00")), (3, at(3, 12)), (4, at(4, 12))], "request_id long, at string")
+    requests = requests.select("request_id", requests["at"].cast("timestamp").alias("received_at"))
+    predictions = spark.createDataFrame([(1, 7, 1, 3.5), (1, 7, 1, 3.5), (1, 8, 1, 2.0), (2, 7, 2, 4.0), (3, 9, 9, 1.0)],
+                                        "request_id long, userId int, movieId int, predicted_rating double")
+    ratings = spark.createDataFrame([(7, 1, 3.0), (7, 1, 5.0), (7, 1, None), (7, 2, 4.5), (8, 1, None), (None, 9, 1.0)], "userId int, movieId int, rating double")
+    got = {str(r.day)[-1]: tuple(r)[1:] for r in model_quality.prediction_error(predictions, requests, ratings).collect()}
+    assert got == {"1": (3, 2, 3.5, 4.0, 0.5), "2": (1, 1, 4.0, 4.5, 0.5), "3": (1, 0, None, None, None)}
+    assert model_quality.prediction_error(predictions.limit(0), requests, ratings).count() == 0

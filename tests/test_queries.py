@@ -39,6 +39,7 @@ EXACT = [
 NUMERIC = [
     (batches.scale_features, batches.SCALE_FEATURES_SQL),
     (profiles.user_rating_profiles, profiles.USER_RATING_PROFILES_SQL),
+    (profiles.movie_rating_summary, profiles.MOVIE_RATING_SUMMARY_SQL),
     (models.fit_rating_regressor, models.FIT_RATING_REGRESSOR_SQL),
     (models.rating_regressor_by_set, models.RATING_REGRESSOR_BY_SET_SQL),
     (models.rating_rmse_by_set, models.RATING_RMSE_BY_SET_SQL),

@@ -160,3 +160,19 @@ def test_enriching_again_publishes_nothing_twice(spark, scratch):
     for _ in range(2):
         events = J.stream_enrich_ratings(spark, data_dir("sf0.001"), out=f"{scratch}/out").count()
         assert spark.read.parquet(f"{scratch}/out/topic").count() == events > 0
+
+
+def test_model_sets_from_a_topic_that_arrives_in_parts(spark, scratch):
+    log = read_table(spark, data_dir("sf0.001"), "rating_messages").select(*[f.name for f in TOPIC_LOG.fields])
+    topic = f"{scratch}/topic"
+    log.where("offset < 200").write.parquet(topic)
+    first = J.train_from_topic(spark, stream_folder(spark, topic, TOPIC_LOG), f"{scratch}/run", size=400)
+    before = {r.set_no: r.total_rows for r in first.collect()}
+    log.where("offset >= 200").write.mode("append").parquet(topic)
+    resumed = {r.set_no: r for r in J.train_from_topic(spark, stream_folder(spark, topic, TOPIC_LOG), f"{scratch}/run", size=400).collect()}
+    log.write.parquet(f"{scratch}/whole")
+    once = {r.set_no: r for r in J.train_from_topic(spark, stream_folder(spark, f"{scratch}/whole", TOPIC_LOG), f"{scratch}/once", size=400).collect()}
+    assert resumed.keys() == once.keys() and max(before.values()) < max(r.total_rows for r in once.values())
+    for n, r in once.items():
+        assert resumed[n].total_rows == r.total_rows
+        assert all(abs(resumed[n][m] - r[m]) <= 1e-9 for m in ("accuracy", "rmse", "silhouette"))
