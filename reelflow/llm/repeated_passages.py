@@ -8,10 +8,10 @@ Around the hits, windows of ``2 * BLOCK`` words are compared over the whole
 corpus. Adjoining repeated windows make up the maximal repeat. All but the
 document with the smallest doc_id lose its words.
 
-The index that the runs are looked up in is a Bloom filter of fixed size. It
-may let a run through that has no block, never the reverse, and the later
-comparison is exact. With more blocks than it was made for, it lets more runs
-through; raise ``FILTER_BITS`` for larger corpora.
+The index that the runs are looked up in is a Bloom filter that grows with the
+number of blocks. It may let a run through that has no block, never the
+reverse, and the later comparison is exact. At ``MOST_FILTER_BITS`` it stops
+growing, as every Python worker holds it, and lets more runs through.
 """
 
 from __future__ import annotations
@@ -29,20 +29,21 @@ from reelflow.llm.word_hashes import WordHashes, run_hashes, scramble, text_word
 
 BLOCK = 25
 WINDOW = 2 * BLOCK
-FILTER_BITS = 28       # the filter has 2**FILTER_BITS bits
+BITS_PER_BLOCK = 12    # bits of the filter for each block, at least, which lets about one run in a hundred through by chance
+MOST_FILTER_BITS = 30  # the filter has 2**MOST_FILTER_BITS bits at most
 _PROBES = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 _HASHES = WordHashes()
 _DOC = ["doc_id", "text_id"]  # rows are told apart by id and a hash of the text, as several may lack an id or share one
 
 
-def _cells(hashes: np.ndarray) -> list[np.ndarray]:
-    """The filter's bits for each hash."""
-    return [(scramble(hashes * p) >> np.uint64(64 - FILTER_BITS)).astype(np.int64) for p in _PROBES]
+def _cells(hashes: np.ndarray, log_bits: int) -> list[np.ndarray]:
+    """The places of each hash in a filter of ``2**log_bits`` bits."""
+    return [(scramble(hashes * p) >> np.uint64(64 - log_bits)).astype(np.int64) for p in _PROBES]
 
 
 def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     found = np.ones(len(hashes), bool)
-    for cell in _cells(hashes):
+    for cell in _cells(hashes, len(bits).bit_length() + 2):
         found &= (bits[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 == 1
     return found
 
@@ -57,15 +58,16 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _filter(blocks: DataFrame) -> np.ndarray:
-    """A Bloom filter of the column ``block``. The driver receives at most its 2**FILTER_BITS bits."""
+    """A Bloom filter of the column ``block``. The driver receives its bits and no rows."""
+    log_bits = min(MOST_FILTER_BITS, max(16, (BITS_PER_BLOCK * blocks.count()).bit_length()))
 
     def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            cell = np.concatenate(_cells(batch["block"].to_numpy(np.int64).view(np.uint64)))
+            cell = np.concatenate(_cells(batch["block"].to_numpy(np.int64).view(np.uint64), log_bits))
             yield pd.DataFrame({"place": (cell >> 6).astype(np.int32), "bits": np.uint64(1) << (cell & 63).astype(np.uint64)}).astype({"bits": np.int64})
 
     parts = blocks.select("block").mapInPandas(cells, "place int, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow().to_pandas()
-    filled = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    filled = np.zeros(1 << (log_bits - 6), np.int64)
     filled[parts["place"].to_numpy()] = parts["bits"].to_numpy()
     return filled.view(np.uint8)
 
@@ -100,8 +102,10 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                                     "place": np.concatenate(places).astype(np.int32)})
 
     found = stored(docs.mapInPandas(windows, "head long, tail long, doc_id long, text_id long, place int"), "passage-windows")
-    first = found.groupBy("head", "tail").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    return found.join(first, ["head", "tail"]).where("doc_id > first").select(*_DOC, "place")
+    first = stored(found.groupBy("head", "tail").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                   .where("first < last").drop("last"), "passage-first")
+    # While the repeated windows are few, they go to the places, so that a very common one doesn't gather its places in one task.
+    return found.join(small_side(first, 64), ["head", "tail"]).where("doc_id > first").select(*_DOC, "place")
 
 
 def _covered(places: pd.Series) -> pd.Series:
