@@ -31,7 +31,7 @@ BITS = 22                # n-grams are counted in 2**BITS cells, which bounds th
 DISCOUNT = 0.75
 SHARED_STRENGTH = 40.0   # how many characters' worth of trust the shared counts get
 MIN_EVIDENCE = 2.0       # nats
-CALIBRATION_ROWS = 20_000  # labelled rows, about, that set the decision point
+EVIDENCE_DIGITS = 4      # decimals of the evidence per word by which labelled texts are counted to set the decision point
 WORDS_HELD = 200_000     # distinct words a task counts before it hands them on
 
 
@@ -94,16 +94,16 @@ class ToxicityModel:
         words = letter_words(text)
         return float(self.sums(words)[0]) / len(words) if words else 0.0
 
-    def calibrate(self, evidence: np.ndarray, toxic: np.ndarray) -> None:
-        """Set the threshold that separates the given texts with the fewest errors, midway in the best gap."""
-        order = np.argsort(evidence, kind="stable")
-        x, y = evidence[order], toxic[order]
-        errors = np.concatenate([[0], np.cumsum(y)]) + np.concatenate([np.cumsum((1 - y)[::-1])[::-1], [0]])
-        edges = np.concatenate([[0.0], (x[1:] + x[:-1]) / 2, [x[-1] + 0.01]]) if len(x) else np.array([self.threshold])
-        usable = np.concatenate([[False], x[1:] > x[:-1], [True]]) if len(x) else np.array([False])
-        if usable.any() and 0 < y.sum() < len(y):
-            best = np.flatnonzero(usable & (errors == errors[usable].min()))
-            self.threshold = max(1e-3, float(edges[best[len(best) // 2]]))
+    def calibrate(self, lowest: np.ndarray, highest: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -> None:
+        """Set the threshold with the fewest errors, midway in the best gap, from the texts of both classes in each narrow range of the evidence."""
+        order = np.argsort(lowest)
+        low, high, negative, positive = lowest[order], highest[order], ordinary[order], toxic[order]
+        if not positive.sum() or not negative.sum():
+            return
+        errors = np.cumsum(positive) + negative.sum() - np.cumsum(negative)  # with a threshold right above each range
+        edges = np.append((low[1:] + high[:-1]) / 2, high[-1] + 0.01)
+        best = np.flatnonzero(errors == errors.min())
+        self.threshold = max(1e-3, float(edges[best[len(best) // 2]]))
 
     def score(self, text: str | None) -> float:
         """From 0 to 1; 0.5 at the threshold."""
@@ -113,8 +113,8 @@ class ToxicityModel:
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Count all rows of ``labelled`` (text, toxic 0/1); rows with a null in either are left out.
 
-    The driver receives at most ``2**BITS`` cells of counts. Only the
-    threshold is set on a sample, of about ``CALIBRATION_ROWS`` rows.
+    The driver receives at most ``2**BITS`` cells of counts and, for the
+    threshold, the number of texts by evidence, rounded to ``EVIDENCE_DIGITS``.
     """
     share_code(labelled.sparkSession)
     labelled = labelled.select("text", "toxic").where("text is not null and toxic in (0, 1)")
@@ -124,10 +124,9 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
              .groupBy("gram").agg(F.max("context").cast("int").alias("context"),
                                   F.sum("ordinary").cast("float").alias("ordinary"), F.sum("toxic").cast("float").alias("toxic")))
     model = ToxicityModel(cells.withColumn("gram", F.col("gram").cast("int")).toArrow().to_pandas())
-    share = min(1.0, CALIBRATION_ROWS / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    seen = toxicity_column(sample, model, "per_word").select("per_word", "toxic").toArrow().to_pandas()
-    model.calibrate(seen["per_word"].to_numpy(float), seen["toxic"].to_numpy(int))
+    seen = (toxicity_column(labelled, model, "per_word").groupBy(F.round("per_word", EVIDENCE_DIGITS))
+            .agg(F.min("per_word").alias("lowest"), F.max("per_word").alias("highest"), F.sum(1 - F.col("toxic")).alias("ordinary"), F.sum("toxic").alias("toxic")).toArrow().to_pandas())
+    model.calibrate(*[seen[c].to_numpy(float) for c in ("lowest", "highest", "ordinary", "toxic")])
     return model
 
 
