@@ -85,11 +85,11 @@ def random_split_variant(spark: SparkSession, data_dir: str, seed: int | None =
     batches = _batches(spark, data_dir)
     if seed is None:
         seed = 99 + batches.select("file_name").distinct().count()
-    ordered = B.number_batch_rows(batches, B.file_summary(batches))
+    # randomSplit sorts each partition by all its columns, so it gets only those that tell rows apart.
+    ordered = B.number_batch_rows(batches.select("file_name", "line_in_file"), B.file_summary(batches))
+    ordered = ordered.select("file_name", "line_in_file", "seq")
     train, test = ordered.randomSplit([train_fraction, 1.0 - train_fraction], seed=seed)
-    cols = ["file_name", "line_in_file", "seq"]
-    return (train.select(*cols, F.lit(False).alias("held_out"))
-            .unionByName(test.select(*cols, F.lit(True).alias("held_out"))))
+    return train.withColumn("held_out", F.lit(False)).unionByName(test.withColumn("held_out", F.lit(True)))
 
 
 def label_likes(spark: SparkSession, data_dir: str) -> DataFrame:

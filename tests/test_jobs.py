@@ -154,3 +154,11 @@ def test_written_batch_files_are_those_of_the_run(spark, scratch):
     shorter = topic.write_batch_files(spark, d, folder=scratch).collect()
     assert len(again) == len(shorter) < first
     assert {r.file_name for r in again}.isdisjoint(r.file_name for r in shorter)
+
+
+def test_random_split_sorts_no_column_but_those_that_name_a_row(spark):
+    split = batches.random_split_variant(spark, data_dir("sf0.001"))
+    plan = split._jdf.queryExecution().optimizedPlan().toString()
+    sorts = [line for line in plan.splitlines() if "Sort [" in line]
+    assert sorts and not any(name in line for line in sorts for name in ("title", "userId", "rating#", "timestamp"))
+    assert split.count() == split.select("seq").distinct().count() == read_table(spark, data_dir("sf0.001"), "rating_batches").count()
