@@ -8,10 +8,11 @@ Around the hits, windows of ``2 * BLOCK`` words are compared over the whole
 corpus. Adjoining repeated windows make up the maximal repeat. All but the
 document with the smallest doc_id lose its words.
 
-The index that the runs are looked up in is a Bloom filter that grows with the
-number of blocks. It may let a run through that has no block, never the
-reverse, and the later comparison is exact. At ``MOST_FILTER_BITS`` it stops
-growing, as every Python worker holds it, and lets more runs through.
+A Bloom filter that grows with the number of blocks picks the runs to look up.
+It may let a run through that has no block, never the reverse, and a join with
+the blocks drops such runs before any window is made of them. At
+``MOST_FILTER_BITS`` it stops growing, as every Python worker holds it, and
+lets more runs through.
 """
 
 from __future__ import annotations
@@ -81,7 +82,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     # A run that is itself a block of its document needs another document's block.
     index = spark.sparkContext.broadcast((_filter(blocks), _filter(blocks.where("shared"))))
 
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         every, shared = index.value
         for batch in batches:
             rows = []
@@ -90,17 +91,36 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                     runs = run_hashes(_HASHES.of(words), BLOCK)
                     hit = _has(every, runs)
                     hit[::BLOCK] = _has(shared, runs[::BLOCK])
-                    before = np.concatenate([[0], np.cumsum(hit)])
-                    n = len(words) - WINDOW + 1
-                    place = np.flatnonzero(before[BLOCK + 1:BLOCK + 1 + n] > before[:n])
-                    rows.append((doc, text_id, place, runs[place], runs[place + BLOCK]))
+                    place = np.flatnonzero(hit)
+                    rows.append((doc, text_id, place, runs[place]))
             if rows:
-                _, _, places, heads, tails = zip(*rows)
+                docs_, texts, places, runs = zip(*rows)
+                sizes = [len(p) for p in places]
+                yield pd.DataFrame({"block": np.concatenate(runs).view(np.int64), "doc_id": np.repeat(docs_, sizes), "text_id": np.repeat(texts, sizes),
+                                    "place": np.concatenate(places).astype(np.int32)})
+
+    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            heads, tails, places = [], [], []
+            for text, hits in zip(batch["text"], batch["hits"]):
+                runs = run_hashes(_HASHES.of(text_words(text)), BLOCK)
+                hit = np.zeros(len(runs), bool)
+                hit[hits] = True
+                before = np.concatenate([[0], np.cumsum(hit)])
+                n = len(runs) - BLOCK
+                place = np.flatnonzero(before[BLOCK + 1:BLOCK + 1 + n] > before[:n])
+                heads.append(runs[place])
+                tails.append(runs[place + BLOCK])
+                places.append(place)
+            if places:
+                sizes = [len(p) for p in places]
                 yield pd.DataFrame({"head": np.concatenate(heads).view(np.int64), "tail": np.concatenate(tails).view(np.int64),
-                                    "doc_id": np.repeat([r[0] for r in rows], [len(p) for p in places]),
-                                    "text_id": np.repeat([r[1] for r in rows], [len(p) for p in places]),
+                                    "doc_id": np.repeat(batch["doc_id"].to_numpy(), sizes), "text_id": np.repeat(batch["text_id"].to_numpy(), sizes),
                                     "place": np.concatenate(places).astype(np.int32)})
 
+    looked_up = docs.mapInPandas(likely, "block long, doc_id long, text_id long, place int").join(blocks, "block")
+    hits = stored(looked_up.where(F.col("shared") | (F.col("place") % BLOCK != 0)).groupBy(*_DOC).agg(F.collect_list("place").alias("hits")), "passage-hits")
+    docs = docs.join(small_side(hits, 56 + 4 * F.size("hits")), _DOC).select(*_DOC, "text", "hits")
     found = stored(docs.mapInPandas(windows, "head long, tail long, doc_id long, text_id long, place int"), "passage-windows")
     first = stored(found.groupBy("head", "tail").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                    .where("first < last").drop("last"), "passage-first")
