@@ -1,11 +1,13 @@
 """Sums and fits over nested sets, against the same on rows copied into every set that holds them."""
 
+import hashlib
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelflow.functions import array_hashes
 from reelflow.functions.array_hashes import HeldOut, uniform_of
 from reelflow.functions.holdout import held_out, salted, uniform
 from reelflow.operators import models as MD
@@ -25,6 +27,21 @@ def test_array_hashes_equal_those_of_columns(spark):
         assert uniform_of(got[0][3] % 2**64, seq).tolist() == [r[2] for r in got]
 
 
+def test_row_numbers_of_any_length_are_hashed_at_once(monkeypatch):
+    passes, digest = [], array_hashes._first_word
+    monkeypatch.setattr(array_hashes, "_first_word", lambda words, n: passes.append(n) or digest(words, n))
+    seq = np.array(SEQ)
+    held = HeldOut(seq).under(99, len(seq))
+    assert passes == [len(seq)]
+    assert held.tolist() == [int(hashlib.md5(f"99:{s}".encode()).hexdigest()[:8], 16) % 100 >= 80 for s in SEQ]
+
+
+def test_nearest_centre_is_the_lower_of_equally_near_ones():
+    points = np.array([[0.0, 1.0, 2.0, 5.0], [0.0, 0.0, 0.0, 1.0]])
+    at, distance = PF._nearest(points, [[2.0, 0.0], [0.0, 0.0], [2.0, 0.0], [5.0, 3.0]])
+    assert (at.tolist(), distance.tolist()) == ([1, 0, 0, 3], [0.0, 1.0, 0.0, 4.0])
+
+
 def test_many_sets_keep_each_row_once(spark):
     rows = spark.range(3000).select(F.floor(F.col("id") / 10 + 1).cast("int").alias("set_no"), F.col("id").alias("seq"), (F.col("id") % 7).alias("x"))
     blocks = PS.pack(rows, ["x"], 3000)
