@@ -48,9 +48,13 @@ def conform_message_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_records(spark: SparkSession, messages: DataFrame, size: int = 1000) -> DataFrame:
-    """Kept messages decoded and cut into batches in (partition, offset) order."""
-    decoded = M.decode(M.classify(messages))
-    numbered = number_rows(decoded, ["offset"], "offset", "record_no", group_cols=["partition"],
+    """Kept messages decoded and cut into batches in (partition, offset) order.
+
+    The decoded records are stored, since numbering reads them several times.
+    """
+    path = run_dir(spark, "decoded_messages")
+    M.decode(M.classify(messages)).write.parquet(path)
+    numbered = number_rows(spark.read.parquet(path), ["offset"], "offset", "record_no", group_cols=["partition"],
                            parallelism=parallelism(spark))
     return cut_batches(numbered, "record_no", size)
 

@@ -156,6 +156,21 @@ def test_written_batch_files_are_those_of_the_run(spark, scratch):
     assert {r.file_name for r in again}.isdisjoint(r.file_name for r in shorter)
 
 
+def test_messages_are_decoded_once_for_their_batches(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    columns = "partition int, offset long, value binary"
+    messages = spark.createDataFrame([(i % 2, i, b'{"userId": 1}' if i else b"no json") for i in range(30)], columns)
+    records = topic.batch_records(spark, messages.mapInPandas(counted, columns), 10)
+    assert sorted(tuple(r) for r in records.groupBy("batch_no").count().collect()) == [(1, 10), (2, 10), (3, 9)]
+    assert read.value == 30
+
+
 def test_random_split_sorts_no_column_but_those_that_name_a_row(spark):
     split = batches.random_split_variant(spark, data_dir("sf0.001"))
     plan = split._jdf.queryExecution().optimizedPlan().toString()
