@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelflow.llm.tables import documents, share_code, small_side, stored
@@ -114,18 +114,21 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                 places.append(place)
             if places:
                 sizes = [len(p) for p in places]
-                yield pd.DataFrame({"head": np.concatenate(heads).view(np.int64), "tail": np.concatenate(tails).view(np.int64),
-                                    "doc_id": np.repeat(batch["doc_id"].to_numpy(), sizes), "text_id": np.repeat(batch["text_id"].to_numpy(), sizes),
-                                    "place": np.concatenate(places).astype(np.int32)})
+                found = pd.DataFrame({"head": np.concatenate(heads).view(np.int64), "tail": np.concatenate(tails).view(np.int64),
+                                      "doc_id": np.repeat(batch["doc_id"].to_numpy(), sizes), "text_id": np.repeat(batch["text_id"].to_numpy(), sizes),
+                                      "place": np.concatenate(places).astype(np.int32)})
+                # Repeats of a document in the same batch are certain. They are dealt by text and place, as a very common window would fill one task.
+                found["known"] = found["doc_id"] > found.groupby(["head", "tail"])["doc_id"].transform("min")
+                found["head"] = found["head"].where(~found["known"], found["text_id"] ^ found["place"])
+                yield found
 
     looked_up = docs.mapInPandas(likely, "block long, doc_id long, text_id long, place int").join(blocks, "block")
     hits = stored(looked_up.where(F.col("shared") | (F.col("place") % BLOCK != 0)).groupBy(*_DOC).agg(F.collect_list("place").alias("hits")), "passage-hits")
     docs = docs.join(small_side(hits, 56 + 4 * F.size("hits")), _DOC).select(*_DOC, "text", "hits")
-    found = stored(docs.mapInPandas(windows, "head long, tail long, doc_id long, text_id long, place int"), "passage-windows")
-    first = stored(found.groupBy("head", "tail").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                   .where("first < last").drop("last"), "passage-first")
-    # While the repeated windows are few, they go to the places, so that a very common one doesn't gather its places in one task.
-    return found.join(small_side(first, 64), ["head", "tail"]).where("doc_id > first").select(*_DOC, "place")
+    found = docs.mapInPandas(windows, "head long, tail long, doc_id long, text_id long, place int, known boolean")
+    # The places move once, sorted, so that disk use grows with the texts and no group has to fit in memory.
+    so_far = Window.partitionBy("head", "tail", "known").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return found.withColumn("first", F.first("doc_id").over(so_far)).where(F.col("known") | (F.col("doc_id") > F.col("first"))).select(*_DOC, "place")
 
 
 def _covered(places: pd.Series) -> pd.Series:
