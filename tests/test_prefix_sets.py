@@ -13,6 +13,7 @@ from reelflow.functions.holdout import held_out, salted, uniform
 from reelflow.operators import models as MD
 from reelflow.operators import prefix_fits as PF
 from reelflow.operators import prefix_sets as PS
+from reelflow.operators import regression as RG
 
 SEQ = [*range(120), 999, 1000, 1001, 123_456, 9_999_999, 10_000_000, 2**40 + 3]
 
@@ -67,3 +68,20 @@ def test_segments_equal_those_of_copied_rows(spark):
         assigned = MD.with_nearest(own.join(want, "g"), F.col("centers"), [F.col(n) for n in names], 3, "at")
         silhouette = MD.silhouette(assigned, "g", names, "at", 3).first()
         assert scores[s] == (silhouette.n_rows, pytest.approx(silhouette.silhouette))
+
+
+def test_like_models_need_few_passes(spark, monkeypatch):
+    draw = random.Random(4)
+    rows = spark.createDataFrame([(1 + i // 100, i, draw.randint(1, 90), draw.randint(1, 50), draw.randint(1, 10) / 2) for i in range(400)],
+                                 "set_no int, seq long, a int, b int, c double")
+    names, sets, passes, sums = ["a", "b", "c"], [2, 4], [], PF.sums
+    monkeypatch.setattr(PF, "sums", lambda *given: passes.append(1) or sums(*given))
+    held = PS.with_held_out(PS.pack(rows, names, 400), sets, 99)
+    fits, tests = PF.like_fits(held, sets, PF.scale_of(PF.spreads(rows, names, sets)[4], [0, 1]), [0, 1], 2, 4.0)
+    held.unpersist()
+    assert len(passes) <= 5  # one before the steps, and one after
+    for s in sets:
+        own = rows.where((F.col("set_no") <= s) & ~held_out(99 + s, F.col("seq"))).select(F.lit(s).alias("g"), "a", "b", (F.col("c") >= 4).cast("int").alias("y"))
+        want = RG.logistic(own, "g", ["a", "b"], "y").first()
+        assert (fits[s][0], fits[s][0] + tests[s][0]) == (want.n_train, 100 * s)
+        assert [fits[s][1], *fits[s][2]] == pytest.approx([want.intercept, *want.coefficients], rel=1e-6)
