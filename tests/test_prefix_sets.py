@@ -70,6 +70,18 @@ def test_segments_equal_those_of_copied_rows(spark):
         assert scores[s] == (silhouette.n_rows, pytest.approx(silhouette.silhouette))
 
 
+def test_sums_by_nearest_centre_need_no_distances(monkeypatch):
+    columns = np.array([[1e6, 1e6 + 1, 1e6 + 2, 1e6 + 5], [0.0, 0.0, 0.0, 1.0], [3.0, 3.0, 3.0, 3.0]])
+    block, deviations = PS.Block(np.ones(4, np.int32).tobytes(), np.arange(4).tobytes(), columns.tobytes()), np.array([2.0, 0.5, 0.0])
+    centres = (np.array([[1e6 + 2, 0, 0], [1e6, 0, 0], [1e6 + 2, 0, 0], [1e6 + 5, 1, 0]]) / [2.0, 0.5, 1.0]).tolist()
+    points = PF._scaled(block, 4, deviations)
+    want = PF._by_cluster(points, PF._nearest(points, centres)[0], 5)
+    monkeypatch.setattr(PF, "_nearest", None)
+    got = PF._sums_by_nearest(block, 4, deviations, centres, 5)
+    assert got[:, 0].tolist() == [2, 1, 0, 1, 0]
+    assert got == pytest.approx(want)
+
+
 def test_like_models_need_few_passes(spark, monkeypatch):
     draw = random.Random(4)
     rows = spark.createDataFrame([(1 + i // 100, i, draw.randint(1, 90), draw.randint(1, 50), draw.randint(1, 10) / 2) for i in range(400)],
